@@ -227,10 +227,18 @@ def attach_science_levels(facts: DataFrame, levels: DataFrame) -> DataFrame:
                                                           ("field", "parent_science", "top_science")])
 
 
+def pi_by_folded_project(project_pis: DataFrame) -> DataFrame:
+    """One PI name per case-folded project number; when a number is stored in two cases
+    the upper-case one (first in binary order) wins."""
+    name = F.concat(F.coalesce("first_name", F.lit("")), F.lit(" "), F.coalesce("last_name", F.lit("")))
+    best = project_pis.groupBy(F.lower("project").alias("_pproject")).agg(
+        F.min(F.struct(F.col("project"), name.alias("pi"))).alias("_b"))
+    return best.select("_pproject", F.col("_b.pi").alias("_pi"))
+
+
 def cpu_hours_by_pi(facts: DataFrame, project_pis: DataFrame) -> DataFrame:
     """CPU hours per project PI (project matched to the job account ignoring case)."""
-    pis = project_pis.select(F.lower("project").alias("_project"), F.concat(
-        F.coalesce("first_name", F.lit("")), F.lit(" "), F.coalesce("last_name", F.lit(""))).alias("_pi"))
+    pis = pi_by_folded_project(project_pis).withColumnRenamed("_pproject", "_project")
     run = facts.where(F.col("wall_seconds") > 0)
     joined = run.join(pis, F.lower(run["account"]) == pis["_project"], "left")
     return joined.groupBy(F.coalesce("_project", F.lit("unknown")).alias("project"),
@@ -271,3 +279,75 @@ def resolve_identities(facts: DataFrame, person_map: DataFrame, project_map: Dat
     return out.select("resource", "job_id", "submit", F.col("_p.first_name").alias("first_name"),
                       F.col("_p.last_name").alias("last_name"), F.col("_p.orcid").alias("orcid"),
                       F.col("_np").alias("nairr_project"))
+
+
+# ------------------------------------------------------------------ jobs realm by dimension
+
+# Caller-overridable bucket edges ([lo, hi) in the column's unit; hi None is unbounded).
+JOB_SIZE_BUCKETS = [(1, 1, 2), (2, 2, 5), (3, 5, 9), (4, 9, 17), (5, 17, 33), (6, 33, 65), (7, 65, 129),
+                    (8, 129, 257), (9, 257, 513), (10, 513, 1025), (11, 1025, None)]
+GPU_COUNT_BUCKETS = [(1, 0, 1), (2, 1, 2), (3, 2, 5), (4, 5, 9), (5, 9, None)]
+WALL_TIME_BUCKETS = [(1, 0, 60), (2, 60, 600), (3, 600, 3600), (4, 3600, 18000), (5, 18000, 86400),
+                     (6, 86400, None)]
+
+
+def _norm_name(c: Column) -> Column:
+    return F.lower(F.regexp_replace(c, r"[^\p{L}\p{N}]", ""))
+
+
+def job_dimension_table(facts: DataFrame, levels: DataFrame, project_pis: DataFrame, identities: DataFrame,
+                        resources: DataFrame, lookup_codes: DataFrame) -> DataFrame:
+    """Job facts with every jobs-realm dimension member as text.
+
+    Resource type and provider come from the source resource catalog, matched
+    on the name with case and punctuation ignored (a fixed, broadcast catalog).
+    """
+    orgs = F.broadcast(lookup_codes.where(F.col("kind") == "organization")
+                       .select(F.col("code_id").alias("organization_id"), F.trim("name").alias("_provider")))
+    types = F.broadcast(lookup_codes.where(F.col("kind") == "resource_type")
+                        .select(F.col("code_id").alias("resource_type_id"), F.col("name").alias("_rtype")))
+    catalog = F.broadcast(resources.join(types, "resource_type_id", "left").join(orgs, "organization_id", "left")
+                          .groupBy(_norm_name(F.col("resource_name")).alias("_rkey"))
+                          .agg(F.min(F.struct("_rtype", "_provider")).alias("_r")))
+    pis = pi_by_folded_project(project_pis)
+    who = identities.select("resource", "job_id", "submit", F.concat_ws(" ", "first_name", "last_name").alias("_person"))
+    df = (facts.join(levels, F.lower(facts["account"]) == levels["_project"], "left")
+          .join(pis, F.lower(facts["account"]) == pis["_pproject"], "left")
+          .join(who, ["resource", "job_id", "submit"], "left")
+          .join(catalog, _norm_name(F.col("resource")) == F.col("_rkey"), "left"))
+    unknown = F.lit("Unknown")
+    text = lambda c: F.coalesce(c.cast("string"), unknown)
+    return df.select(
+        "*",
+        F.upper(text(F.col("account"))).alias("d_allocation"),
+        bucket_column(F.col("wait_seconds"), WAIT_BUCKETS).cast("string").alias("d_jobwaittime"),
+        bucket_column(F.col("cores"), JOB_SIZE_BUCKETS).cast("string").alias("d_jobsize"),
+        bucket_column(F.col("gpus"), GPU_COUNT_BUCKETS).cast("string").alias("d_gpucount"),
+        bucket_column(F.col("wall_seconds"), WALL_TIME_BUCKETS).cast("string").alias("d_jobwalltime"),
+        text(F.col("field")).alias("d_fieldofscience"), text(F.col("parent_science")).alias("d_parentscience"),
+        text(F.col("top_science")).alias("d_nsfdirectorate"),
+        F.coalesce(F.nullif(F.col("_person"), F.lit("")), F.col("user"), unknown).alias("d_person"),
+        text(F.col("_pi")).alias("d_pi"), text(F.col("resource")).alias("d_resource"),
+        text(F.col("_r._rtype")).alias("d_resource_type"), text(F.col("_r._provider")).alias("d_provider"),
+        text(F.col("nodes")).alias("d_nodecount"), text(F.col("qos")).alias("d_qos"),
+        text(F.col("queue")).alias("d_queue"), text(F.col("user")).alias("d_username"))
+
+
+JOB_DIMENSIONS = ["allocation", "jobwaittime", "jobsize", "gpucount", "jobwalltime", "fieldofscience",
+                  "parentscience", "nsfdirectorate", "person", "pi", "resource", "resource_type", "provider",
+                  "nodecount", "qos", "queue", "username"]
+
+
+def jobs_by_dimension(table: DataFrame, dimensions=tuple(JOB_DIMENSIONS)) -> DataFrame:
+    """GPU hours, CPU hours and mean processors per member of every job dimension, one shuffle."""
+    pairs = F.explode(F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(f"d_{d}").alias("member"))
+                                for d in dimensions]))
+    long = table.select(pairs.alias("_d"), "gpus", "cores", "wall_seconds").select(
+        "_d.dimension", "_d.member", "gpus", "cores", "wall_seconds")
+    ran = F.col("wall_seconds") > 0
+    n = F.count("cores")
+    return long.groupBy("dimension", "member").agg(
+        F.coalesce(F.sum(F.when(ran, F.col("gpus") * F.col("wall_seconds") / 3600.0)), F.lit(0.0)).alias("total_gpu_hours"),
+        F.coalesce(F.sum(F.when(ran, F.col("cores") * F.col("wall_seconds") / 3600.0)), F.lit(0.0)).alias("total_cpu_hours"),
+        F.avg("cores").alias("avg_processors"), (F.stddev_samp("cores") / F.sqrt(n)).alias("std_err"),
+        F.count("*").alias("jobs"))

@@ -180,3 +180,53 @@ def export_raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lookup_raw_record(spark: SparkSession, tables_dir: str, fact_ids: DataFrame) -> DataFrame:
     return lookup_raw_records(warehouse(spark, tables_dir), fact_ids)
+
+
+# ---------------------------------------------------------------- dimensions
+
+def _dims(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return warehouse(spark, tables_dir).dimensions
+
+
+def dim_opportunities(spark, tables_dir):
+    return _dims(spark, tables_dir)["opportunities"]
+
+
+def dim_allocation_types(spark, tables_dir):
+    return _dims(spark, tables_dir)["allocation_types"]
+
+
+def dim_request_types(spark, tables_dir):
+    return _dims(spark, tables_dir)["request_types"]
+
+
+def dim_action_types(spark, tables_dir):
+    return _dims(spark, tables_dir)["action_types"]
+
+
+def dim_action_status_types(spark, tables_dir):
+    return _dims(spark, tables_dir)["action_status_types"]
+
+
+def dim_request_masters(spark, tables_dir):
+    return _dims(spark, tables_dir)["request_masters"]
+
+
+def dim_organizations(spark, tables_dir):
+    return _dims(spark, tables_dir)["organizations"]
+
+
+def dim_people(spark, tables_dir):
+    return _dims(spark, tables_dir)["people"]
+
+
+def dim_resources(spark, tables_dir):
+    return _dims(spark, tables_dir)["resources"]
+
+
+def dim_resource_types(spark, tables_dir):
+    return _dims(spark, tables_dir)["resource_types"]
+
+
+def dim_unit_types(spark, tables_dir):
+    return _dims(spark, tables_dir)["unit_types"]

@@ -208,3 +208,18 @@ def resolve_job_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return jb.resolve_identities(facts(t), maps.person_map_from_deliveries(t.id_maps),
                                  maps.project_map_from_deliveries(t.id_maps))
+
+
+def jobs_by_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The jobs realm's statistics by each of its seventeen dimensions."""
+    t = Tables(spark, tables_dir)
+    base = facts(t, keep_qos=True)
+    path = work_dir(spark, "jobs", "job_facts_with_qos")
+    base.write.mode("overwrite").parquet(path)
+    stored = spark.read.parquet(path)
+    identities = jb.resolve_identities(stored, maps.person_map_from_deliveries(t.id_maps),
+                                       maps.project_map_from_deliveries(t.id_maps))
+    table = jb.job_dimension_table(stored, _levels(t),
+                                   cat.latest_project_pi(t.alloc_requests, t.alloc_people, t.lookup_codes),
+                                   identities, t.alloc_resources, t.lookup_codes)
+    return jb.jobs_by_dimension(table)
