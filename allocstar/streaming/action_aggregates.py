@@ -11,7 +11,8 @@ recomputed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from allocstar.functions.dates import date_of_day_id, month_id
@@ -68,7 +69,12 @@ class MonthAggregateMaintainer:
         snapshot.write.mode("overwrite").parquet(f"{self.months_dir}/batch_id={batch_id}")
 
     def latest(self) -> DataFrame:
-        snaps = self.spark.read.parquet(self.months_dir)
+        """The newest month snapshot; empty before the first batch."""
+        try:
+            snaps = self.spark.read.parquet(self.months_dir)
+        except AnalysisException:
+            empty = agg.aggregate_by_period(self.wh.facts.limit(0), units=("month",))
+            return empty.select(*MONTH_COLUMNS)
         last = snaps.select(F.max("batch_id")).scalar()
         return snaps.where(F.col("batch_id") == last).select(*MONTH_COLUMNS)
 
