@@ -263,7 +263,7 @@ def resolve_identities(facts: DataFrame, person_map: DataFrame, project_map: Dat
                              F.lead("_t").over(wp).alias("_to"), "_p")
     projects = (project_map.where(F.col("account_create_time").isNotNull())
                 .groupBy("account", F.col("account_create_time").alias("_t"))
-                .agg(F.min("nairr_project").alias("_np")))
+                .agg(F.min(F.struct("nairr_project"))["nairr_project"].alias("_np")))
     wa = Window.partitionBy("account").orderBy("_t")
     projects = projects.select(F.col("account").alias("_acct"), F.col("_t").alias("_pfrom"),
                                F.lead("_t").over(wa).alias("_pto"), "_np")

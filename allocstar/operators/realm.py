@@ -2,7 +2,7 @@
 
 A realm is a fact DataFrame plus named dimensions (fact key and label table).
 Statistics are aggregate ``Column`` builders, so any of them can be evaluated
-in total, per dimension member (V1) or per period (V2). Grouping by many
+in total, per dimension member or per period. Grouping by many
 dimensions at once unpivots the keys and runs a single shuffle.
 """
 

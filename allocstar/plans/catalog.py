@@ -49,7 +49,7 @@ def names_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = _names(Tables(spark, tables_dir))
     path = work_dir(spark, "catalog", "names")
     write_feed(out.select("name_key", "first_name", "last_name", "organization", "position"),
-               path, "csv", order_by=["position"])
+               path, "csv", order_by=["position"], drop=["position"])
     return out
 
 
@@ -61,7 +61,8 @@ def cloud_project_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_organizations(spark: SparkSession, tables_dir: str, existing: DataFrame) -> DataFrame:
     """Merged organization list, written as fully quoted CSV."""
     out = cat.merge_organizations(existing, Tables(spark, tables_dir).lookup_codes)
-    write_feed(out, work_dir(spark, "catalog", "organizations"), "csv", quote_all=True, order_by=["position"])
+    write_feed(out, work_dir(spark, "catalog", "organizations"), "csv", quote_all=True, order_by=["position"],
+               drop=["position"])
     return out
 
 
@@ -86,20 +87,21 @@ def catalog_export(spark: SparkSession, tables_dir: str, existing_organizations:
     names = _names(t)
     feeds = {
         "names": (names.select("name_key", "first_name", "last_name", "organization", "position"),
-                  "csv", False, ["position"]),
-        "hierarchy": (cat.science_hierarchy(t.lookup_codes), "csv", False, ["order_id"]),
-        "fields_of_science": (cat.project_science_fields(t.alloc_requests, t.lookup_codes), "csv", False, None),
-        "pis": (cat.current_project_pis(t.alloc_requests, t.alloc_people), "csv", False, None),
+                  False, ["position"], ["position"]),
+        "hierarchy": (cat.science_hierarchy(t.lookup_codes), False, ["order_id"], ["order_id"]),
+        "fields_of_science": (cat.project_science_fields(t.alloc_requests, t.lookup_codes), False, None, None),
+        "pis": (cat.current_project_pis(t.alloc_requests, t.alloc_people), False, None, None),
         "cloud_projects": (cat.cloud_project_map(t.alloc_amounts, t.alloc_actions, t.alloc_requests,
-                                                 t.alloc_resources), "csv", False, None),
-        "organizations": (cat.merge_organizations(existing_organizations, t.lookup_codes), "csv", True,
-                          ["position"]),
+                                                 t.alloc_resources), False, None, None),
+        "organizations": (cat.merge_organizations(existing_organizations, t.lookup_codes), True,
+                          ["position"], ["position"]),
     }
     counts = None
-    for feed, (df, fmt, quote_all, order) in feeds.items():
+    for feed, (df, quote_all, order, drop) in feeds.items():
         path = f"{root}/{feed}"
-        write_feed(df, path, fmt, quote_all=quote_all, order_by=order)
-        written = spark.read.schema(df.schema).csv(path) if fmt == "csv" else spark.read.json(path)
+        write_feed(df, path, "csv", quote_all=quote_all, order_by=order, drop=drop)
+        schema = df.drop(*(drop or [])).schema
+        written = spark.read.schema(schema).option("multiLine", "true").option("escape", '"').csv(path)
         c = written.agg(F.count("*").alias("rows")).select(F.lit(feed).alias("feed"), "rows")
         counts = c if counts is None else counts.unionByName(c)
     if existing_resources is not None:

@@ -51,14 +51,17 @@ def write_json_jobs(df: DataFrame, bodies: DataFrame | None, out_dir: str, keep_
 
 
 def write_feed(df: DataFrame, path: str, fmt: str = "csv", quote_all: bool = False,
-               order_by: list[str] | None = None) -> None:
+               order_by: list[str] | None = None, drop: list[str] | None = None) -> None:
     """Catalog export: headerless CSV (minimal or full quoting) or JSON Lines.
 
     With ``order_by`` the rows are range-partitioned and sorted so the part files
-    read in export order.
+    read in export order; ``drop`` removes helper columns (such as the position)
+    after sorting.
     """
     if order_by:
         df = df.orderBy(*order_by)
+    if drop:
+        df = df.drop(*drop)
     if fmt == "csv":
         (df.write.mode("overwrite")
            .option("header", "false").option("quoteAll", str(quote_all).lower())
