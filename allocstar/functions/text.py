@@ -34,16 +34,18 @@ def split_plain(line, delimiter: str = "|") -> Column:
 
 # A field is either a CSV-quoted token ending at a delimiter or the end of the
 # line, or plain text up to the next delimiter.
-_QUOTED_FIELD = r'(?<=^|\|)("(?:[^"]|"")*"(?=\||$)|[^|]*)'
+_QUOTED_FIELD = r'(?<=^|\|)("(?:[^"]++|"")*+"(?=\||$)|[^|]*+)'
 
 
 def split_quoted(line) -> Column:
     """Split a pipe-separated line CSV-style: ``|`` inside double quotes is data.
 
-    Quoting is removed and ``""`` becomes ``"``.
+    Quoting is removed and ``""`` becomes ``"``. Lines without any quote take the
+    plain split, which gives the same fields faster.
     """
-    tokens = F.regexp_extract_all(_col(line), F.lit(_QUOTED_FIELD), 1)
-    return F.transform(tokens, _unquote)
+    line = _col(line)
+    tokens = F.transform(F.regexp_extract_all(line, F.lit(_QUOTED_FIELD), 1), _unquote)
+    return F.when(line.contains('"'), tokens).otherwise(F.split(line, r"\|", -1))
 
 
 def _unquote(x: Column) -> Column:

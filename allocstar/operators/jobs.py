@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from allocstar.functions.dates import epoch_seconds_wall_clock, month_id, parse_wall_clock
 from allocstar.functions.text import get_field, split_plain
+from allocstar.session import broadcast_if_small
 
 JOB_COLUMNS = ["resource", "job_id", "submit", "start", "end", "account", "user", "queue", "state", "nodes",
                "cores", "gpus", "wall_seconds", "wait_seconds"]
@@ -221,7 +222,10 @@ def science_levels(project_fields: DataFrame, lookup_codes: DataFrame) -> DataFr
 
 
 def attach_science_levels(facts: DataFrame, levels: DataFrame) -> DataFrame:
+    """Field, parent and top science of each job's project; missing levels read ``Unknown``.
+    The per-project levels (one row per project) are broadcast after a size check."""
     unknown = F.lit("Unknown")
+    levels = broadcast_if_small(levels)
     joined = facts.join(levels, F.lower(facts["account"]) == levels["_project"], "left")
     return joined.select("resource", "job_id", "submit", *[F.coalesce(c, unknown).alias(c) for c in
                                                           ("field", "parent_science", "top_science")])
@@ -238,7 +242,7 @@ def pi_by_folded_project(project_pis: DataFrame) -> DataFrame:
 
 def cpu_hours_by_pi(facts: DataFrame, project_pis: DataFrame) -> DataFrame:
     """CPU hours per project PI (project matched to the job account ignoring case)."""
-    pis = pi_by_folded_project(project_pis).withColumnRenamed("_pproject", "_project")
+    pis = broadcast_if_small(pi_by_folded_project(project_pis).withColumnRenamed("_pproject", "_project"))
     run = facts.where(F.col("wall_seconds") > 0)
     joined = run.join(pis, F.lower(run["account"]) == pis["_project"], "left")
     return joined.groupBy(F.coalesce("_project", F.lit("unknown")).alias("project"),
@@ -246,7 +250,8 @@ def cpu_hours_by_pi(facts: DataFrame, project_pis: DataFrame) -> DataFrame:
         F.sum(F.col("cores") * F.col("wall_seconds") / 3600.0).alias("total_cpu_hours"), F.count("*").alias("jobs"))
 
 
-def resolve_identities(facts: DataFrame, person_map: DataFrame, project_map: DataFrame) -> DataFrame:
+def resolve_identities(facts: DataFrame, person_map: DataFrame, project_map: DataFrame,
+                       keep_all: bool = False) -> DataFrame:
     """Attach the person entry of the user and the project entry of the account that were
     current at submit time (latest creation at or before submit).
 
@@ -270,13 +275,17 @@ def resolve_identities(facts: DataFrame, person_map: DataFrame, project_map: Dat
     # submit is a UTC wall clock; as an instant it is the same number of microseconds from the epoch
     sub_instant = F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"),
                                                       F.col("submit")))
-    jobs = facts.select("resource", "job_id", "submit", "account", "user").withColumn("_at", sub_instant)
+    persons = broadcast_if_small(persons)
+    projects = broadcast_if_small(projects)
+    jobs = (facts if keep_all else facts.select("resource", "job_id", "submit", "account", "user"))
+    jobs = jobs.withColumn("_at", sub_instant)
     p_cond = ((jobs["user"] == persons["_user"]) & (persons["_from"] <= jobs["_at"])
               & (persons["_to"].isNull() | (jobs["_at"] < persons["_to"])))
     a_cond = ((jobs["account"] == projects["_acct"]) & (projects["_pfrom"] <= jobs["_at"])
               & (projects["_pto"].isNull() | (jobs["_at"] < projects["_pto"])))
     out = jobs.join(persons, p_cond, "left").join(projects, a_cond, "left")
-    return out.select("resource", "job_id", "submit", F.col("_p.first_name").alias("first_name"),
+    keep = facts.columns if keep_all else ["resource", "job_id", "submit"]
+    return out.select(*keep, F.col("_p.first_name").alias("first_name"),
                       F.col("_p.last_name").alias("last_name"), F.col("_p.orcid").alias("orcid"),
                       F.col("_np").alias("nairr_project"))
 
@@ -295,9 +304,9 @@ def _norm_name(c: Column) -> Column:
     return F.lower(F.regexp_replace(c, r"[^\p{L}\p{N}]", ""))
 
 
-def job_dimension_table(facts: DataFrame, levels: DataFrame, project_pis: DataFrame, identities: DataFrame,
+def job_dimension_table(facts: DataFrame, levels: DataFrame, project_pis: DataFrame,
                         resources: DataFrame, lookup_codes: DataFrame) -> DataFrame:
-    """Job facts with every jobs-realm dimension member as text.
+    """Job facts (with resolved identities) and every jobs-realm dimension member as text.
 
     Resource type and provider come from the source resource catalog, matched
     on the name with case and punctuation ignored (a fixed, broadcast catalog).
@@ -309,11 +318,12 @@ def job_dimension_table(facts: DataFrame, levels: DataFrame, project_pis: DataFr
     catalog = F.broadcast(resources.join(types, "resource_type_id", "left").join(orgs, "organization_id", "left")
                           .groupBy(_norm_name(F.col("resource_name")).alias("_rkey"))
                           .agg(F.min(F.struct("_rtype", "_provider")).alias("_r")))
-    pis = pi_by_folded_project(project_pis)
-    who = identities.select("resource", "job_id", "submit", F.concat_ws(" ", "first_name", "last_name").alias("_person"))
-    df = (facts.join(levels, F.lower(facts["account"]) == levels["_project"], "left")
+    pis = broadcast_if_small(pi_by_folded_project(project_pis))
+    levels = broadcast_if_small(levels)
+    df = (facts.withColumn("_person", F.concat_ws(" ", "first_name", "last_name"))
+          .drop("first_name", "last_name", "orcid")
+          .join(levels, F.lower(facts["account"]) == levels["_project"], "left")
           .join(pis, F.lower(facts["account"]) == pis["_pproject"], "left")
-          .join(who, ["resource", "job_id", "submit"], "left")
           .join(catalog, _norm_name(F.col("resource")) == F.col("_rkey"), "left"))
     unknown = F.lit("Unknown")
     text = lambda c: F.coalesce(c.cast("string"), unknown)

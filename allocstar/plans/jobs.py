@@ -26,11 +26,12 @@ def account_map(t: Tables) -> DataFrame:
 
 
 def run_feed(t: Tables, feed: str, as_of: str = AS_OF, amap: DataFrame | None = None) -> fd.FeedResult:
+    """One site's feed; ``amap`` is an account map already size-checked for broadcast."""
     p = fd.PROFILES[feed]
     source = t.json_logs if p.kind == "json" else t.log_lines
     if p.map_sheet and amap is None:
-        amap = account_map(t)
-    return fd.normalize_feed(source, p, as_of, amap)
+        amap = fd.checked_account_map(account_map(t))
+    return fd.normalize_feed(source, p, as_of, amap, map_checked=True)
 
 
 def publish_feed(spark: SparkSession, t: Tables, feed: str, result: fd.FeedResult, root: str) -> None:
@@ -115,7 +116,7 @@ def project_map_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ job facts
 
 def all_feeds(t: Tables, as_of: str = AS_OF) -> dict[str, fd.FeedResult]:
-    amap = account_map(t)
+    amap = fd.checked_account_map(account_map(t))
     return {feed: run_feed(t, feed, as_of, amap) for feed in FEED_ORDER}
 
 
@@ -217,9 +218,9 @@ def jobs_by_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = work_dir(spark, "jobs", "job_facts_with_qos")
     base.write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)
-    identities = jb.resolve_identities(stored, maps.person_map_from_deliveries(t.id_maps),
-                                       maps.project_map_from_deliveries(t.id_maps))
-    table = jb.job_dimension_table(stored, _levels(t),
+    identified = jb.resolve_identities(stored, maps.person_map_from_deliveries(t.id_maps),
+                                       maps.project_map_from_deliveries(t.id_maps), keep_all=True)
+    table = jb.job_dimension_table(identified, _levels(t),
                                    cat.latest_project_pi(t.alloc_requests, t.alloc_people, t.lookup_codes),
-                                   identities, t.alloc_resources, t.lookup_codes)
+                                   t.alloc_resources, t.lookup_codes)
     return jb.jobs_by_dimension(table)
