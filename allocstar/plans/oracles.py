@@ -300,6 +300,50 @@ ACCOUNT_MAP_BUILD_SQL = """SELECT sheet, site_account, project FROM (
 WHERE project IS NOT NULL
 """
 
+# Day-aggregate rows of a local-day range, each with one of its lineage facts.
+def _range_facts(first_day: str, last_day: str, where: str = "") -> str:
+    return f"""
+range_facts AS (
+  SELECT resource_id, request_master_id, pi_person_id, unnest(action_resource_ids) AS action_resource_id
+  FROM day_facts WHERE local_day BETWEEN DATE '{first_day}' AND DATE '{last_day}' {where}),
+dim_people AS ({DIM_PEOPLE_SQL.strip()})"""
+
+
+def drill_through_sql(first_day: str, last_day: str, status_ids=(400,)) -> str:
+    """Distinct (resource label, PI long name) behind the chosen statuses' day aggregates."""
+    statuses = ", ".join(str(int(s)) for s in status_ids)
+    cte = DAY_AGG_CTE + "," + _range_facts(
+        first_day, last_day, f"AND action_status_type_id IN ({statuses})")
+    return _with(cte, """
+SELECT DISTINCT replace(m.code, '-', ' ') AS resource, p.long_name AS pi
+FROM range_facts f JOIN staging s USING (action_resource_id)
+JOIN rmap m ON m.resource_id = s.resource_id
+JOIN dim_people p ON p.id = s.pi_person_id""")
+
+
+def export_raw_records_sql(first_day: str, last_day: str) -> str:
+    """Raw-record fields of the lineage facts of a day range; distinct unless one day."""
+    cte = (DAY_AGG_CTE + "," + ACTION_ALLOCATION_DATES_CTE + "," + _range_facts(first_day, last_day) + """,
+request_dates AS (
+  SELECT request_id, min(begin_date) AS begin_date, max(end_date) AS end_date FROM action_dates GROUP BY 1),
+projects AS (""" + DIM_REQUEST_MASTERS_SQL.strip() + ")")
+    distinct = "" if first_day == last_day else "DISTINCT"
+    return _with(cte, f"""
+SELECT {distinct} replace(w.display_name, '-', ' ') AS resource, q.request_number AS project,
+       p.first_name AS pi_first_name, p.last_name AS pi_last_name, p.email AS pi_email,
+       coalesce(strftime(d.begin_date, '%Y-%m-%d %H:%M:%S'), 'N/A') AS allocation_begin,
+       coalesce(strftime(d.end_date, '%Y-%m-%d %H:%M:%S'), 'N/A') AS allocation_end
+FROM range_facts f JOIN staging s USING (action_resource_id)
+JOIN lookup_codes w ON w.kind = 'warehouse_resource' AND w.code_id = f.resource_id
+JOIN projects q ON q.id = f.request_master_id
+JOIN dim_people p ON p.id = f.pi_person_id
+JOIN request_dates d ON d.request_id = s.request_id""")
+
+
+# The approved actions of March 2024 and the raw export of October 2024.
+DRILL_THROUGH_SQL = drill_through_sql("2024-03-01", "2024-03-31")
+EXPORT_RAW_RECORDS_SQL = export_raw_records_sql("2024-10-01", "2024-10-31")
+
 ORACLE_SQL: dict[str, str] = {
     "pi_as_of_request": PI_AS_OF_REQUEST_SQL,
     "stage_resource_actions": STAGE_RESOURCE_ACTIONS_SQL,
@@ -335,6 +379,8 @@ ORACLE_SQL: dict[str, str] = {
     "cloud_spend_by_provider": CLOUD_SPEND_BY_PROVIDER_SQL,
     "cloud_spend_by_project": CLOUD_SPEND_BY_PROJECT_SQL,
     "account_map_build": ACCOUNT_MAP_BUILD_SQL,
+    "drill_through": DRILL_THROUGH_SQL,
+    "export_raw_records": EXPORT_RAW_RECORDS_SQL,
 }
 
 
