@@ -8,6 +8,20 @@ from pyspark.sql import functions as F
 from allocstar.functions.text import join_fields
 
 
+def spread_by(df: DataFrame, *cols: str) -> DataFrame:
+    """Hash-partition rows by ``cols`` into a fixed number of partitions.
+
+    Used before writes that produce one file per group (per resource and source
+    file): a repartition by columns alone may be coalesced by adaptive execution
+    into a few tasks when the data is small, and one task then opens and commits
+    every output file in turn. A repartition with an explicit count is kept, so
+    the files are written by as many tasks as the cluster runs at once.
+    """
+    spark = df.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return df.repartition(n, *cols)
+
+
 def write_routed_log(df: DataFrame, out_dir: str, quoted: bool, fields_col: str = "fields",
                      line_col: str | None = None) -> None:
     """Pipe-separated output, a folder per resource and source file, lines in input order.
@@ -16,8 +30,7 @@ def write_routed_log(df: DataFrame, out_dir: str, quoted: bool, fields_col: str
     (dynamic partition overwrite) and leaves the others alone.
     """
     text = F.col(line_col) if line_col else join_fields(fields_col, quoted)
-    (df.select("resource", "source_file", "line_no", text.alias("value"))
-       .repartition("resource", "source_file")
+    (spread_by(df.select("resource", "source_file", "line_no", text.alias("value")), "resource", "source_file")
        .sortWithinPartitions("resource", "source_file", "line_no")
        .drop("line_no")
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -45,7 +58,7 @@ def write_json_jobs(df: DataFrame, bodies: DataFrame | None, out_dir: str, keep_
     else:
         doc = jobs_entry
     value = F.to_json(doc)
-    (docs.select("resource", "source_file", value.alias("value"))
+    (spread_by(docs.select("resource", "source_file", value.alias("value")), "resource", "source_file")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("resource", "source_file").text(out_dir))
 
