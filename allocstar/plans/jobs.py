@@ -36,15 +36,20 @@ def run_feed(t: Tables, feed: str, as_of: str = AS_OF, amap: DataFrame | None =
 
 def publish_feed(spark: SparkSession, t: Tables, feed: str, result: fd.FeedResult, root: str) -> None:
     """Write a feed's rejects and its normalised files (a folder per resource and source file)."""
-    p = fd.PROFILES[feed]
     result.rejects.write.mode("overwrite").parquet(f"{root}/rejects/{feed}")
+    write_normalised_files(t, feed, result.output, root)
+
+
+def write_normalised_files(t: Tables, feed: str, output: DataFrame, root: str) -> None:
+    """The normalised rows of one feed as site files: routed logs or JSON job documents."""
+    p = fd.PROFILES[feed]
     if p.kind == "json":
-        write_json_jobs(result.output, t.json_logs.where(F.col("feed") == feed), f"{root}/normalised/{feed}",
+        write_json_jobs(output, t.json_logs.where(F.col("feed") == feed), f"{root}/normalised/{feed}",
                         p.keep_envelope)
     elif p.kind == "lines":
-        write_routed_log(result.output, f"{root}/normalised/{feed}", quoted=False, line_col="line")
+        write_routed_log(output, f"{root}/normalised/{feed}", quoted=False, line_col="line")
     else:
-        out = result.output
+        out = output
         if p.kind == "headered":  # published under a .log name
             out = out.withColumn("source_file", F.regexp_replace("source_file", r"\.txt$", ".log"))
         write_routed_log(out, f"{root}/normalised/{feed}", quoted=True)
@@ -145,15 +150,21 @@ def frontera_gpu_backfill(spark: SparkSession, tables_dir: str, staged_max_id: i
 def nightly_job_ingest(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
     """All feeds -> rejects and normalised files per site -> job facts -> daily usage per resource.
 
-    Every output is written at a fixed path with overwrite, so a rerun replaces it.
+    Each feed is parsed once: its normalised rows are written as a Parquet table
+    (cutting the lineage, so a lost executor does not redo the parsing), and both
+    the per-file site outputs and the job facts read that table. Every output is
+    written at a fixed path with overwrite, so a rerun replaces it.
     """
     t = Tables(spark, tables_dir)
     root = work_dir(spark, "nightly")
-    results = all_feeds(t, as_of)
-    for feed, result in results.items():
-        publish_feed(spark, t, feed, result, root)
-    jb.job_facts(jb.union_job_feeds([r.output for r in results.values()])) \
-        .write.mode("overwrite").parquet(f"{root}/job_facts")
+    staged = {}
+    for feed, result in all_feeds(t, as_of).items():
+        result.rejects.write.mode("overwrite").parquet(f"{root}/rejects/{feed}")
+        result.output.write.mode("overwrite").parquet(f"{root}/parsed/{feed}")
+        staged[feed] = spark.read.parquet(f"{root}/parsed/{feed}")
+    for feed, output in staged.items():
+        write_normalised_files(t, feed, output, root)
+    jb.job_facts(jb.union_job_feeds(list(staged.values()))).write.mode("overwrite").parquet(f"{root}/job_facts")
     stored = spark.read.parquet(f"{root}/job_facts")
     jb.usage_by_day(stored).write.mode("overwrite").parquet(f"{root}/usage_by_day")
     return spark.read.parquet(f"{root}/usage_by_day")
