@@ -34,12 +34,6 @@ def run_feed(t: Tables, feed: str, as_of: str = AS_OF, amap: DataFrame | None =
     return fd.normalize_feed(source, p, as_of, amap, map_checked=True)
 
 
-def publish_feed(spark: SparkSession, t: Tables, feed: str, result: fd.FeedResult, root: str) -> None:
-    """Write a feed's rejects and its normalised files (a folder per resource and source file)."""
-    result.rejects.write.mode("overwrite").parquet(f"{root}/rejects/{feed}")
-    write_normalised_files(t, feed, result.output, root)
-
-
 def write_normalised_files(t: Tables, feed: str, output: DataFrame, root: str) -> None:
     """The normalised rows of one feed as site files: routed logs or JSON job documents."""
     p = fd.PROFILES[feed]
@@ -55,11 +49,23 @@ def write_normalised_files(t: Tables, feed: str, output: DataFrame, root: str) -
         write_routed_log(out, f"{root}/normalised/{feed}", quoted=True)
 
 
+def stage_feed(spark: SparkSession, feed: str, result: fd.FeedResult, root: str) -> DataFrame:
+    """Write a feed's rejects and its normalised rows (Parquet); return the stored rows.
+
+    Later steps (site files, job facts, the caller's result) read the stored
+    table, so the feed is parsed once and a lost executor does not redo it.
+    """
+    result.rejects.write.mode("overwrite").parquet(f"{root}/rejects/{feed}")
+    result.output.write.mode("overwrite").parquet(f"{root}/parsed/{feed}")
+    return spark.read.parquet(f"{root}/parsed/{feed}")
+
+
 def _feed_query(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    result = run_feed(t, feed)
-    publish_feed(spark, t, feed, result, work_dir(spark, "feeds"))
-    return result.output.drop("file_date")
+    root = work_dir(spark, "feeds")
+    parsed = stage_feed(spark, feed, run_feed(t, feed), root)
+    write_normalised_files(t, feed, parsed, root)
+    return parsed.drop("file_date")
 
 
 def feed_vista(spark, tables_dir):
@@ -157,11 +163,7 @@ def nightly_job_ingest(spark: SparkSession, tables_dir: str, as_of: str = AS_OF)
     """
     t = Tables(spark, tables_dir)
     root = work_dir(spark, "nightly")
-    staged = {}
-    for feed, result in all_feeds(t, as_of).items():
-        result.rejects.write.mode("overwrite").parquet(f"{root}/rejects/{feed}")
-        result.output.write.mode("overwrite").parquet(f"{root}/parsed/{feed}")
-        staged[feed] = spark.read.parquet(f"{root}/parsed/{feed}")
+    staged = {feed: stage_feed(spark, feed, result, root) for feed, result in all_feeds(t, as_of).items()}
     for feed, output in staged.items():
         write_normalised_files(t, feed, output, root)
     jb.job_facts(jb.union_job_feeds(list(staged.values()))).write.mode("overwrite").parquet(f"{root}/job_facts")
