@@ -111,7 +111,60 @@ def frontera_by_hand(tables_dir):
     return out
 
 
+# Lonestar6 queues: resource, cores per node, GPUs per job.
+LONESTAR6_QUEUES = {
+    "development": ("TACC-Lonestar6", 128, 0), "normal": ("TACC-Lonestar6", 128, 0),
+    "large": ("TACC-Lonestar6", 128, 0), "vm-small": ("TACC-Lonestar6", 16, 0),
+    "gpu-a100": ("TACC-Lonestar6-GPU", 128, 3), "gpu-a100-dev": ("TACC-Lonestar6-GPU", 128, 3),
+    "gpu-a100-small": ("TACC-Lonestar6-GPU", 32, 1), "gpu-h100": ("TACC-Lonestar6-GPU", 96, 2),
+}
+
+
+def _wall_clock(text):
+    if text is None or not re.fullmatch(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}", text):
+        return None
+    try:
+        return dt.datetime.strptime(text, "%Y-%m-%dT%H:%M:%S")
+    except ValueError:
+        return None
+
+
+def lonestar6_by_hand(tables_dir):
+    lines = [r for r in _lines(tables_dir, "lonestar6")
+             if _recent(r["source_file"], r"^(\d{4})-(\d{1,2})-(\d{1,2})\.txt$", 365, True)]
+    headers = {r["source_file"]: _tokens(r["line"]) for r in lines if r["line_no"] == 1}
+    out = {}
+    for r in lines:
+        if r["line_no"] == 1 or r["line"] == "" or r["source_file"] not in headers:
+            continue
+        header, f = headers[r["source_file"]], _tokens(r["line"])
+        if len(f) < len(header):
+            continue
+
+        def named(name):
+            return f[header.index(name)] if name in header else None
+
+        account = named("Account")
+        if account is None or not account.startswith("nairr"):
+            continue
+        resource, cores, gpus = LONESTAR6_QUEUES[named("Partition")]
+        start_text, end_text = named("Start"), named("End")
+        start, end = _wall_clock(start_text), _wall_clock(end_text)
+        secs = int((end - start).total_seconds()) if start and end else None
+        elapsed = "" if start_text == "None" or secs is None else f"{secs // 60}:{secs % 60}"
+        nodes = named("NNodes")
+        ncpus = str(int(nodes) * cores) if nodes is not None and re.fullmatch(r"[+-]?\d+", nodes.strip()) else ""
+        gres = f"gres/gpu={gpus}" if gpus else ""
+        values = [named("JobID"), named("JobID"), "N/A", named("Partition"), "N/A", account, "N/A", "0",
+                  named("User"), "0", named("Submit"), start_text, start_text, end_text, elapsed, "0",
+                  named("State"), nodes, ncpus, named("ReqCPUS"), "0", gres, gres, named("Timelimit"),
+                  named("NodeList"), named("JobName")]
+        out[(r["source_file"], r["line_no"])] = (resource, tuple("" if v is None else v for v in values))
+    return out
+
+
 CASES = {
+    "lonestar6": (lonestar6_by_hand, jobs.feed_lonestar6, "fields"),
     "bridges2": (bridges2_by_hand, jobs.feed_bridges2, "fields"),
     "anvil": (anvil_by_hand, jobs.feed_anvil, "fields"),
     "vista": (vista_by_hand, jobs.feed_vista, "line"),
