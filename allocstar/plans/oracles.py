@@ -340,6 +340,88 @@ JOIN dim_people p ON p.id = f.pi_person_id
 JOIN request_dates d ON d.request_id = s.request_id""")
 
 
+# Member labels of the eleven allocation dimensions as one (dimension, id, name) table.
+DIMENSION_LABELS_CTE = f"""
+labels AS (
+  SELECT DISTINCT * FROM (
+    SELECT 'allocation_type' AS dimension, id, name FROM ({_scoped_dim("allocation_type").strip()})
+    UNION ALL SELECT 'opportunity', id, name FROM ({_scoped_dim("opportunity").strip()})
+    UNION ALL SELECT 'request_master', id, request_number FROM ({DIM_REQUEST_MASTERS_SQL.strip()})
+    UNION ALL SELECT 'request_type', id, name FROM ({_scoped_dim("request_type").strip()})
+    UNION ALL SELECT 'pi_xrasperson', id, long_name FROM ({DIM_PEOPLE_SQL.strip()})
+    UNION ALL SELECT 'pi_organization', id, name FROM ({DIM_ORGANIZATIONS_SQL.strip()})
+    UNION ALL SELECT 'action_type', id, name FROM ({_scoped_dim("action_type").strip()})
+    UNION ALL SELECT 'action_status_type', id, name FROM ({DIM_ACTION_STATUS_TYPES_SQL.strip()})
+    UNION ALL SELECT 'resource', code_id, replace(display_name, '-', ' ') FROM lookup_codes
+              WHERE kind = 'warehouse_resource'
+    UNION ALL SELECT 'resource_xrastype', id, name FROM ({DIM_RESOURCE_TYPES_SQL.strip()})
+    UNION ALL SELECT 'resource_unit_type', id, name FROM ({DIM_UNIT_TYPES_SQL.strip()})))"""
+
+# (dimension name, fact key) of the allocation dimensions.
+DIMENSION_KEYS = [("allocation_type", "allocation_type_id"), ("opportunity", "opportunity_id"),
+                  ("request_master", "request_master_id"), ("request_type", "request_type_id"),
+                  ("pi_xrasperson", "pi_person_id"), ("pi_organization", "pi_organization_id"),
+                  ("action_type", "action_type_id"), ("action_status_type", "action_status_type_id"),
+                  ("resource", "resource_id"), ("resource_xrastype", "resource_type_id"),
+                  ("resource_unit_type", "resource_unit_type_id")]
+
+
+def _per_dimension(select: str) -> str:
+    return "\nUNION ALL\n".join(select.format(name=n, key=k) for n, k in DIMENSION_KEYS)
+
+
+ACTIONS_BY_DIMENSION_SQL = _with(DAY_AGG_CTE + "," + DIMENSION_LABELS_CTE + ",\nstats AS (\n" + _per_dimension(
+    "SELECT '{name}' AS dimension, CAST({key} AS BIGINT) AS id, " + STATS + "\nFROM day_agg GROUP BY {key}")
+    + ")", """
+SELECT s.dimension, s.id, coalesce(l.name, 'Unknown') AS name, s.* EXCLUDE (dimension, id)
+FROM stats s LEFT JOIN labels l ON l.dimension = s.dimension AND l.id = s.id""")
+
+BUILD_FILTER_LISTS_SQL = _with(DAY_AGG_CTE + "," + DIMENSION_LABELS_CTE + ",\nmembers AS (\n" + _per_dimension(
+    "SELECT DISTINCT '{name}' AS dimension, CAST({key} AS BIGINT) AS id FROM day_agg WHERE {key} IS NOT NULL")
+    + ")", """
+SELECT m.dimension, m.id, coalesce(l.name, 'Unknown') AS name
+FROM members m LEFT JOIN labels l ON l.dimension = m.dimension AND l.id = m.id""")
+
+DIMENSION_VALUES_SQL = f"""SELECT id, long_name AS name, short_name, row_number() OVER (ORDER BY id) AS order_id
+FROM ({DIM_PEOPLE_SQL.strip()})
+"""
+
+# A catalog member without a code keeps a null label, ordered first.
+DESCRIBE_FILTER_SQL = """SELECT label, row_number() OVER (ORDER BY label NULLS FIRST) AS order_id FROM (
+  SELECT DISTINCT replace(display_name, '-', ' ') AS label FROM lookup_codes
+  WHERE kind = 'warehouse_resource' AND code_id BETWEEN 2000 AND 2040)
+"""
+
+# Export order: rows without a known parent first, then parent name descending, ties by code id.
+SCIENCE_HIERARCHY_SQL = """SELECT f.name, f.name AS display_name, coalesce(p.name, '') AS parent_name,
+       row_number() OVER (ORDER BY p.name IS NOT NULL, p.name DESC, f.code_id) AS order_id
+FROM lookup_codes f
+LEFT JOIN (SELECT DISTINCT code_id, name FROM lookup_codes WHERE kind = 'fos_type') p ON p.code_id = f.parent_id
+WHERE f.kind = 'fos_type' AND f.process_abbr = 'NAIRR'
+"""
+
+# Walk each field of science up to its root; the deepest step holds the root and the full path.
+SCIENCE_LINEAGE_SQL = """WITH RECURSIVE
+nodes AS (SELECT DISTINCT code_id, name, parent_id FROM lookup_codes WHERE kind = 'fos_type'),
+walk AS (
+  SELECT code_id, code_id AS cur, 0 AS depth, name AS path FROM nodes
+  UNION ALL
+  SELECT w.code_id, up.code_id, w.depth + 1, up.name || ' > ' || w.path
+  FROM walk w JOIN nodes here ON here.code_id = w.cur JOIN nodes up ON up.code_id = here.parent_id)
+SELECT code_id, CAST(max(depth) AS INTEGER) AS depth, arg_max(cur, depth) AS root_id, arg_max(path, depth) AS path
+FROM walk GROUP BY code_id
+"""
+
+PERSON_MAP_LOAD_SQL = """SELECT DISTINCT map_key AS username, try_cast(trim(created) AS TIMESTAMPTZ) AS username_create_time,
+       first_name, last_name, organization, orcid
+FROM id_maps WHERE map_kind = 'person'
+"""
+
+PROJECT_MAP_LOAD_SQL = """SELECT DISTINCT map_key AS account, nairr_project,
+       try_cast(trim(created) AS TIMESTAMPTZ) AS account_create_time
+FROM id_maps WHERE map_kind = 'project'
+"""
+
 # The approved actions of March 2024 and the raw export of October 2024.
 DRILL_THROUGH_SQL = drill_through_sql("2024-03-01", "2024-03-31")
 EXPORT_RAW_RECORDS_SQL = export_raw_records_sql("2024-10-01", "2024-10-31")
@@ -381,6 +463,14 @@ ORACLE_SQL: dict[str, str] = {
     "account_map_build": ACCOUNT_MAP_BUILD_SQL,
     "drill_through": DRILL_THROUGH_SQL,
     "export_raw_records": EXPORT_RAW_RECORDS_SQL,
+    "actions_by_dimension": ACTIONS_BY_DIMENSION_SQL,
+    "build_filter_lists": BUILD_FILTER_LISTS_SQL,
+    "dimension_values": DIMENSION_VALUES_SQL,
+    "describe_filter": DESCRIBE_FILTER_SQL,
+    "science_hierarchy": SCIENCE_HIERARCHY_SQL,
+    "science_lineage": SCIENCE_LINEAGE_SQL,
+    "person_map_load": PERSON_MAP_LOAD_SQL,
+    "project_map_load": PROJECT_MAP_LOAD_SQL,
 }
 
 
