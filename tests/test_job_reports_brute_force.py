@@ -192,3 +192,50 @@ def test_cpu_hours_per_pi(spark, which, request):
            for r in jobs.cpu_hours_by_pi(spark, tables_dir).collect()}
     assert set(got) == set(expected)
     assert all(_close(got[k][0], v[0]) and got[k][1] == v[1] for k, v in expected.items())
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_science_levels_of_jobs(spark, which, request):
+    tables_dir = request.getfixturevalue(which)
+    codes = pq.read_table(os.path.join(tables_dir, "lookup_codes.parquet")).to_pylist()
+    fos = {c["code_id"]: c for c in codes if c["kind"] == "fos_type"}
+    first = {}
+    for q in pq.read_table(os.path.join(tables_dir, "alloc_requests.parquet")).to_pylist():
+        if q["process_abbr"] != "NAIRR" or q["request_number"] is None:
+            continue
+        for fid in q["fos_type_ids"]:
+            if fid in fos:
+                key = q["request_number"].lower()
+                first[key] = min(first.get(key, (fos[fid]["name"], fid)), (fos[fid]["name"], fid))
+
+    def levels(account):
+        if account is None or account.lower() not in first:
+            return ("Unknown",) * 3
+        name, fid = first[account.lower()]
+        parent = fos.get(fos[fid]["parent_id"])
+        top = fos.get(parent["parent_id"]) if parent else None
+        return (name, parent["name"] if parent else "Unknown", top["name"] if top else "Unknown")
+
+    expected = {(f["resource"], f["job_id"], f["submit"]): levels(f["account"]) for f in _facts(spark, tables_dir)}
+    got = {(r["resource"], r["job_id"], r["submit"]): (r["field"], r["parent_science"], r["top_science"])
+           for r in jobs.attach_science_levels(spark, tables_dir).collect()}
+    assert got == expected
+
+
+def test_top_groups_and_top_series(spark, sf01):
+    per_pi = [r.asDict() for r in jobs.cpu_hours_by_pi(spark, sf01).collect()]
+    ranked = sorted(per_pi, key=lambda r: (-r["total_cpu_hours"], r["project"]))[:10]
+    got = [(r["rank"], r["project"], r["pi_name"]) for r in jobs.top_groups(spark, sf01).orderBy("rank").collect()]
+    assert got == [(i + 1, r["project"], r["pi_name"]) for i, r in enumerate(ranked)]
+
+    usage = [r.asDict() for r in jobs.job_usage_by_period(spark, sf01).collect()]
+    totals = defaultdict(float)
+    for u in usage:
+        totals[u["resource"]] += u["core_hours"] or 0.0
+    top = set(sorted(totals, key=lambda k: (-totals[k], k))[:5])
+    series = defaultdict(float)
+    for u in usage:
+        series[(u["month_id"], u["resource"] if u["resource"] in top else "Other")] += u["core_hours"] or 0.0
+    got = {(r["month_id"], r["series"]): r["core_hours"] for r in jobs.top_series(spark, sf01).collect()}
+    assert set(got) == set(series)
+    assert all(_close(got[k], v) for k, v in series.items())
