@@ -225,6 +225,15 @@ LATEST_PROJECT_PI_SQL = """SELECT project, first_name, last_name, organization F
 WHERE rn = 1
 """
 
+# People, then projects with their latest PI, in export order (nulls first; organization last on ties).
+NAMES_DIRECTORY_SQL = f"""SELECT row_number() OVER (ORDER BY section, name_key NULLS FIRST, first_name NULLS FIRST,
+                                  last_name NULLS FIRST, organization NULLS FIRST) AS position,
+       section, name_key, first_name, last_name, organization
+FROM (SELECT 1 AS section, username AS name_key, first_name, last_name, organization FROM ({PERSON_NAMES_SQL.strip()})
+      UNION ALL
+      SELECT 2, project, first_name, last_name, organization FROM ({LATEST_PROJECT_PI_SQL.strip()}))
+"""
+
 CLOUD_PROJECT_MAP_SQL = r"""SELECT DISTINCT q.request_number AS project, q.request_number AS account,
        regexp_replace(CASE WHEN starts_with(r.resource_name, '(') THEN r.resource_name
                            ELSE split_part(r.resource_name, '(', 1) END, '[^\p{L}\p{N}_]', '-', 'g') AS resource
@@ -471,6 +480,7 @@ ORACLE_SQL: dict[str, str] = {
     "science_lineage": SCIENCE_LINEAGE_SQL,
     "person_map_load": PERSON_MAP_LOAD_SQL,
     "project_map_load": PROJECT_MAP_LOAD_SQL,
+    "names_directory": NAMES_DIRECTORY_SQL,
 }
 
 
