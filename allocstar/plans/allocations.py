@@ -28,6 +28,12 @@ def _days(d1: str, d2: str) -> tuple[int, int]:
     return a.year * 100000 + a.timetuple().tm_yday, b.year * 100000 + b.timetuple().tm_yday
 
 
+def _replace(writer, path: str) -> None:
+    """Replace a whole partitioned table: a full rebuild must not keep partitions (years, units)
+    of an earlier build, even where the session's default overwrite mode is dynamic."""
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+
+
 # ---------------------------------------------------------------- staging and maps
 
 def pi_as_of_request(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,7 +67,7 @@ def aggregate_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Day aggregate, written partitioned by year."""
     wh = warehouse(spark, tables_dir)
     path = work_dir(spark, "warehouse", "fact_by_day")
-    wh.day_aggregate.write.mode("overwrite").partitionBy("year").parquet(path)
+    _replace(wh.day_aggregate.write.partitionBy("year"), path)
     out = spark.read.parquet(path)
     return out.select("day_id", "year", *stg.GROUP_KEYS, *agg.MEASURES, "action_resource_ids")
 
@@ -70,7 +76,7 @@ def aggregate_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Month, quarter and year aggregates from one scan, one table per unit partitioned by year."""
     wh = warehouse(spark, tables_dir)
     base = work_dir(spark, "warehouse", "fact_by_period")
-    (wh.period_aggregates.write.mode("overwrite").partitionBy("unit", "year").parquet(base))
+    _replace(wh.period_aggregates.write.partitionBy("unit", "year"), base)
     out = spark.read.parquet(base)
     return out.select("unit", "period_id", "year", *stg.GROUP_KEYS, *agg.MEASURES)
 
@@ -93,9 +99,9 @@ def allocation_warehouse_build(spark: SparkSession, tables_dir: str) -> DataFram
     wh.resource_map.write.mode("overwrite").parquet(f"{root}/resource_map")
     staging = spark.read.parquet(f"{root}/staging")
     facts = wh.facts_from(staging)
-    agg.aggregate_by_day(facts).write.mode("overwrite").partitionBy("year").parquet(f"{root}/fact_by_day")
+    _replace(agg.aggregate_by_day(facts).write.partitionBy("year"), f"{root}/fact_by_day")
     day = spark.read.parquet(f"{root}/fact_by_day")
-    agg.aggregate_by_period(facts).write.mode("overwrite").partitionBy("unit", "year").parquet(f"{root}/fact_by_period")
+    _replace(agg.aggregate_by_period(facts).write.partitionBy("unit", "year"), f"{root}/fact_by_period")
     agg.aggregate_lineage(day).write.mode("overwrite").parquet(f"{root}/fact_by_day_lineage")
     periods = spark.read.parquet(f"{root}/fact_by_period")
     summary = agg.period_totals(day, "day", "day_id")

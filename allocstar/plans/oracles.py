@@ -349,6 +349,19 @@ JOIN dim_people p ON p.id = f.pi_person_id
 JOIN request_dates d ON d.request_id = s.request_id""")
 
 
+# Summary of the warehouse build: per unit and period, aggregate rows and summed measures.
+_SUMS = """count(*) AS groups, CAST(sum(resource_action_count) AS BIGINT) AS resource_action_count,
+  CAST(sum(total_requested) AS BIGINT) AS total_requested, CAST(sum(total_awarded) AS BIGINT) AS total_awarded,
+  CAST(sum(total_recommended) AS BIGINT) AS total_recommended"""
+
+ALLOCATION_WAREHOUSE_BUILD_SQL = _with(
+    DAY_AGG_CTE + ",\nperiods AS (" + _period("month", "month(d)") + "\nUNION ALL" + _period("quarter", "quarter(d)")
+    + "\nUNION ALL" + _period("year", "0") + ")", f"""
+SELECT 'day' AS unit, day_id AS period_id, {_SUMS} FROM day_agg GROUP BY day_id
+UNION ALL
+SELECT unit, period_id, {_SUMS} FROM periods GROUP BY unit, period_id""")
+
+
 # Member labels of the eleven allocation dimensions as one (dimension, id, name) table.
 DIMENSION_LABELS_CTE = f"""
 labels AS (
@@ -481,6 +494,7 @@ ORACLE_SQL: dict[str, str] = {
     "person_map_load": PERSON_MAP_LOAD_SQL,
     "project_map_load": PROJECT_MAP_LOAD_SQL,
     "names_directory": NAMES_DIRECTORY_SQL,
+    "allocation_warehouse_build": ALLOCATION_WAREHOUSE_BUILD_SQL,
 }
 
 

@@ -175,3 +175,23 @@ def test_job_rows_are_not_shuffled_before_deduplication(spark, sf01):
     # lookups (account maps, file headers) are broadcast; feed rows only meet broadcast hash joins
     assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
     assert "BroadcastHashJoin" in plan
+
+
+def test_rebuilt_aggregates_keep_no_partitions_of_an_earlier_build(spark, sf01):
+    """A later build over other tables replaces every year partition, whatever the session's
+    default overwrite mode; sf0.1 has 2024 facts, sf0.01 none."""
+    import os
+    from allocstar.plans import allocations
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        wider = os.path.join(os.path.dirname(sf01), "sf0.1")
+        assert allocations.aggregate_by_day(spark, wider).where("year = 2024").count() > 0
+        assert allocations.aggregate_by_day(spark, sf01).where("year = 2024").count() == 0
+        summary = allocations.allocation_warehouse_build(spark, wider)
+        assert summary.where("period_id >= 202400000").count() > 0
+        summary = allocations.allocation_warehouse_build(spark, sf01)
+        assert summary.where("period_id >= 202400000").count() == 0
+    finally:
+        spark.conf.set(key, before)
