@@ -113,7 +113,7 @@ def mix_documents(df: DataFrame, sources: Column, size: Column, targets, keys: l
     sorted_sources = F.array_sort(F.array_distinct(sources))
     placed = (df.withColumn(pattern, F.to_json(sorted_sources, {"ignoreNullFields": "false"}))
               .withColumn(words, size)
-              .withColumn(size_class, F.length(F.bin(words)))
+              .withColumn(size_class, F.when(F.col(words) > 0, F.length(F.bin(words))))
               .withColumn(bin_, F.pmod(F.xxhash64(F.lit(seed), *[F.col(k) for k in keys]), F.lit(BINS)).cast("int")))
     sums = (placed.filter((F.col(words) > 0) & (F.size(sources) > 0))
             .groupBy(pattern, size_class, bin_)
