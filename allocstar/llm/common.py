@@ -43,3 +43,8 @@ def free_names(df: DataFrame, *wanted: str) -> list[str]:
 def word_count(text: Column) -> Column:
     """Number of words of a text; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def row_key(id_col: str, text_col: str) -> Column:
+    """A hash that tells documents apart by id and text, nulls included."""
+    return F.xxhash64(F.col(id_col).isNull(), id_col, text_col)

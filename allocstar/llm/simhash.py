@@ -15,10 +15,10 @@ from itertools import combinations, repeat
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from allocstar.llm.common import free_names, read_table, stored
+from allocstar.llm.common import free_names, read_table, row_key, stored
 from allocstar.llm.components import connected_components
 
 BITS = 64
@@ -183,11 +183,6 @@ def linked_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
     return found.mapInPandas(search, "a long, b long")
 
 
-def _row_key(id_col: str, text_col: str) -> Column:
-    """A hash that tells rows apart by id and text, nulls included."""
-    return F.xxhash64(F.col(id_col).isNull(), id_col, text_col)
-
-
 def near_duplicate_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           shingle: int = 3, radius: int = 2) -> DataFrame:
     """Fingerprint and group of every document.
@@ -198,7 +193,7 @@ def near_duplicate_groups(df: DataFrame, id_col: str = "doc_id", text_col: str =
     Null and empty texts have fingerprint 0 and link like any other.
     """
     docs = stored(add_fingerprints(df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text", shingle,
-                                   "fingerprint").select("id", _row_key("id", "text").alias("row_key"), "fingerprint"),
+                                   "fingerprint").select("id", row_key("id", "text").alias("row_key"), "fingerprint"),
                   "fingerprints")
     first = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row_key")
     prints = stored(docs.groupBy("fingerprint").agg(F.min(first).alias("first")), "distinct_fingerprints")
@@ -215,7 +210,7 @@ def keep_one_of_each_group(df: DataFrame, id_col: str = "doc_id", text_col: str
     (key,) = free_names(df, "row_key")
     groups = near_duplicate_groups(df, id_col, text_col, shingle, radius)
     kept = groups.filter(F.col("row_key") == F.col("first.row_key")).select(F.col("row_key").alias(key)).distinct()
-    return df.withColumn(key, _row_key(id_col, text_col)).join(kept, key, "left_semi").dropDuplicates([key]).drop(key)
+    return df.withColumn(key, row_key(id_col, text_col)).join(kept, key, "left_semi").dropDuplicates([key]).drop(key)
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
