@@ -12,6 +12,8 @@ sums back in the same order. No task sees the whole vocabulary.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import xxhash
@@ -21,7 +23,11 @@ from pyspark.sql import functions as F
 from allocstar.llm.common import read_table, stored
 
 #: UTF-8 bytes of text in a chunk, on average.
-CHUNK_BYTES = 24 << 20
+CHUNK_BYTES = 20 << 20
+#: Keys of n-grams, and how many of them stand for single words.
+ALL_KEYS, WORD_KEYS = np.uint64(1 << 56), np.uint64(1 << 53)
+#: Tokens whose probabilities are worked out at once.
+STRETCH = 1 << 18
 #: Contexts are grouped by the binary logarithm of their count, up to 2**(BUCKETS - 2).
 BUCKETS = 34
 #: Held-out probabilities are summed up on a grid with so many steps per factor of ten.
@@ -40,7 +46,7 @@ def part_of(doc_id: Column) -> Column:
 class Grams:
     """The n-grams of a chunk's texts: every token with its context, and the sorted different keys.
 
-    Keys have 56 bits; their lowest bit tells words (0) from pairs (1).
+    Keys have 56 bits. Those below ``WORD_KEYS`` stand for words, the others for pairs of words.
     """
 
     def __init__(self, texts: pd.Series):
@@ -54,25 +60,30 @@ class Grams:
         del hashed
         first = np.zeros(len(flow), dtype=bool)
         first[np.concatenate([[0], np.cumsum(self.lengths[:-1] + 1)])] = True
-        pairs = (flow[:-1] * np.uint64(0x9E3779B97F4A7C15) ^ flow[1:] >> np.uint64(7)) * np.uint64(0xC2B2AE3D27D4EB4F)
-        pairs = (pairs[~first[1:]] >> np.uint64(8)) | np.uint64(1)
-        words = flow >> np.uint64(8) & ~np.uint64(1)
-        self.keys, place = np.unique(np.concatenate([words, pairs]), return_inverse=True)
-        place = place.astype(np.int32)
-        every = place[:len(flow)]
-        self.word, self.context, self.pair = every[~first], every[np.r_[~first[1:], False]], place[len(flow):]
-        self.starts = every[first]
-        self.owner = np.repeat(np.arange(len(self.lengths)), self.lengths)
+        words, every = _numbered(flow % WORD_KEYS)
+        flow = (flow[:-1] * np.uint64(0x9E3779B97F4A7C15) ^ flow[1:] >> np.uint64(7)) * np.uint64(0xC2B2AE3D27D4EB4F)
+        pairs, self.pair = _numbered(flow[~first[1:]] % (ALL_KEYS - WORD_KEYS) + WORD_KEYS)
+        self.keys = np.concatenate([words, pairs])
+        self.pair += np.int32(len(words))
+        self.word, self.context, self.starts = every[~first], every[np.r_[~first[1:], False]], every[first]
 
     def counts(self) -> np.ndarray:
         """How often each key occurs."""
-        return np.bincount(np.concatenate([self.word, self.pair, self.starts]), minlength=len(self.keys)).astype(np.int32)
+        return sum(np.bincount(x, minlength=len(self.keys)) for x in (self.word, self.pair, self.starts)).astype(np.int32)
+
+    def estimates(self, counts: np.ndarray, tokens: int, types: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """For a stretch of tokens at a time: their context buckets, and their probabilities by each estimate."""
+        for i in range(0, len(self.word), STRETCH):
+            at = slice(i, i + STRETCH)
+            word, context, pair = counts[self.word[at]], counts[self.context[at]], counts[self.pair[at]]
+            bucket = np.minimum(np.frexp(context.astype(np.float64))[1], BUCKETS - 1)
+            yield at, bucket, np.stack([(word + 1) / (tokens + types + 1), word / max(tokens, 1), pair / np.maximum(context, 1)])
 
-    def estimates(self, counts: np.ndarray, tokens: int, types: int) -> tuple[np.ndarray, np.ndarray]:
-        """Context bucket of each token, and its probability by each of the three estimates."""
-        word, context, pair = counts[self.word], counts[self.context], counts[self.pair]
-        bucket = np.minimum(np.frexp(context.astype(np.float64))[1], BUCKETS - 1)
-        return bucket, np.stack([(word + 1) / (tokens + types + 1), word / max(tokens, 1), pair / np.maximum(context, 1)])
+
+def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted different keys, and the place of each key among them."""
+    different, place = np.unique(keys, return_inverse=True)
+    return different, place.astype(np.int32)
 
 
 def _pack(keys: np.ndarray) -> bytes:
@@ -95,12 +106,12 @@ def count_grams(chunked: DataFrame, chunks: int) -> DataFrame:
     def ask(chunk: pd.DataFrame) -> pd.DataFrame:
         grams, part = Grams(chunk["text"]), chunk["part"].iat[0]
         counts = grams.counts() if part != TEST else np.zeros(len(grams.keys), np.int32)
-        width = (1 << 56) // chunks + 1
-        cuts = np.searchsorted(grams.keys, np.arange(1, chunks, dtype=np.uint64) * np.uint64(width))
+        ranges = 2 * chunks
+        cuts = np.searchsorted(grams.keys, np.arange(1, ranges, dtype=np.uint64) * (ALL_KEYS // np.uint64(ranges)))
         rows = [(r, _pack(k), c) for r, (k, c) in enumerate(zip(np.split(grams.keys, cuts), np.split(counts, cuts))) if len(k)]
         return pd.DataFrame(rows, columns=["key_range", "keys", "counts"]).assign(chunk=chunk["chunk"].iat[0], part=part)
 
-    start = np.uint64(xxhash.xxh64_intdigest(b" start")) >> np.uint64(8) & ~np.uint64(1)
+    start = np.uint64(xxhash.xxh64_intdigest(b" start")) % WORD_KEYS
 
     def answer(asked: pd.DataFrame) -> pd.DataFrame:
         each = [_unpack(k) for k in asked["keys"]]
@@ -109,7 +120,7 @@ def count_grams(chunked: DataFrame, chunks: int) -> DataFrame:
         tuning = np.repeat((asked["part"] == TUNE).to_numpy(), [len(k) for k in each])
         tuned = np.bincount(place, counts * tuning, len(keys)).astype(np.int64)
         learned = np.bincount(place, counts, len(keys)).astype(np.int64) - tuned
-        words = (keys & np.uint64(1) == 0) & (keys != start)
+        words = (keys < WORD_KEYS) & (keys != start)
         totals = [f(c[words]) for c in (learned, learned + tuned) for f in (np.sum, np.count_nonzero)]
         cuts = np.cumsum([len(k) for k in each])[:-1]
         return asked[["chunk", "part", "key_range"]].assign(
@@ -165,11 +176,12 @@ def score_texts(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
         return sum(np.concatenate(ordered[c].to_list()) for c in columns)
 
     def tune(chunk: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        grams = Grams(chunk["text"])
-        bucket, p = grams.estimates(joined(answers, "learned"), *totals[:2])
-        steps = np.where(p > 0, np.rint(-np.log10(np.maximum(p, 10.0 ** -GRID_DECADES)) * GRID_STEPS), -1).astype(np.int64)
-        cells, n = np.unique(np.vstack([bucket, steps]), axis=1, return_counts=True)
-        return pd.DataFrame(cells.T, columns=["bucket", "p0", "p1", "p2"]).assign(n=n)
+        grams, found = Grams(chunk["text"]), []
+        for _, bucket, p in grams.estimates(joined(answers, "learned"), *totals[:2]):
+            steps = np.where(p > 0, np.rint(-np.log10(np.maximum(p, 10.0 ** -GRID_DECADES)) * GRID_STEPS), -1).astype(np.int64)
+            cells, n = np.unique(np.vstack([bucket, steps]), axis=1, return_counts=True)
+            found.append(pd.DataFrame(cells.T, columns=["bucket", "p0", "p1", "p2"]).assign(n=n))
+        return pd.concat(found)
 
     apart = F.col("part") == TUNE
     held = (chunked.filter(apart).groupBy("chunk").cogroup(counts.filter(apart).groupBy("chunk"))
@@ -180,12 +192,14 @@ def score_texts(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
     def score(chunk: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         grams = Grams(chunk["text"])
         counts = joined(answers, "learned", "tuned")
-        bucket, p = grams.estimates(counts, *totals[2:])
-        mixed = (weights[bucket].T * p).sum(axis=0)
-        total = lambda x: np.bincount(grams.owner, x, len(chunk))
-        return pd.DataFrame({"id": chunk["id"], "held_out": chunk["part"] == TEST, "n_tokens": grams.lengths,
-                             "n_known": total(counts[grams.word] > 0).astype(np.int64), "train_tokens": totals[2],
-                             "base_score": total(np.log10(p[0])), "score": total(np.log10(mixed))})
+        owner, known, base, mixed = np.repeat(np.arange(len(chunk)), grams.lengths), *np.zeros((3, len(chunk)))
+        for at, bucket, p in grams.estimates(counts, *totals[2:]):
+            add = lambda values: np.bincount(owner[at], values, len(chunk))
+            known += add(counts[grams.word[at]] > 0)
+            base += add(np.log10(p[0]))
+            mixed += add(np.log10((weights[bucket].T * p).sum(axis=0)))
+        return pd.DataFrame({"id": chunk["id"], "held_out": chunk["part"] == TEST, "n_tokens": grams.lengths, "n_known": known.astype(np.int64),
+                             "train_tokens": totals[2], "base_score": base, "score": mixed})
 
     scored = chunked.groupBy("chunk").cogroup(counts.groupBy("chunk")).applyInPandas(
         score, "id string, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
