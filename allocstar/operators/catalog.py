@@ -41,11 +41,12 @@ def science_hierarchy(lookup_codes: DataFrame, process: str = PROCESS) -> DataFr
                           "order_id")
 
 
-def science_lineage(lookup_codes: DataFrame, max_depth: int = 64) -> DataFrame:
+def science_lineage(lookup_codes: DataFrame) -> DataFrame:
     """Every field of science with its depth, root and root-to-node name path.
 
     Parent pointers are followed one level per round of a self-join until every
-    node has reached its root; the number of rounds is the tree height.
+    node has reached its root; the number of rounds is the tree height. Parent
+    pointers that run in a circle fail the run.
     """
     fos = _codes(lookup_codes, "fos_type").select("code_id", "name", "parent_id")
     known = fos.select(F.col("code_id").alias("_cur"))
@@ -57,9 +58,11 @@ def science_lineage(lookup_codes: DataFrame, max_depth: int = 64) -> DataFrame:
                                   F.col("parent_id").alias("_pparent")))
     nxt_known = F.broadcast(fos.select(F.col("code_id").alias("_known")))
     state = start
-    for _ in range(max_depth):
-        if state.where(F.col("cur").isNotNull()).isEmpty():
-            break
+    fields, rounds = fos.count(), 0
+    while not state.where(F.col("cur").isNotNull()).isEmpty():
+        rounds += 1
+        if rounds > fields:
+            raise ValueError("fields of science have parents that run in a circle")
         moved = (state.join(step, "cur", "left")
                  .join(nxt_known, F.col("_pparent") == F.col("_known"), "left")
                  .select("code_id",

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from allocstar.functions.checks import fail_when
 from allocstar.functions.text import get_field, split_plain, split_quoted
-from allocstar.session import broadcast_if_small
 
 
 class FeedResult(NamedTuple):
@@ -138,20 +137,10 @@ def build_account_map(sheets: DataFrame) -> DataFrame:
     return last.where(F.col("project").isNotNull())
 
 
-def checked_account_map(account_map: DataFrame) -> DataFrame:
-    """The account map marked for broadcast once its size is checked (one row per site account)."""
-    return broadcast_if_small(account_map)
-
-
-def sheet_map(account_map: DataFrame, sheet: str, size_checked: bool = False) -> DataFrame:
-    """One sheet's lookup ``(_key, _project)``, broadcast after a size check.
-
-    With ``size_checked`` the map already went through ``checked_account_map``;
-    its broadcast hint carries through the sheet filter.
-    """
-    m = account_map.where(F.col("sheet") == sheet).select(F.col("site_account").alias("_key"),
-                                                          F.col("project").alias("_project"))
-    return m if size_checked else broadcast_if_small(m)
+def sheet_map(account_map: DataFrame, sheet: str) -> DataFrame:
+    """One sheet's lookup ``(_key, _project)``."""
+    return account_map.where(F.col("sheet") == sheet).select(F.col("site_account").alias("_key"),
+                                                             F.col("project").alias("_project"))
 
 
 # ------------------------------------------------------------------ delimited feeds
@@ -188,8 +177,7 @@ def _rejects(df: DataFrame, feed: str, reason: str) -> DataFrame:
                      F.lit(reason).alias("reason"))
 
 
-def _normalize_delimited(rows: DataFrame, p: FeedProfile, account_map: DataFrame | None,
-                         map_checked: bool = False) -> FeedResult:
+def _normalize_delimited(rows: DataFrame, p: FeedProfile, account_map: DataFrame | None) -> FeedResult:
     tok = split_quoted("line") if p.quoted else split_plain("line")
     df = rows.withColumn("fields", tok)
     short = F.size("fields") < p.min_fields
@@ -199,7 +187,7 @@ def _normalize_delimited(rows: DataFrame, p: FeedProfile, account_map: DataFrame
     if p.account_prefix:
         df = df.where(account.startswith(p.account_prefix))
     if p.map_sheet:
-        df = df.join(sheet_map(account_map, p.map_sheet, map_checked), account == F.col("_key"))
+        df = df.join(sheet_map(account_map, p.map_sheet), account == F.col("_key"))
     arr = F.col("fields")
     if p.overflow_width:
         arr = _repair_overflow(arr, p.overflow_width)
@@ -223,8 +211,8 @@ def _normalize_delimited(rows: DataFrame, p: FeedProfile, account_map: DataFrame
 
 def _normalize_headered(rows: DataFrame, p: FeedProfile) -> FeedResult:
     """Each file's first line names its fields; records become the canonical 26 fields."""
-    headers = broadcast_if_small(rows.where(F.col("line_no") == 1).select(
-        "source_file", split_quoted("line").alias("_header")))
+    headers = rows.where(F.col("line_no") == 1).select(
+        "source_file", split_quoted("line").alias("_header"))
     data = rows.where((F.col("line_no") > 1) & (F.col("line") != "")).join(headers, "source_file")
     data = data.withColumn("fields", split_quoted("line"))
 
@@ -275,8 +263,7 @@ def parse_documents(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_jobs", F.from_json("body", "struct<jobs: array<string>>")["jobs"])
 
 
-def _normalize_json(rows: DataFrame, p: FeedProfile, account_map: DataFrame | None,
-                    map_checked: bool = False) -> FeedResult:
+def _normalize_json(rows: DataFrame, p: FeedProfile, account_map: DataFrame | None) -> FeedResult:
     docs = parse_documents(rows)
     bad = F.col("_jobs").isNull()
     rejects = docs.where(bad).select(F.lit(p.feed).alias("feed"), "source_file", F.lit(None).cast("int").alias("line_no"),
@@ -292,7 +279,7 @@ def _normalize_json(rows: DataFrame, p: FeedProfile, account_map: DataFrame | No
         edits["account"] = F.split_part(F.col("source_file"), F.lit("."), F.lit(3))
     if p.map_sheet:
         key = F.substring(account, 1, p.charge_chars) if p.charge_chars else account
-        jobs = jobs.join(sheet_map(account_map, p.map_sheet, map_checked), key == F.col("_key"))
+        jobs = jobs.join(sheet_map(account_map, p.map_sheet), key == F.col("_key"))
         edits["account"] = F.col("_project")
     resource = F.substring(account, 6, 1 << 30) if p.route == "delta" else F.lit(p.resource)
     jobs = jobs.withColumn("resource", resource)
@@ -315,23 +302,22 @@ def _normalize_json(rows: DataFrame, p: FeedProfile, account_map: DataFrame | No
 # ------------------------------------------------------------------ entry point
 
 def normalize_feed(rows: DataFrame, profile: FeedProfile, as_of: str, account_map: DataFrame | None = None,
-                   feed_filter: bool = True, map_checked: bool = False) -> FeedResult:
+                   feed_filter: bool = True) -> FeedResult:
     """Normalise one site's raw rows by its profile.
 
     ``rows`` are log lines or JSON documents (``feed`` column optional when
     ``feed_filter`` is False). ``as_of`` is the UTC wall-clock run time, e.g.
-    ``"2025-07-01 00:00:00"``. ``map_checked`` says the account map already went
-    through ``checked_account_map``. Returns the feed rows (with ``file_date``)
-    and the rejects.
+    ``"2025-07-01 00:00:00"``. Returns the feed rows (with
+    ``file_date``) and the rejects.
     """
     if feed_filter and "feed" in rows.columns:
         rows = rows.where(F.col("feed") == profile.feed)
     rows = select_files(rows, profile.file_regex, profile.max_age_days, as_of, profile.keep_undated)
     if profile.kind == "json":
-        return _normalize_json(rows, profile, account_map, map_checked)
+        return _normalize_json(rows, profile, account_map)
     if profile.kind == "headered":
         return _normalize_headered(rows, profile)
-    return _normalize_delimited(rows, profile, account_map, map_checked)
+    return _normalize_delimited(rows, profile, account_map)
 
 
 def read_log_files(spark: SparkSession, folder: str, feed: str) -> DataFrame:

@@ -44,7 +44,7 @@ def pi_as_of_request(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stage_resource_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build and write the staging table (stamped with the run time), then read it back."""
     wh = warehouse(spark, tables_dir)
-    path = work_dir(spark, "warehouse", "staging")
+    path = work_dir(spark, tables_dir, "warehouse", "staging")
     wh.staging.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(*stg.STAGING_COLUMNS)
 
@@ -66,7 +66,7 @@ def request_allocation_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def aggregate_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Day aggregate, written partitioned by year."""
     wh = warehouse(spark, tables_dir)
-    path = work_dir(spark, "warehouse", "fact_by_day")
+    path = work_dir(spark, tables_dir, "warehouse", "fact_by_day")
     _replace(wh.day_aggregate.write.partitionBy("year"), path)
     out = spark.read.parquet(path)
     return out.select("day_id", "year", *stg.GROUP_KEYS, *agg.MEASURES, "action_resource_ids")
@@ -75,7 +75,7 @@ def aggregate_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def aggregate_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Month, quarter and year aggregates from one scan, one table per unit partitioned by year."""
     wh = warehouse(spark, tables_dir)
-    base = work_dir(spark, "warehouse", "fact_by_period")
+    base = work_dir(spark, tables_dir, "warehouse", "fact_by_period")
     _replace(wh.period_aggregates.write.partitionBy("unit", "year"), base)
     out = spark.read.parquet(base)
     return out.select("unit", "period_id", "year", *stg.GROUP_KEYS, *agg.MEASURES)
@@ -92,7 +92,7 @@ def allocation_warehouse_build(spark: SparkSession, tables_dir: str) -> DataFram
     source joins run once. Returns a per-period summary of the written tables.
     """
     wh = warehouse(spark, tables_dir)
-    root = work_dir(spark, "warehouse", "build")
+    root = work_dir(spark, tables_dir, "warehouse", "build")
     for name, df in wh.dimensions.items():
         df.write.mode("overwrite").parquet(f"{root}/dim_{name}")
     wh.staging.write.mode("overwrite").parquet(f"{root}/staging")

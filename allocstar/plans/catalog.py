@@ -47,7 +47,7 @@ def _names(t: Tables) -> DataFrame:
 def names_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The names list, also written as headerless minimally-quoted CSV in export order."""
     out = _names(Tables(spark, tables_dir))
-    path = work_dir(spark, "catalog", "names")
+    path = work_dir(spark, tables_dir, "catalog", "names")
     write_feed(out.select("name_key", "first_name", "last_name", "organization", "position"),
                path, "csv", order_by=["position"], drop=["position"])
     return out
@@ -61,7 +61,7 @@ def cloud_project_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_organizations(spark: SparkSession, tables_dir: str, existing: DataFrame) -> DataFrame:
     """Merged organization list, written as fully quoted CSV."""
     out = cat.merge_organizations(existing, Tables(spark, tables_dir).lookup_codes)
-    write_feed(out, work_dir(spark, "catalog", "organizations"), "csv", quote_all=True, order_by=["position"],
+    write_feed(out, work_dir(spark, tables_dir, "catalog", "organizations"), "csv", quote_all=True, order_by=["position"],
                drop=["position"])
     return out
 
@@ -70,7 +70,7 @@ def merge_resource_catalog(spark: SparkSession, tables_dir: str, existing: DataF
     """Merged resource catalog, written as JSON Lines."""
     t = Tables(spark, tables_dir)
     out = cat.merge_resource_catalog(existing, t.alloc_resources, t.lookup_codes)
-    write_feed(out, work_dir(spark, "catalog", "resources"), "json", order_by=["code"])
+    write_feed(out, work_dir(spark, tables_dir, "catalog", "resources"), "json", order_by=["code"])
     return out
 
 
@@ -83,7 +83,7 @@ def catalog_export(spark: SparkSession, tables_dir: str, existing_organizations:
                    existing_resources: DataFrame | None = None) -> DataFrame:
     """Nightly catalog export: every feed written as files; returns rows written per feed."""
     t = Tables(spark, tables_dir)
-    root = work_dir(spark, "catalog", "export")
+    root = work_dir(spark, tables_dir, "catalog", "export")
     names = _names(t)
     feeds = {
         "names": (names.select("name_key", "first_name", "last_name", "organization", "position"),

@@ -30,15 +30,17 @@ def run_feed(t: Tables, feed: str, as_of: str = AS_OF, amap: DataFrame | None =
     p = fd.PROFILES[feed]
     source = t.json_logs if p.kind == "json" else t.log_lines
     if p.map_sheet and amap is None:
-        amap = fd.checked_account_map(account_map(t))
-    return fd.normalize_feed(source, p, as_of, amap, map_checked=True)
+        amap = account_map(t)
+    return fd.normalize_feed(source, p, as_of, amap)
 
 
 def write_normalised_files(t: Tables, feed: str, output: DataFrame, root: str) -> None:
     """The normalised rows of one feed as site files: routed logs or JSON job documents."""
     p = fd.PROFILES[feed]
     if p.kind == "json":
-        write_json_jobs(output, t.json_logs.where(F.col("feed") == feed), f"{root}/normalised/{feed}",
+        # the documents are written as plain text, whatever they arrived as
+        plain = output.withColumn("source_file", F.regexp_replace("source_file", r"\.gz$", ""))
+        write_json_jobs(plain, t.json_logs.where(F.col("feed") == feed), f"{root}/normalised/{feed}",
                         p.keep_envelope)
     elif p.kind == "lines":
         write_routed_log(output, f"{root}/normalised/{feed}", quoted=False, line_col="line")
@@ -62,7 +64,7 @@ def stage_feed(spark: SparkSession, feed: str, result: fd.FeedResult, root: str)
 
 def _feed_query(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    root = work_dir(spark, "feeds")
+    root = work_dir(spark, tables_dir, "feeds")
     parsed = stage_feed(spark, feed, run_feed(t, feed), root)
     write_normalised_files(t, feed, parsed, root)
     return parsed.drop("file_date")
@@ -127,7 +129,7 @@ def project_map_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ job facts
 
 def all_feeds(t: Tables, as_of: str = AS_OF) -> dict[str, fd.FeedResult]:
-    amap = fd.checked_account_map(account_map(t))
+    amap = account_map(t)
     return {feed: run_feed(t, feed, as_of, amap) for feed in FEED_ORDER}
 
 
@@ -141,7 +143,7 @@ def facts(t: Tables, keep_qos: bool = False) -> DataFrame:
 
 def job_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed, de-duplicated job facts of every feed, written as the job fact table."""
-    path = work_dir(spark, "jobs", "job_facts")
+    path = work_dir(spark, tables_dir, "jobs", "job_facts")
     facts(Tables(spark, tables_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -162,7 +164,7 @@ def nightly_job_ingest(spark: SparkSession, tables_dir: str, as_of: str = AS_OF)
     written at a fixed path with overwrite, so a rerun replaces it.
     """
     t = Tables(spark, tables_dir)
-    root = work_dir(spark, "nightly")
+    root = work_dir(spark, tables_dir, "nightly")
     staged = {feed: stage_feed(spark, feed, result, root) for feed, result in all_feeds(t, as_of).items()}
     for feed, output in staged.items():
         write_normalised_files(t, feed, output, root)
@@ -228,7 +230,7 @@ def jobs_by_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The jobs realm's statistics by each of its seventeen dimensions."""
     t = Tables(spark, tables_dir)
     base = facts(t, keep_qos=True)
-    path = work_dir(spark, "jobs", "job_facts_with_qos")
+    path = work_dir(spark, tables_dir, "jobs", "job_facts_with_qos")
     base.write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)
     identified = jb.resolve_identities(stored, maps.person_map_from_deliveries(t.id_maps),

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -15,6 +15,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # account maps, file headers and fund lists stay broadcast up to this size
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
 }
 
 
@@ -46,35 +48,32 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="allocstar-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
 
-def work_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder under the shared checkpoint location for tables a job writes.
-
-    Paths are deterministic so that a rerun replaces what an earlier run wrote.
-    """
+def _base_dir(spark: SparkSession) -> str:
     base = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
-    base = base.rstrip("/")
-    return "/".join([base, "allocstar", *parts])
+    return base.rstrip("/") + "/allocstar"
 
 
-def fresh_dir(spark: SparkSession, *parts: str) -> str:
-    """A new, unique folder under the work folder (for one run's snapshots)."""
-    return work_dir(spark, *parts, uuid.uuid4().hex)
+def work_dir(spark: SparkSession, tables_dir: str, *parts: str) -> str:
+    """A folder under the shared checkpoint location for tables that a job writes.
 
+    Each folder of input tables has its own, and a rerun over the same tables
+    replaces what the earlier run wrote.
+    """
+    name = os.path.basename(tables_dir.rstrip("/"))
+    table_set = f"{name}-{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:12]}"
+    return "/".join([_base_dir(spark), table_set, *parts])
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Hint a broadcast only after checking the row count; otherwise leave the join to AQE.
 
-    Used for lookup sides (account maps, headers, per-project fund lists) whose
-    size grows slowly but is not fixed. Above the bound Spark keeps a shuffled
-    join, with adaptive skew handling for hot keys.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+def fresh_dir(spark: SparkSession, *parts: str) -> str:
+    """A new, unique folder under the work folder (for one run's snapshots)."""
+    return "/".join([_base_dir(spark), *parts, uuid.uuid4().hex])
 
 
 def path_join(*parts: str) -> str:

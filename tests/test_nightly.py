@@ -14,7 +14,7 @@ def _rows(df):
 
 def test_daily_core_hours_add_up_to_job_hours(spark, sf001):
     usage = jobs.nightly_job_ingest(spark, sf001)
-    facts = spark.read.parquet(work_dir(spark, "nightly", "job_facts"))
+    facts = spark.read.parquet(work_dir(spark, sf001, "nightly", "job_facts"))
     ran = facts.where(F.col("wall_seconds") > 0)
     expected = {r["resource"]: r["h"] for r in ran.groupBy("resource").agg(
         F.sum(F.col("cores") * F.col("wall_seconds") / 3600.0).alias("h")).collect()}
@@ -26,16 +26,16 @@ def test_daily_core_hours_add_up_to_job_hours(spark, sf001):
 
 def test_ingest_facts_equal_the_job_fact_query(spark, sf001):
     jobs.nightly_job_ingest(spark, sf001)
-    stored = spark.read.parquet(work_dir(spark, "nightly", "job_facts"))
+    stored = spark.read.parquet(work_dir(spark, sf001, "nightly", "job_facts"))
     assert _rows(stored) == _rows(jobs.job_facts(spark, sf001))
 
 
 def test_rerun_replaces_outputs(spark, sf001):
     first = _rows(jobs.nightly_job_ingest(spark, sf001))
-    files_before = _file_count(work_dir(spark, "nightly", "normalised"))
+    files_before = _file_count(work_dir(spark, sf001, "nightly", "normalised"))
     second = _rows(jobs.nightly_job_ingest(spark, sf001))
     assert first == second
-    assert _file_count(work_dir(spark, "nightly", "normalised")) == files_before
+    assert _file_count(work_dir(spark, sf001, "nightly", "normalised")) == files_before
 
 
 def test_published_vista_lines_equal_the_feed(spark, sf001):
@@ -46,7 +46,7 @@ def test_published_vista_lines_equal_the_feed(spark, sf001):
     """
     jobs.nightly_job_ingest(spark, sf001)
     feed = jobs.feed_vista(spark, sf001).select("source_file", F.col("line").alias("value"))
-    written = (spark.read.text(work_dir(spark, "nightly", "normalised", "vista"))
+    written = (spark.read.text(work_dir(spark, sf001, "nightly", "normalised", "vista"))
                .select("source_file", "value")
                .join(feed.select("source_file").distinct(), "source_file", "left_semi"))
     assert _rows(written) == _rows(feed)
