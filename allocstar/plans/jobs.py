@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from allocstar.operators import catalog as cat
 from allocstar.operators import feeds as fd
 from allocstar.operators import jobs as jb
+from allocstar.operators import usage_reports as reports
 from allocstar.operators import realm as rl
 from allocstar.session import work_dir
 from allocstar.sources import maps
@@ -239,3 +240,24 @@ def jobs_by_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    cat.latest_project_pi(t.alloc_requests, t.alloc_people, t.lookup_codes),
                                    t.alloc_resources, t.lookup_codes)
     return jb.jobs_by_dimension(table)
+
+
+def usage_by_project_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Core and GPU hours per project and month, for comparing usage with awarded units."""
+    return reports.usage_by_project_month(job_facts(spark, tables_dir))
+
+
+def resource_peak_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most jobs, cores and GPUs in use at one moment per resource and month."""
+    return reports.resource_peak_load(job_facts(spark, tables_dir))
+
+
+def unidentified_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usernames and accounts whose jobs lack a person or project entry, with the hours at stake."""
+    return reports.unidentified_usage(job_facts(spark, tables_dir), person_map_load(spark, tables_dir), project_map_load(spark, tables_dir))
+
+
+def feed_delivery_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of days for which a site delivered no job log."""
+    t = Tables(spark, tables_dir)
+    return reports.feed_delivery_gaps(t.log_lines.select("feed", "source_file").unionByName(t.json_logs.select("feed", "source_file")))
