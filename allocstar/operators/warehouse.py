@@ -121,16 +121,16 @@ class AllocationWarehouse:
 
 def drill_through(wh: AllocationWarehouse, start_day: int, end_day: int,
                   status_ids=None) -> DataFrame:
-    """From matching day aggregates through the lineage bridge to their facts:
-    distinct (resource label, PI long name). Facts without a known PI drop."""
-    days = rl.restrict_days(wh.day_aggregate, "day_id", start_day, end_day)
+    """The facts behind matching day aggregates: distinct (resource label, PI long name).
+
+    Each live, mapped fact is behind exactly one day aggregate, so the facts themselves
+    are filtered. Facts without a known PI drop."""
+    facts = rl.restrict_days(wh.facts, "day_id", start_day, end_day)
     if status_ids is not None:
-        days = days.where(F.col("action_status_type_id").isin(list(status_ids)))
-    facts = agg.aggregate_lineage(days)
-    staged = wh.staging.select("action_resource_id", "resource_id", "pi_person_id")
+        facts = facts.where(F.col("action_status_type_id").isin(list(status_ids)))
     people = wh.dimensions["people"].select(F.col("id").alias("pi_person_id"), F.col("long_name").alias("pi"))
-    codes = F.broadcast(wh.resource_map.select("resource_id", code_label("code").alias("resource")))
-    return (facts.join(staged, "action_resource_id").join(codes, "resource_id")
+    codes = wh.resource_codes.select(F.col("id").alias("resource_id"), code_label("code").alias("resource"))
+    return (facts.select("resource_id", "pi_person_id").distinct().join(codes, "resource_id")
             .join(people, "pi_person_id").select("resource", "pi").distinct())
 
 
@@ -142,11 +142,9 @@ RAW_FIELDS = ["resource", "project", "pi_first_name", "pi_last_name", "pi_email"
               "allocation_begin", "allocation_end"]
 
 
-def raw_records(wh: AllocationWarehouse, day_aggregate: DataFrame) -> DataFrame:
-    """Raw-record fields of every lineage fact of the given day-aggregate rows."""
-    bridge = day_aggregate.select("resource_id", "request_master_id", "pi_person_id",
-                                  F.explode("action_resource_ids").alias("action_resource_id"))
-    staged = wh.staging.select("action_resource_id", "request_id")
+def raw_records(wh: AllocationWarehouse, facts: DataFrame) -> DataFrame:
+    """Raw-record fields of live, mapped facts."""
+    facts = facts.select("action_resource_id", "request_id", "resource_id", "request_master_id", "pi_person_id")
     d = wh.dimensions
     projects = d["request_masters"].select(F.col("id").alias("request_master_id"),
                                            F.col("request_number").alias("project"))
@@ -155,23 +153,18 @@ def raw_records(wh: AllocationWarehouse, day_aggregate: DataFrame) -> DataFrame:
     dates = wh.request_dates.select("request_id", _fmt_local("begin_date").alias("allocation_begin"),
                                     _fmt_local("end_date").alias("allocation_end"))
     codes = wh.resource_codes.select(F.col("id").alias("resource_id"), code_label("code").alias("resource"))
-    return (bridge.join(staged, "action_resource_id").join(codes, "resource_id")
+    return (facts.join(codes, "resource_id")
             .join(projects, "request_master_id").join(people, "pi_person_id").join(dates, "request_id"))
 
 
 def export_raw_records(wh: AllocationWarehouse, start_day: int, end_day: int) -> DataFrame:
     """Raw export over an inclusive day range. Rows are distinct unless the range is one day."""
-    days = rl.restrict_days(wh.day_aggregate, "day_id", start_day, end_day)
-    out = raw_records(wh, days).select(*RAW_FIELDS)
+    out = raw_records(wh, rl.restrict_days(wh.facts, "day_id", start_day, end_day)).select(*RAW_FIELDS)
     return out if start_day == end_day else out.distinct()
 
 
 def lookup_raw_records(wh: AllocationWarehouse, fact_ids: DataFrame) -> DataFrame:
-    """Raw-record fields of chosen facts (``action_resource_id``), found from the day
-    aggregate, so deleted, unmapped or unstaged facts give nothing."""
-    ids = fact_ids.select("action_resource_id").distinct()
-    lineage = wh.lineage.join(ids, "action_resource_id", "left_semi")
-    days = wh.day_aggregate.join(lineage.select(F.col("agg_id").alias("_agg")).distinct(),
-                                 F.array_min("action_resource_ids") == F.col("_agg"), "left_semi")
-    rec = raw_records(wh, days).join(ids, "action_resource_id", "left_semi")
-    return rec.select("action_resource_id", *RAW_FIELDS)
+    """Raw-record fields of chosen facts (``action_resource_id``); deleted, unmapped or
+    unstaged facts give nothing."""
+    chosen = wh.facts.join(fact_ids.select("action_resource_id").distinct(), "action_resource_id", "left_semi")
+    return raw_records(wh, chosen).select("action_resource_id", *RAW_FIELDS)
