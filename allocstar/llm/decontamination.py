@@ -47,9 +47,28 @@ def seeds(words: np.ndarray) -> np.ndarray:
     return found
 
 
-def _filter_bits(hashes):
-    """Two filter positions of a seed, for arrays and columns alike."""
-    return hashes & (FILTER_BITS - 1), (hashes >> 32) & (FILTER_BITS - 1)
+def _places(seed: Column) -> list[Column]:
+    """The two bits of the filter that stand for a seed."""
+    return [seed.bitwiseAND(FILTER_BITS - 1), F.shiftright(seed, 32).bitwiseAND(FILTER_BITS - 1)]
+
+
+def _build_filter(wanted: DataFrame) -> np.ndarray:
+    """The filter as 32-bit words, put together from one row for each word in use."""
+    bits = wanted.select(F.explode(F.array(*_places(F.col("seed")))).alias("bit"))
+    value = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("bit") % 32).cast("int"))
+    words = bits.groupBy(F.shiftright("bit", 5).alias("word")).agg(F.bit_or(value).alias("bits"))
+    known = np.zeros(FILTER_BITS // 32, dtype=np.uint32)
+    for word, set_bits in words.toLocalIterator():
+        known[word] = set_bits
+    return known
+
+
+def _in_filter(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which seeds may be benchmark seeds; none of those is missed."""
+    found = np.ones(hashes.shape, dtype=bool)
+    for place in (hashes & (FILTER_BITS - 1), (hashes >> 32) & (FILTER_BITS - 1)):
+        found &= (known[place >> 5] >> (place & 31).astype(np.uint32) & 1).astype(bool)
+    return found
 
 
 def _benchmark_tokens(benchmark: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -63,7 +82,8 @@ def _benchmark_tokens(benchmark: DataFrame, id_col: str, text_col: str) -> DataF
             .filter(F.size("item") >= SPAN).groupBy("item").agg(F.min("item_id").alias("item_id")))
 
 
-def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
+                       text_col: str = "text") -> DataFrame:
     """Every document that holds a passage of a benchmark item.
 
     A passage is an overlap of at least 13 tokens, or a whole item of 10 to 12, with at
@@ -80,13 +100,9 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     def seeded(words: pd.Series) -> pd.Series:
         return words.map(lambda w: [(int(h), at) for row in seeds(np.asarray(w)) for at, h in enumerate(row)])
 
-    wanted = stored(items.select("item_id", F.explode(seeded("item")).alias("s")).select("s.seed", "item_id", F.col("s.at").alias("item_at")), "benchmark_seeds")
-    bit = wanted.select(F.explode(F.array(*_column_bits(F.col("seed")))).alias("bit"))
-    words = bit.groupBy((F.shiftright("bit", 5)).alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("bit") % 32).cast("int"))).alias("bits"))
-    known = np.zeros(FILTER_BITS // 32, dtype=np.uint32)
-    for word, bits in words.toLocalIterator():  # no more rows than the filter has words
-        known[word] = bits
-    shared = spark.sparkContext.broadcast(known)
+    wanted = stored(items.select("item_id", F.explode(seeded("item")).alias("s"))
+                    .select("s.seed", "item_id", F.col("s.at").alias("item_at")), "benchmark_seeds")
+    shared = spark.sparkContext.broadcast(_build_filter(wanted))
 
     def hits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = shared.value
@@ -95,22 +111,24 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
             for id_, key, text in zip(batch["id"], batch["row_key"], batch["text"]):
                 words = tokens(text)
                 found = seeds(words)
-                a, b = _filter_bits(found)
-                maybe = (known[a >> 5] >> (a & 31).astype(np.uint32) & known[b >> 5] >> (b & 31).astype(np.uint32) & 1).astype(bool)
+                maybe = _in_filter(known, found)
                 if maybe.any():
                     rows.append((id_, key, words, found[maybe], np.nonzero(maybe)[1]))
             yield pd.DataFrame(rows, columns=["id", "row_key", "words", "seeds", "places"])
 
-    keyed = docs.select(F.col(id_col).cast("string").alias("id"), row_key(id_col, text_col).alias("row_key"), F.col(text_col).alias("text"))
+    keyed = docs.select(F.col(id_col).cast("string").alias("id"), row_key(id_col, text_col).alias("row_key"),
+                        F.col(text_col).alias("text"))
     kind = docs.schema[id_col].dataType
-    suspects = stored(keyed.mapInPandas(hits, "id string, row_key long, words array<long>, seeds array<long>, places array<int>"), "seed_hits")
+    suspects = stored(keyed.mapInPandas(
+        hits, "id string, row_key long, words array<long>, seeds array<long>, places array<int>"), "seed_hits")
     diagonals = (suspects.select("row_key", F.explode(F.arrays_zip("seeds", "places")).alias("hit"))
                  .select("row_key", F.col("hit.seeds").alias("seed"), F.col("hit.places").alias("place"))
                  .join(wanted, "seed").select("row_key", "item_id", (F.col("place") - F.col("item_at")).alias("start")).distinct())
     # Only the part of the document beside the item goes into the comparison.
     first = F.greatest("start", F.lit(0))
     beside = F.slice("words", first + 1, F.greatest(F.size("item") + F.least("start", F.lit(0)), F.lit(0)))
-    aligned = (diagonals.join(items, "item_id").join(suspects.select("id", "row_key", "words").dropDuplicates(["row_key"]), "row_key")
+    texts = suspects.select("id", "row_key", "words").dropDuplicates(["row_key"])
+    aligned = (diagonals.join(items, "item_id").join(texts, "row_key")
                .select("id", "row_key", "item_id", "start", "item", beside.alias("beside")))
 
     @F.pandas_udf("int")
@@ -121,10 +139,6 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
             .select(F.col("id").cast(kind).alias("id"), "row_key", "item_id", "start", "equal_tokens"))
 
 
-def _column_bits(seed: Column) -> list[Column]:
-    return [seed.bitwiseAND(FILTER_BITS - 1), F.shiftright(seed, 32).bitwiseAND(FILTER_BITS - 1)]
-
-
 def _best_overlap(item: np.ndarray, beside: np.ndarray, start: int) -> int:
     """Equal tokens along the diagonal if some stretch of it is an overlap, else 0."""
     lead = max(0, -start)

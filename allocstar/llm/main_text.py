@@ -30,9 +30,12 @@ PAGES_AT_ONCE = 256
 @cache
 def _path_slots(path: tuple[str, ...]) -> tuple[int, ...]:
     """Slots of the names on a block's path: tags with their words, and the innermost tag again."""
-    names = {f"{element.split(' ', 1)[0]}>" for element in path} | {part for element in path for part in NAME_PARTS.findall(element.split(" ", 1)[1])}
+    names = set()
+    for element in path:
+        tag, words = element.split(" ", 1)
+        names |= {f"{tag}>", *NAME_PARTS.findall(words)}
     if path:
-        names.add("in " + path[-1].split(" ", 1)[0])
+        names.add(f"in {tag}")
     return tuple(sorted({zlib.crc32(name.encode()) % NAME_SLOTS for name in names}))
 
 
@@ -40,7 +43,8 @@ def _dense(block: Block, text: str) -> np.ndarray:
     """Hashed words of a whole block as shares, its length, the share of linked text and a constant."""
     words = np.fromiter(map(zlib.crc32, text.lower().encode("utf-8", "surrogatepass").split()), dtype=np.int64)
     shares = np.bincount(words % WORD_SLOTS, minlength=WORD_SLOTS) / max(1, len(words))
-    return np.concatenate([shares, [np.log1p(len(words)) / 3, min(1.0, block.linked / max(1, len(text))), len(words) < 4, 1.0]]).astype(np.float32)
+    linked = min(1.0, block.linked / max(1, len(text)))
+    return np.concatenate([shares, [np.log1p(len(words)) / 3, linked, len(words) < 4, 1.0]]).astype(np.float32)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -55,7 +59,8 @@ class Labeller:
         start = lambda *shape: (rng.normal(size=shape) * 0.15).astype(np.float32)
         self.weights = {"out": start(2 * HIDDEN, 1), "bias": np.zeros(1, np.float32)}
         for way in ("on", "back"):
-            self.weights |= {f"{way}_names": start(NAME_SLOTS, 4 * HIDDEN), f"{way}_dense": start(WORD_SLOTS + SHAPE, 4 * HIDDEN), f"{way}_loop": start(HIDDEN, 4 * HIDDEN)}
+            self.weights |= {f"{way}_{part}": start(size, 4 * HIDDEN)
+                             for part, size in (("names", NAME_SLOTS), ("dense", WORD_SLOTS + SHAPE), ("loop", HIDDEN))}
 
     def _inputs(self, way: str, names: np.ndarray, dense: np.ndarray) -> np.ndarray:
         return names @ self.weights[f"{way}_names"] + dense @ self.weights[f"{way}_dense"]
@@ -97,11 +102,13 @@ class Labeller:
             for t, i, f, o, g, squashed, keep, h, c in reversed(tape):
                 dh = (dh + to_state[t]) * keep
                 dc = (dc + dh * o * (1 - squashed ** 2)) * keep
-                to_gates[t] = np.concatenate([dc * g * i * (1 - i), dc * c * f * (1 - f), dh * squashed * o * (1 - o), dc * i * (1 - g ** 2)], axis=1)
+                to_gates[t] = np.concatenate([dc * g * i * (1 - i), dc * c * f * (1 - f),
+                                              dh * squashed * o * (1 - o), dc * i * (1 - g ** 2)], axis=1)
                 to_loop += h.T @ to_gates[t]
                 dh, dc = to_gates[t] @ loop.T, dc * f
             flat = to_gates.reshape(-1, 4 * HIDDEN)
-            found |= {f"{way}_loop": to_loop, f"{way}_names": names.reshape(len(flat), -1).T @ flat, f"{way}_dense": dense.reshape(len(flat), -1).T @ flat}
+            found |= {f"{way}_loop": to_loop, f"{way}_names": names.reshape(len(flat), -1).T @ flat,
+                      f"{way}_dense": dense.reshape(len(flat), -1).T @ flat}
         return found
 
 

@@ -13,7 +13,8 @@ HIDDEN = frozenset("script style title textarea select button noscript template
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
 #: Elements that a new one of the same kind ends, since their end tags may be left out.
-UNCLOSED = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
+UNCLOSED = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
+            "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 NAME_PARTS = re.compile(r"[a-z]+")
 
 
@@ -137,10 +138,14 @@ def made_up_page(rng: random.Random) -> str:
         if kind in ("menu", "share") or rng.random() < 0.2:
             inside = "<ul>" + "".join(f"<li><a href='/'>{short()}</a></li>" for _ in range(rng.randint(1, 9))) + "</ul>"
         elif kind == "comments":
-            inside = (f"<h3>{short()}</h3>" if rng.random() < 0.6 else "") + "".join(
-                wrap(rng.choice(["div", "li", "article"]), rng.choice(["comment", "reply", "", "comment-body"]), f"<p>{long()}</p>") for _ in range(rng.randint(1, 6)))
+            inside = f"<h3>{short()}</h3>" if rng.random() < 0.6 else ""
+            for _ in range(rng.randint(1, 6)):
+                inside += wrap(rng.choice(["div", "li", "article"]), rng.choice(["comment", "reply", "", "comment-body"]),
+                               f"<p>{long()}</p>")
+        elif rng.random() < 0.6:
+            inside = rng.choice([long, short])()
         else:
-            inside = rng.choice([long, short])() if rng.random() < 0.6 else "".join(f"<{t}>{long()}</{t}>" for t in rng.choices(["p", "p", "h3", "div"], k=rng.randint(1, 4)))
+            inside = "".join(f"<{t}>{long()}</{t}>" for t in rng.choices(["p", "p", "h3", "div"], k=rng.randint(1, 4)))
         if kind in ASIDE_TAGS and rng.random() < 0.6:
             return wrap(ASIDE_TAGS[kind], name if rng.random() < 0.5 else "", inside)
         return wrap(rng.choice(["div", "div", "section", "p"] if "<" not in inside else ["div", "section"]), name, inside)
@@ -152,7 +157,7 @@ def made_up_page(rng: random.Random) -> str:
             if kind < 0.7:
                 parts.append(rng.choice([f"<p>{text}</p>", f"<p>{text}</p>", f"<p><b>{text}<br>", f"<p>{text}"]))
             elif kind < 0.8:
-                parts.append(rng.choice(["<h2>%s</h2>", "<h3>%s</h3>", "<blockquote>%s</blockquote>", "<pre>%s</pre>", "<div>%s</div>"]) % text)
+                parts.append(wrap(rng.choice(["h2", "h3", "blockquote", "pre", "div"]), "", text))
             elif kind < 0.9:
                 parts.append("<ul>" + "".join(f"<li>{ARTICLE_MARK}{words(1, 12)}</li>" for _ in range(rng.randint(1, 5))) + "</ul>")
             elif kind < 0.93:
@@ -166,7 +171,8 @@ def made_up_page(rng: random.Random) -> str:
     if style < 0.45:
         body = wrap("article", rng.choice(["", "", *ARTICLE_NAMES]), body)
     elif style < 0.9:
-        body = wrap(rng.choice(["div", "div", "main", "section"]), rng.choice(ARTICLE_NAMES) + rng.choice(["", "-body", "-content", " text"]), body)
+        name = rng.choice(ARTICLE_NAMES) + rng.choice(["", "-body", "-content", " text"])
+        body = wrap(rng.choice(["div", "div", "main", "section"]), name, body)
     if rng.random() < 0.3:
         body = wrap("main", rng.choice(["", "main", "content"]), body)
     kinds = ["menu", "header", "notice", "advert", "form", "share", "sidebar"]
