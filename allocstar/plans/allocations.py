@@ -173,17 +173,17 @@ def build_filter_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rl.build_filter_lists(warehouse(spark, tables_dir).realm())
 
 
-def drill_through(spark: SparkSession, tables_dir: str, first_day: str = "2024-03-01",
+def drill_through(spark: SparkSession, tables_dir: str, first_day: str = "2023-08-01",
                   last_day: str = "2024-03-31", status_ids=(400,)) -> DataFrame:
     """Resources and PIs behind the figures of chosen action statuses (400 is Approved)
-    over an inclusive local-day range; by default the approved actions of March 2024."""
+    over an inclusive local-day range; by default the approved actions of August 2023 to March 2024."""
     start, end = _days(first_day, last_day)
     return _drill(warehouse(spark, tables_dir), start, end, status_ids=list(status_ids))
 
 
-def export_raw_records(spark: SparkSession, tables_dir: str, first_day: str = "2024-10-01",
+def export_raw_records(spark: SparkSession, tables_dir: str, first_day: str = "2023-08-01",
                        last_day: str = "2024-10-31") -> DataFrame:
-    """Raw-record export over an inclusive local-day range (October 2024 by default)."""
+    """Raw-record export over an inclusive local-day range (August 2023 to October 2024 by default)."""
     start, end = _days(first_day, last_day)
     return _export(warehouse(spark, tables_dir), start, end)
 

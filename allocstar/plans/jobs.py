@@ -17,6 +17,8 @@ from allocstar.sources.tables import Tables
 
 # The run time of the nightly ingest the registered jobs represent (UTC wall clock).
 AS_OF = "2025-07-01 00:00:00"
+# sdsc delivers months late; its own feed job represents this earlier run.
+SDSC_AS_OF = "2024-05-15 00:00:00"
 
 FEED_ORDER = ["vista", "frontera", "lonestar6", "anvil", "bridges2", "delta", "deltaai", "neocortex", "aces",
               "dgx", "sdsc"]
@@ -63,10 +65,10 @@ def stage_feed(spark: SparkSession, feed: str, result: fd.FeedResult, root: str)
     return spark.read.parquet(f"{root}/parsed/{feed}")
 
 
-def _feed_query(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
+def _feed_query(spark: SparkSession, tables_dir: str, feed: str, as_of: str = AS_OF) -> DataFrame:
     t = Tables(spark, tables_dir)
     root = work_dir(spark, tables_dir, "feeds")
-    parsed = stage_feed(spark, feed, run_feed(t, feed), root)
+    parsed = stage_feed(spark, feed, run_feed(t, feed, as_of), root)
     write_normalised_files(t, feed, parsed, root)
     return parsed.drop("file_date")
 
@@ -112,7 +114,7 @@ def feed_dgx(spark, tables_dir):
 
 
 def feed_sdsc(spark, tables_dir):
-    return _feed_query(spark, tables_dir, "sdsc")
+    return _feed_query(spark, tables_dir, "sdsc", SDSC_AS_OF)
 
 
 def account_map_build(spark: SparkSession, tables_dir: str) -> DataFrame:

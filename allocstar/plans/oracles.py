@@ -445,8 +445,8 @@ FROM id_maps WHERE map_kind = 'project'
 """
 
 # The approved actions of March 2024 and the raw export of October 2024.
-DRILL_THROUGH_SQL = drill_through_sql("2024-03-01", "2024-03-31")
-EXPORT_RAW_RECORDS_SQL = export_raw_records_sql("2024-10-01", "2024-10-31")
+DRILL_THROUGH_SQL = drill_through_sql("2023-08-01", "2024-03-31")
+EXPORT_RAW_RECORDS_SQL = export_raw_records_sql("2023-08-01", "2024-10-31")
 
 ORACLE_SQL: dict[str, str] = {
     "pi_as_of_request": PI_AS_OF_REQUEST_SQL,

@@ -93,7 +93,8 @@ def json_feed_by_hand(tables_dir, feed, as_of=AS_OF):
 @pytest.mark.parametrize("which", ["sf01", "odd"])
 def test_json_feed_equals_plain_python(spark, feed, which, request):
     tables_dir = request.getfixturevalue(which)
-    expected = json_feed_by_hand(tables_dir, feed)
+    as_of = dt.datetime.fromisoformat(jobs.SDSC_AS_OF) if feed == "sdsc" else AS_OF
+    expected = json_feed_by_hand(tables_dir, feed, as_of)
     rows = getattr(jobs, f"feed_{feed}")(spark, tables_dir).collect()
     got = {(r["file_id"], r["position"]): (r["resource"], r["source_file"], json.loads(r["job"])) for r in rows}
     assert len(rows) == len(got)
