@@ -444,10 +444,90 @@ PROJECT_MAP_LOAD_SQL = """SELECT DISTINCT map_key AS account, nairr_project,
 FROM id_maps WHERE map_kind = 'project'
 """
 
-# The approved actions of March 2024 and the raw export of October 2024.
+# The approved actions of August 2023 to March 2024 and the raw export of August 2023 to October 2024.
 DRILL_THROUGH_SQL = drill_through_sql("2023-08-01", "2024-03-31")
 EXPORT_RAW_RECORDS_SQL = export_raw_records_sql("2023-08-01", "2024-10-31")
 
+# Members of every allocation and cloud dimension; ``by_text`` and ``by_number`` are their sort keys.
+_MEMBER_TABLES = [
+    ("allocation_type", "name", "display_name", _scoped_dim("allocation_type")),
+    ("opportunity", "name", "display_name", _scoped_dim("opportunity")),
+    ("request_master", "request_number", "request_number", DIM_REQUEST_MASTERS_SQL),
+    ("request_type", "name", "display_name", _scoped_dim("request_type")),
+    ("pi_xrasperson", "long_name", "short_name", DIM_PEOPLE_SQL),
+    ("pi_organization", "name", "abbr", DIM_ORGANIZATIONS_SQL),
+    ("action_type", "name", "display_name", _scoped_dim("action_type")),
+    ("action_status_type", "name", "display_name", DIM_ACTION_STATUS_TYPES_SQL),
+    ("resource_xrastype", "name", "display_name", DIM_RESOURCE_TYPES_SQL),
+    ("resource_unit_type", "name", "display_name", DIM_UNIT_TYPES_SQL)]
+
+DIMENSION_MEMBERS_CTE = CONFORM_FUNDS_CTE + """,
+members AS (
+""" + "\nUNION ALL ".join(
+    f"SELECT '{name}' AS dimension, CAST(id AS VARCHAR) AS id, {label} AS name, {short} AS short_name, "
+    f"NULL AS by_text, id AS by_number FROM ({table.strip()})" for name, label, short, table in _MEMBER_TABLES) + """
+  UNION ALL SELECT 'resource', CAST(code_id AS VARCHAR), replace(display_name, '-', ' '), replace(display_name, '-', ' '),
+         NULL, code_id FROM lookup_codes WHERE kind = 'warehouse_resource'
+  UNION ALL SELECT kind, CAST(code_id AS VARCHAR),
+         CASE WHEN kind IN ('funder', 'cloud_person', 'institution') THEN name ELSE display_name END,
+         CASE kind WHEN 'field_of_science' THEN display_name ELSE name END,
+         CASE WHEN kind NOT IN ('funder', 'cloud_provider') THEN name END, code_id
+  FROM lookup_codes WHERE kind IN ('funder', 'cloud_provider', 'cloud_person', 'institution', 'nsf_directorate',
+                                   'nsf_division', 'field_of_science')
+  UNION ALL SELECT 'fund', fund_id, title, fund_id, fund_id, NULL FROM conformed
+  UNION ALL SELECT 'project', fund_id, project_id, project_id, fund_id, NULL FROM conformed
+  UNION ALL SELECT dimension, value, value, value, value, NULL FROM (
+    SELECT a.key AS dimension, a.value AS value FROM (
+      SELECT unnest(attrs) AS a FROM lookup_codes WHERE kind = 'institution')
+    UNION SELECT 'location', location FROM cloud_spend UNION SELECT 'service', service FROM cloud_spend
+    UNION SELECT 'sub_service', sub_service FROM cloud_spend
+    UNION SELECT 'billing_account', billing_account FROM cloud_spend) WHERE value IS NOT NULL)"""
+
+DIMENSION_MEMBERS_SQL = _with(DIMENSION_MEMBERS_CTE, """
+SELECT dimension, id, name, short_name, row_number() OVER (
+  PARTITION BY dimension ORDER BY by_text NULLS FIRST, by_number NULLS FIRST, id) AS order_id
+FROM members""")
+
+# Billing lines with the fund they name, else their project's fund.
+_CREDITED_SPEND_CTE = """
+credited AS (
+  SELECT s.*, coalesce(named.fund_id, same.fund_id) AS fund, coalesce(named.start_date, same.start_date) AS fund_start,
+         coalesce(named.end_date, CASE WHEN named.fund_id IS NULL THEN same.end_date END) AS fund_end
+  FROM cloud_spend s LEFT JOIN conformed named ON named.fund_id = s.fund_id
+  LEFT JOIN conformed same ON named.fund_id IS NULL AND same.project_id
+    = CASE WHEN starts_with(s.fund_id, 'NAIRR') THEN s.fund_id ELSE 'NAIRR' || s.fund_id END)"""
+
+CLOUD_WAREHOUSE_BUILD_SQL = _with(CONFORM_FUNDS_CTE + "," + _CREDITED_SPEND_CTE, """
+SELECT usage_date, coalesce(fund, 'Unknown') AS fund_id, lower(cloud_provider) AS cloud_provider, location, service,
+       sub_service, billing_account, sum(cost) AS total_cloud_spend,
+       sum(CASE WHEN usage_date < fund_start OR usage_date > fund_end THEN cost ELSE 0 END) AS outside_period,
+       count(*) AS lines
+FROM credited GROUP BY ALL""")
+
+# Each line's member of every cloud dimension, checked against the listed members.
+SPEND_TIMESERIES_SQL = _with(DIMENSION_MEMBERS_CTE + "," + _CREDITED_SPEND_CTE + """,
+wide AS (
+  SELECT c.*, f.*, p.parent_id AS institution_id, i.attrs,
+         (SELECT min(code_id) FROM lookup_codes l WHERE l.kind = 'cloud_provider' AND lower(l.name) = lower(c.cloud_provider))
+           AS provider_id
+  FROM credited c LEFT JOIN conformed f ON f.fund_id = c.fund
+  LEFT JOIN lookup_codes p ON p.kind = 'cloud_person' AND p.code_id = f.pi_person_id
+  LEFT JOIN lookup_codes i ON i.kind = 'institution' AND i.code_id = p.parent_id),
+keyed AS (
+""" + "\nUNION ALL ".join(
+    f"SELECT '{name}' AS dimension, CAST({key} AS VARCHAR) AS member, usage_date, cost FROM wide" for name, key in [
+        ("fund", "fund"), ("project", "fund"), ("funder", "funder_id"), ("cloud_person", "pi_person_id"),
+        ("nsf_directorate", "nsf_directorate_id"), ("nsf_division", "nsf_division_id"),
+        ("field_of_science", "field_of_science_id"), ("institution", "institution_id"), ("cloud_provider", "provider_id"),
+        *[(c, c) for c in ("location", "service", "sub_service", "billing_account")],
+        *[(a, f"list_min(list_transform(list_filter(attrs, lambda a: a.key = '{a}'), lambda a: a.value))")
+          for a in ("carnegie_classification", "carnegie_research_designation", "epscor", "city", "state", "country")]]) + ")", """
+SELECT k.dimension, coalesce(m.id, 'Unknown') AS id, CASE WHEN m.id IS NULL THEN 'Unknown' ELSE m.name END AS name,
+       CAST(year(usage_date) * 100000 + month(usage_date) AS INTEGER) AS month_id, sum(cost) AS total_cloud_spend,
+       count(*) AS lines
+FROM keyed k LEFT JOIN members m ON m.dimension = k.dimension AND m.id = k.member GROUP BY ALL""")
+
+
 ORACLE_SQL: dict[str, str] = {
     "pi_as_of_request": PI_AS_OF_REQUEST_SQL,
     "stage_resource_actions": STAGE_RESOURCE_ACTIONS_SQL,
@@ -495,6 +575,9 @@ ORACLE_SQL: dict[str, str] = {
     "project_map_load": PROJECT_MAP_LOAD_SQL,
     "names_directory": NAMES_DIRECTORY_SQL,
     "allocation_warehouse_build": ALLOCATION_WAREHOUSE_BUILD_SQL,
+    "cloud_warehouse_build": CLOUD_WAREHOUSE_BUILD_SQL,
+    "dimension_members": DIMENSION_MEMBERS_SQL,
+    "spend_timeseries": SPEND_TIMESERIES_SQL,
 }
 
 
