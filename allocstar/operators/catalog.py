@@ -7,7 +7,7 @@ sorted in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from allocstar.functions.checks import fail_when
@@ -114,21 +114,33 @@ def current_project_pis(requests: DataFrame, people: DataFrame, process: str = P
             .distinct())
 
 
-def latest_project_pi(requests: DataFrame, people: DataFrame, lookup_codes: DataFrame,
-                      process: str = PROCESS) -> DataFrame:
-    """Per project number, the PI whose role began last (null begin first, then lowest person id),
-    among PIs whose organization belongs to the process."""
+def _latest_pi(requests: DataFrame, people: DataFrame, lookup_codes: DataFrame, process: str, project: Column) -> DataFrame:
     orgs = F.broadcast(_codes(lookup_codes, "organization").where(F.col("process_abbr") == process)
                        .select(F.col("code_id").alias("organization_id"), org_label().alias("organization")))
     who = people.join(orgs, "organization_id").select("person_id", "first_name", "last_name", "organization")
     cand = _pi_roles(requests.where(F.col("request_number").isNotNull())).join(who, "person_id")
     # smallest key wins: null begin first, then latest begin, then lowest person id
     key = F.struct(F.col("begin_date").isNotNull().alias("k1"), (-F.unix_micros("begin_date")).alias("k2"),
-                   F.col("person_id").alias("k3"), F.col("first_name"), F.col("last_name"), F.col("organization"))
-    best = cand.groupBy(F.col("request_number").alias("project")).agg(F.min(key).alias("b"))
+                   "person_id", "first_name", "last_name", "organization")
+    return cand.groupBy(project.alias("project")).agg(F.min(key).alias("b"))
+
+
+def latest_project_pi(requests: DataFrame, people: DataFrame, lookup_codes: DataFrame,
+                      process: str = PROCESS) -> DataFrame:
+    """Per project number, the PI whose role began last (null begin first, then lowest person id),
+    among PIs whose organization belongs to the process."""
+    best = _latest_pi(requests, people, lookup_codes, process, F.col("request_number"))
     return best.select("project", "b.first_name", "b.last_name", "b.organization")
 
 
+def latest_pi_ids(requests: DataFrame, people: DataFrame, lookup_codes: DataFrame,
+                  process: str = PROCESS) -> DataFrame:
+    """Person id and name of each project's latest PI; numbers that differ only in case are one project."""
+    best = _latest_pi(requests, people, lookup_codes, process, F.upper("request_number"))
+    return best.select(F.col("project").alias("pi_project"), F.col("b.person_id").alias("pi_person_id"),
+                       F.concat_ws(" ", "b.first_name", "b.last_name").alias("pi_name"))
+
+
 def names_directory(person_rows: DataFrame, project_rows: DataFrame) -> DataFrame:
     """People (section 1) then projects with their latest PI (section 2), export-ordered."""
     from allocstar.operators.ordering import with_position
@@ -238,6 +250,30 @@ def merge_resource_specs(existing: DataFrame, resources: DataFrame, lookup_codes
     return resource_specs(new_catalog_resources(existing, resources, lookup_codes, process))
 
 
+def site_resources(existing: DataFrame, resources: DataFrame, lookup_codes: DataFrame,
+                   process: str = PROCESS) -> DataFrame:
+    """Catalog fields and specifications of the resources that a site's own catalog lacks.
+
+    A site also lists resources without a begin date or an organization, but no programs
+    and no untyped resources. The first by begin date (none last), name and id wins a code.
+    """
+    types = F.broadcast(_codes(lookup_codes, "resource_type")
+                        .select(F.col("code_id").alias("resource_type_id"), F.col("name").alias("_type")))
+    typed = (resources.where(F.array_contains("process_abbrs", process)).join(types, "resource_type_id")
+             .where(F.col("_type") != "Program").withColumn("code", slug("resource_name")))
+    new = typed.join(existing.select("code"), "code", "left_anti").withColumn("organization", F.lit(None).cast("string"))
+    order = F.struct(F.col("production_begin_date").isNull(), "production_begin_date", "resource_name", "resource_id")
+    first = new.groupBy("code").agg(F.min_by("resource_id", order).alias("resource_id"))
+    winners = new.join(first, ["code", "resource_id"], "left_semi")
+    entries = catalog_entry(winners).drop("description", "organization")
+    return (entries.join(winners.select("code", "description"), "code").join(resource_specs(entries), "code")
+            .select(*SITE_CATALOG_COLUMNS, *SPEC_COLUMNS[1:]))
+
+
+# A site's catalog names no organization.
+SITE_CATALOG_COLUMNS = CATALOG_COLUMNS[:-1]
+
+
 # Cloud resources whose projects get a cloud account mapping.
 CLOUD_RESOURCE_NAMES = ["AWS Cloud Credits", "Azure Cloud (Research)", "Google Cloud (Research)", "IBM Cloud",
                         "NVIDIA DGX Cloud", "Jetstream2"]

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from allocstar.functions.dates import epoch_seconds_wall_clock, month_id, parse_wall_clock
+from allocstar.functions.dates import epoch_seconds_wall_clock, month_id, parse_wall_clock, period_id
 from allocstar.functions.text import get_field, split_plain
 
 JOB_COLUMNS = ["resource", "job_id", "submit", "start", "end", "account", "user", "queue", "state", "nodes",
@@ -141,15 +141,25 @@ def backfill_gpu_count(facts: DataFrame, queues=("rtx", "rtx-dev"), per_node: in
 def _split_periods(facts: DataFrame, unit: str) -> DataFrame:
     """One row per job and calendar period it overlaps, with the overlap in seconds."""
     ok = facts.where(F.col("start").isNotNull() & F.col("end").isNotNull() & (F.col("end") > F.col("start")))
-    step = "1 day" if unit == "day" else "1 month"
+    step = {"quarter": "3 months"}.get(unit, f"1 {unit}")
     first = F.date_trunc(unit, "start").cast("timestamp_ntz")
     last = F.date_trunc(unit, F.timestamp_add("MICROSECOND", F.lit(-1), F.col("end"))).cast("timestamp_ntz")
     periods = ok.withColumn("_p", F.explode(F.sequence(first, last, F.expr(f"interval {step}"))))
-    nxt = F.timestamp_add("DAY" if unit == "day" else "MONTH", F.lit(1), F.col("_p"))
+    nxt = F.timestamp_add(unit.upper(), F.lit(1), F.col("_p"))
     overlap = F.timestamp_diff("MICROSECOND", F.greatest("start", "_p"), F.least("end", nxt)) / 1e6
     return periods.withColumn("overlap_seconds", overlap)
 
 
+def within_days(facts: DataFrame, first_day: str | None, last_day: str | None) -> DataFrame:
+    """Jobs cut to the part that ran within an inclusive range of days."""
+    if first_day is not None:
+        facts = facts.withColumn("start", F.greatest("start", F.lit(first_day).cast("timestamp_ntz")))
+    if last_day is not None:
+        after = F.timestamp_add("DAY", F.lit(1), F.lit(last_day).cast("timestamp_ntz"))
+        facts = facts.withColumn("end", F.least("end", after))
+    return facts
+
+
 def usage_by_day(facts: DataFrame) -> DataFrame:
     """Per resource and wall-clock day: overlapping jobs, core hours and GPU hours."""
     p = _split_periods(facts, "day")
@@ -291,7 +301,6 @@ def resolve_identities(facts: DataFrame, person_map: DataFrame, project_map: Dat
 # Caller-overridable bucket edges ([lo, hi) in the column's unit; hi None is unbounded).
 JOB_SIZE_BUCKETS = [(1, 1, 2), (2, 2, 5), (3, 5, 9), (4, 9, 17), (5, 17, 33), (6, 33, 65), (7, 65, 129),
                     (8, 129, 257), (9, 257, 513), (10, 513, 1025), (11, 1025, None)]
-GPU_COUNT_BUCKETS = [(1, 0, 1), (2, 1, 2), (3, 2, 5), (4, 5, 9), (5, 9, None)]
 WALL_TIME_BUCKETS = [(1, 0, 60), (2, 60, 600), (3, 600, 3600), (4, 3600, 18000), (5, 18000, 86400),
                      (6, 86400, None)]
 
@@ -300,59 +309,96 @@ def _norm_name(c: Column) -> Column:
     return F.lower(F.regexp_replace(c, r"[^\p{L}\p{N}]", ""))
 
 
-def job_dimension_table(facts: DataFrame, levels: DataFrame, project_pis: DataFrame,
-                        resources: DataFrame, lookup_codes: DataFrame) -> DataFrame:
-    """Job facts (with resolved identities) and every jobs-realm dimension member as text.
+def _duration(seconds: int) -> str:
+    for size, unit in ((86400, "d"), (3600, "h"), (60, "min")):
+        if seconds and seconds % size == 0:
+            return f"{seconds // size} {unit}"
+    return f"{seconds} s"
 
-    Resource type and provider come from the source resource catalog, matched
-    on the name with case and punctuation ignored (a fixed, broadcast catalog).
-    """
+
+def bucket_labels(buckets, timed: bool) -> dict[str, str]:
+    """Range of each bucket id for charts, such as ``1 min - 10 min`` or ``17 - 32``."""
+    labels = {"0": "Unknown"}
+    for bid, lo, hi in buckets:
+        low, high = (_duration(lo), hi and _duration(hi)) if timed else (str(lo), hi and str(hi - 1))
+        labels[str(bid)] = f"{low} or more" if hi is None else low if low == high else f"{low} - {high}"
+    return labels
+
+
+# Dimensions of buckets: the job column, its buckets, and whether they are durations.
+BUCKET_DIMENSIONS = {"jobwaittime": ("wait_seconds", WAIT_BUCKETS, True),
+                     "jobwalltime": ("wall_seconds", WALL_TIME_BUCKETS, True),
+                     "jobsize": ("cores", JOB_SIZE_BUCKETS, False)}
+
+
+def _member_name() -> Column:
+    """Label of an aggregated member: a bucket's range, else the name that its jobs carry, else the id."""
+    name = F.coalesce("name", "id")
+    for dimension, (_, buckets, timed) in BUCKET_DIMENSIONS.items():
+        ranges = F.create_map(*[F.lit(x) for pair in bucket_labels(buckets, timed).items() for x in pair])
+        name = F.when(F.col("dimension") == dimension, F.element_at(ranges, F.col("id"))).otherwise(name)
+    return name
+
+
+def _resource_owners(resources: DataFrame, lookup_codes: DataFrame) -> DataFrame:
+    """Type and provider of each catalog resource, by name without case and punctuation."""
     orgs = F.broadcast(lookup_codes.where(F.col("kind") == "organization")
                        .select(F.col("code_id").alias("organization_id"), F.trim("name").alias("_provider")))
     types = F.broadcast(lookup_codes.where(F.col("kind") == "resource_type")
                         .select(F.col("code_id").alias("resource_type_id"), F.col("name").alias("_rtype")))
-    catalog = F.broadcast(resources.join(types, "resource_type_id", "left").join(orgs, "organization_id", "left")
-                          .groupBy(_norm_name(F.col("resource_name")).alias("_rkey"))
-                          .agg(F.min(F.struct("_rtype", "_provider")).alias("_r")))
-    pis = pi_by_folded_project(project_pis)
-    df = (facts.withColumn("_person", F.concat_ws(" ", "first_name", "last_name"))
-          .drop("first_name", "last_name", "orcid")
-          .join(levels, F.lower(facts["account"]) == levels["_project"], "left")
-          .join(pis, F.lower(facts["account"]) == pis["_pproject"], "left")
-          .join(catalog, _norm_name(F.col("resource")) == F.col("_rkey"), "left"))
-    unknown = F.lit("Unknown")
-    text = lambda c: F.coalesce(c.cast("string"), unknown)
-    return df.select(
-        "*",
-        F.upper(text(F.col("account"))).alias("d_allocation"),
-        bucket_column(F.col("wait_seconds"), WAIT_BUCKETS).cast("string").alias("d_jobwaittime"),
-        bucket_column(F.col("cores"), JOB_SIZE_BUCKETS).cast("string").alias("d_jobsize"),
-        bucket_column(F.col("gpus"), GPU_COUNT_BUCKETS).cast("string").alias("d_gpucount"),
-        bucket_column(F.col("wall_seconds"), WALL_TIME_BUCKETS).cast("string").alias("d_jobwalltime"),
-        text(F.col("field")).alias("d_fieldofscience"), text(F.col("parent_science")).alias("d_parentscience"),
-        text(F.col("top_science")).alias("d_nsfdirectorate"),
-        F.coalesce(F.nullif(F.col("_person"), F.lit("")), F.col("user"), unknown).alias("d_person"),
-        text(F.col("_pi")).alias("d_pi"), text(F.col("resource")).alias("d_resource"),
-        text(F.col("_r._rtype")).alias("d_resource_type"), text(F.col("_r._provider")).alias("d_provider"),
-        text(F.col("nodes")).alias("d_nodecount"), text(F.col("qos")).alias("d_qos"),
-        text(F.col("queue")).alias("d_queue"), text(F.col("user")).alias("d_username"))
-
-
-JOB_DIMENSIONS = ["allocation", "jobwaittime", "jobsize", "gpucount", "jobwalltime", "fieldofscience",
-                  "parentscience", "nsfdirectorate", "person", "pi", "resource", "resource_type", "provider",
-                  "nodecount", "qos", "queue", "username"]
-
-
-def jobs_by_dimension(table: DataFrame, dimensions=tuple(JOB_DIMENSIONS)) -> DataFrame:
+    return (resources.join(types, "resource_type_id", "left").join(orgs, "organization_id", "left")
+            .groupBy(_norm_name(F.col("resource_name")).alias("_rkey"))
+            .agg(F.min(F.struct("_rtype", "_provider")).alias("_r")))
+
+
+def with_job_dimensions(facts: DataFrame, levels: DataFrame, project_pis: DataFrame,
+                        resources: DataFrame, lookup_codes: DataFrame) -> DataFrame:
+    """Job facts with ``members``: the (dimension, id, name) of each of the seventeen job dimensions.
+
+    ``facts`` hold resolved identities, ``project_pis`` one PI per upper-case project. People are
+    told apart by username and map entry, PIs by person id, so namesakes stay apart.
+    """
+    account = F.col("account")
+    df = (facts.join(levels, F.lower(account) == levels["_project"], "left")
+          .join(project_pis, F.upper(account) == project_pis["pi_project"], "left")
+          .join(F.broadcast(_resource_owners(resources, lookup_codes)), _norm_name(F.col("resource")) == F.col("_rkey"), "left"))
+    person = F.coalesce(F.nullif(F.concat_ws(" ", "first_name", "last_name"), F.lit("")), F.col("orcid"))
+    plain = {"resource": "resource", "queue": "queue", "username": "user", "qos": "qos", "nodecount": "nodes",
+             "gpucount": "gpus", "fieldofscience": "field", "parentscience": "parent_science",
+             "nsfdirectorate": "top_science", "resource_type": "_r._rtype", "provider": "_r._provider"}
+    ids = {name: F.col(column) for name, column in plain.items()}
+    ids.update({name: bucket_column(F.col(column), buckets) for name, (column, buckets, _) in BUCKET_DIMENSIONS.items()})
+    ids["allocation"], ids["pi"] = F.upper(account), F.col("pi_person_id")
+    ids["person"] = F.when(F.col("user").isNotNull(), F.concat_ws(": ", "user", person))
+    names = {"pi": F.col("pi_name"), "person": F.coalesce(person, "user")}
+    listed = [F.struct(F.lit(name).alias("dimension"), F.coalesce(key.cast("string"), F.lit("Unknown")).alias("id"),
+                       names.get(name, F.lit(None).cast("string")).alias("name")) for name, key in ids.items()]
+    return df.select(*facts.columns, F.array(*listed).alias("members"))
+
+
+def _job_statistics(rows: DataFrame, keys: list[str], seconds: Column) -> DataFrame:
+    hours = lambda amount: F.sum(F.coalesce(F.col(amount) * seconds / 3600.0, F.lit(0.0)))
+    out = rows.groupBy("m.dimension", "m.id", *keys).agg(
+        F.min("m.name").alias("name"), F.count("*").alias("jobs"), hours("gpus").alias("total_gpu_hours"),
+        hours("cores").alias("total_cpu_hours"), F.avg("cores").alias("avg_processors"),
+        (F.stddev_samp("cores") / F.sqrt(F.count("cores"))).alias("std_err"))
+    return out.withColumn("name", _member_name())
+
+
+def jobs_by_dimension(table: DataFrame) -> DataFrame:
     """GPU hours, CPU hours and mean processors per member of every job dimension, one shuffle."""
-    pairs = F.explode(F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(f"d_{d}").alias("member"))
-                                for d in dimensions]))
-    long = table.select(pairs.alias("_d"), "gpus", "cores", "wall_seconds").select(
-        "_d.dimension", "_d.member", "gpus", "cores", "wall_seconds")
-    ran = F.col("wall_seconds") > 0
-    n = F.count("cores")
-    return long.groupBy("dimension", "member").agg(
-        F.coalesce(F.sum(F.when(ran, F.col("gpus") * F.col("wall_seconds") / 3600.0)), F.lit(0.0)).alias("total_gpu_hours"),
-        F.coalesce(F.sum(F.when(ran, F.col("cores") * F.col("wall_seconds") / 3600.0)), F.lit(0.0)).alias("total_cpu_hours"),
-        F.avg("cores").alias("avg_processors"), (F.stddev_samp("cores") / F.sqrt(n)).alias("std_err"),
-        F.count("*").alias("jobs"))
+    rows = table.select("gpus", "cores", "wall_seconds", F.explode("members").alias("m"))
+    return _job_statistics(rows, [], F.greatest("wall_seconds", F.lit(0)))
+
+
+def jobs_timeseries(table: DataFrame, unit: str = "month", first_day: str | None = None,
+                    last_day: str | None = None) -> DataFrame:
+    """Job statistics per period and member of every job dimension.
+
+    Jobs count in each day, month, quarter or year that they overlap, with the hours that
+    they ran in it. The days of the range are inclusive.
+    """
+    periods = _split_periods(within_days(table, first_day, last_day), unit)
+    rows = periods.select("gpus", "cores", "overlap_seconds", period_id("_p", unit).alias(f"{unit}_id"), F.explode("members").alias("m"))
+    return _job_statistics(rows, [f"{unit}_id"], F.col("overlap_seconds")).select(
+        "dimension", "id", "name", f"{unit}_id", "jobs", "total_gpu_hours", "total_cpu_hours", "avg_processors", "std_err")

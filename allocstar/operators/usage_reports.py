@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from allocstar.functions.dates import month_id
+from allocstar.functions.text import code_label
 from allocstar.operators.jobs import _split_periods
 
 #: Dates in file names: year-month-day (padded or not) and yyyymmdd, with no digit beside them.
@@ -84,3 +85,43 @@ def feed_delivery_gaps(files: DataFrame) -> DataFrame:
     return following.where(F.date_diff("next_day", "day") > 1).select(
         "feed", F.date_add("day", 1).alias("first_day"), F.date_sub("next_day", 1).alias("last_day"),
         (F.date_diff("next_day", "day") - 1).cast("bigint").alias("days"))
+
+
+# Job resources whose name differs from the warehouse's code for them.
+WAREHOUSE_CODES = {"delta-gpu": "NCSA-Delta-GPU", "delta-cpu": "NCSA-Delta-CPU"}
+# The used hours that an award in each unit pays for.
+HOURS_OF_UNIT = {"GPU Hours": "gpu_hours", "SUs": "core_hours", "Core-hours": "core_hours"}
+
+
+def _report_name(c: Column) -> Column:
+    return F.upper(F.coalesce(code_label(c), F.lit("Unknown")))
+
+
+def awards_vs_usage(actions: DataFrame, projects: DataFrame, codes: DataFrame, units: DataFrame, facts: DataFrame) -> DataFrame:
+    """Awarded units and used hours per project and resource, with the share of the award that is used.
+
+    ``actions`` are live allocation facts, ``projects`` and ``codes`` give their project numbers and
+    resource codes, ``units`` the unit of each code, ``facts`` are jobs. Awards without jobs and jobs
+    without awards stay, so both sides add up to their totals.
+    """
+    awards = (actions.where(F.col("awarded").isNotNull()).groupBy("request_master_id", "resource_id").agg(F.sum("awarded").alias("awarded"))
+              .join(projects.select(F.col("id").alias("request_master_id"), "request_number"), "request_master_id", "left")
+              .join(codes.select(F.col("id").alias("resource_id"), "code"), "resource_id", "left")
+              .select(F.upper(F.coalesce("request_number", F.lit("Unknown"))).alias("project"),
+                      _report_name(F.col("code")).alias("resource"), "awarded"))
+    hours = lambda amount: F.coalesce(F.col(amount) * F.col("wall_seconds") / 3600.0, F.lit(0.0))
+    renamed = F.col("resource")
+    for name, code in WAREHOUSE_CODES.items():
+        renamed = F.when(F.col("resource") == name, F.lit(code)).otherwise(renamed)
+    used = facts.where(F.col("wall_seconds") > 0).select(
+        F.upper(F.coalesce("account", F.lit("Unknown"))).alias("project"), _report_name(renamed).alias("resource"),
+        hours("cores").alias("core_hours"), hours("gpus").alias("gpu_hours"))
+    unit_of = units.groupBy(_report_name(F.col("code")).alias("resource")).agg(F.min("unit").alias("unit"))
+    totals = awards.unionByName(used, allowMissingColumns=True).groupBy("project", "resource").agg(
+        F.sum("awarded").alias("awarded"), *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ("core_hours", "gpu_hours")])
+    paid = F.lit(None).cast("double")
+    for unit, column in HOURS_OF_UNIT.items():
+        paid = F.when(F.col("unit") == unit, F.col(column)).otherwise(paid)
+    return totals.join(unit_of, "resource", "left").select(
+        "project", "resource", "unit", "awarded", "core_hours", "gpu_hours",
+        F.when(F.col("awarded") != 0, paid / F.col("awarded")).alias("burn_rate"))

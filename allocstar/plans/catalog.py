@@ -79,6 +79,19 @@ def merge_resource_specs(spark: SparkSession, tables_dir: str, existing: DataFra
     return cat.merge_resource_specs(existing, t.alloc_resources, t.lookup_codes)
 
 
+def site_resource_catalog(spark: SparkSession, tables_dir: str, existing: DataFrame, existing_specs: DataFrame) -> DataFrame:
+    """Extend a site's own resource catalog and specifications, written as two JSON Lines folders.
+
+    Existing entries stay as they are in both. Returns the new entries.
+    """
+    t = Tables(spark, tables_dir)
+    new = cat.site_resources(existing, t.alloc_resources, t.lookup_codes)
+    root = work_dir(spark, tables_dir, "catalog", "site")
+    for name, current, columns in (("resources", existing, cat.SITE_CATALOG_COLUMNS), ("specs", existing_specs, cat.SPEC_COLUMNS)):
+        write_feed(current.unionByName(new.select(*columns), allowMissingColumns=True), f"{root}/{name}", "json", order_by=["code"])
+    return new
+
+
 def catalog_export(spark: SparkSession, tables_dir: str, existing_organizations: DataFrame,
                    existing_resources: DataFrame | None = None) -> DataFrame:
     """Nightly catalog export: every feed written as files; returns rows written per feed."""

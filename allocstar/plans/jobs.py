@@ -10,6 +10,7 @@ from allocstar.operators import feeds as fd
 from allocstar.operators import jobs as jb
 from allocstar.operators import usage_reports as reports
 from allocstar.operators import realm as rl
+from allocstar.operators.warehouse import AllocationWarehouse
 from allocstar.session import work_dir
 from allocstar.sources import maps
 from allocstar.sources.sinks import write_json_jobs, write_routed_log
@@ -229,19 +230,35 @@ def resolve_job_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  maps.project_map_from_deliveries(t.id_maps))
 
 
-def jobs_by_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The jobs realm's statistics by each of its seventeen dimensions."""
+def _job_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored job facts with their members of every job dimension."""
     t = Tables(spark, tables_dir)
-    base = facts(t, keep_qos=True)
     path = work_dir(spark, tables_dir, "jobs", "job_facts_with_qos")
-    base.write.mode("overwrite").parquet(path)
-    stored = spark.read.parquet(path)
-    identified = jb.resolve_identities(stored, maps.person_map_from_deliveries(t.id_maps),
+    facts(t, keep_qos=True).write.mode("overwrite").parquet(path)
+    identified = jb.resolve_identities(spark.read.parquet(path), maps.person_map_from_deliveries(t.id_maps),
                                        maps.project_map_from_deliveries(t.id_maps), keep_all=True)
-    table = jb.job_dimension_table(identified, _levels(t),
-                                   cat.latest_project_pi(t.alloc_requests, t.alloc_people, t.lookup_codes),
-                                   t.alloc_resources, t.lookup_codes)
-    return jb.jobs_by_dimension(table)
+    return jb.with_job_dimensions(identified, _levels(t), cat.latest_pi_ids(t.alloc_requests, t.alloc_people, t.lookup_codes),
+                                  t.alloc_resources, t.lookup_codes)
+
+
+def jobs_by_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The jobs realm's statistics by each of its seventeen dimensions."""
+    return jb.jobs_by_dimension(_job_dimensions(spark, tables_dir))
+
+
+def jobs_timeseries(spark: SparkSession, tables_dir: str, unit: str = "month", first_day: str | None = None,
+                    last_day: str | None = None) -> DataFrame:
+    """Job statistics per period (day, month, quarter or year) and member of every job dimension."""
+    return jb.jobs_timeseries(_job_dimensions(spark, tables_dir), unit, first_day, last_day)
+
+
+def awards_vs_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of its award each project has used on each resource."""
+    t = Tables(spark, tables_dir)
+    wh = AllocationWarehouse(t)
+    unit_names = t.lookup_codes.where(F.col("kind") == "unit_type").select(F.col("code_id").alias("unit_type_id"), F.col("name").alias("unit"))
+    units = wh.resource_map.join(t.alloc_resources, "resource_id").join(unit_names, "unit_type_id").select("code", "unit")
+    return reports.awards_vs_usage(wh.facts, wh.dimensions["request_masters"], wh.resource_codes, units, job_facts(spark, tables_dir))
 
 
 def usage_by_project_month(spark: SparkSession, tables_dir: str) -> DataFrame:
