@@ -17,7 +17,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from allocstar.functions.checks import fail_when
@@ -320,22 +320,34 @@ def normalize_feed(rows: DataFrame, profile: FeedProfile, as_of: str, account_ma
     return _normalize_delimited(rows, profile, account_map)
 
 
+def _readable(text) -> Column:
+    """Text without the bytes that are no valid UTF-8."""
+    return F.replace(F.make_valid_utf8(text), F.lit("\ufffd"), F.lit(""))
+
+
 def read_log_files(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     """Raw delimited log files of a folder as ``(feed, source_file, line_no, line)``.
 
-    Each file is read whole (logs are daily files) so line numbers are exact;
-    invalid UTF-8 is repaired and replacement characters dropped.
+    Large files are read in blocks by many tasks. A first pass counts the lines of each
+    block, so that line numbers run through the file. Empty lines are counted but left
+    out, and bytes that are no valid UTF-8 are dropped.
     """
-    files = spark.read.option("wholetext", "true").text(folder).select(
-        F.col("_metadata.file_name").alias("source_file"), "value")
-    text = F.regexp_replace(F.expr("make_valid_utf8(value)"), "�", "")
-    lines = files.select("source_file", F.posexplode(F.split(text, "\r?\n", -1)).alias("pos", "line"))
-    return lines.where(F.col("line") != F.lit("")).select(
-        F.lit(feed).alias("feed"), "source_file", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    lines = spark.read.text(folder, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_name").alias("source_file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"), F.rtrim(_readable("value"), F.lit("\r")).alias("line"))
+    blocks = lines.groupBy("path", "block").agg(F.min("row").alias("first"), F.count("*").alias("lines"))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("path", "block", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return lines.where(F.col("line") != "").join(blocks, ["path", "block"]).select(
+        F.lit(feed).alias("feed"), "source_file",
+        (F.col("row") + F.col("shift")).cast("int").alias("line_no"), "line")
 
 
 def read_json_files(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    """Raw JSON job files (plain or gzip, by extension) as ``(file_id, feed, source_file, body)``."""
-    files = spark.read.option("wholetext", "true").text(folder)
+    """Raw JSON job files (plain or gzip, by extension) as ``(file_id, feed, source_file, body)``.
+
+    Bytes that are no valid UTF-8 are dropped.
+    """
+    files = spark.read.text(folder, wholetext=True)
     return files.select(F.xxhash64(F.col("_metadata.file_path")).alias("file_id"), F.lit(feed).alias("feed"),
-                        F.col("_metadata.file_name").alias("source_file"), F.col("value").alias("body"))
+                        F.col("_metadata.file_name").alias("source_file"), _readable("value").alias("body"))
