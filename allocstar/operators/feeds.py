@@ -15,7 +15,6 @@ JSON documents ``(file_id, feed, source_file, body)``; ``read_log_files`` and
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,10 +23,21 @@ from allocstar.functions.checks import fail_when
 from allocstar.functions.text import get_field, split_plain, split_quoted
 
 
-class FeedResult(NamedTuple):
-    """Normalised rows and the rejected inputs (short lines, undecodable files)."""
-    output: DataFrame
-    rejects: DataFrame
+@dataclass(frozen=True)
+class FeedResult:
+    """One feed's records: normalised rows, and rejected inputs (short lines, undecodable
+    files) with a ``reason``. Storing ``records`` keeps both from a single pass."""
+    records: DataFrame
+
+    @property
+    def output(self) -> DataFrame:
+        return self.records.where(F.col("reason").isNull()).drop("feed", "reason")
+
+    @property
+    def rejects(self) -> DataFrame:
+        rejected = self.records.where(F.col("reason").isNotNull())
+        line_no = F.col("line_no") if "line_no" in rejected.columns else F.lit(None)
+        return rejected.select("feed", "source_file", line_no.cast("int").alias("line_no"), "reason")
 
 
 @dataclass(frozen=True)
@@ -172,22 +182,21 @@ def _route(profile: FeedProfile, fields: Column) -> Column:
     return F.lit(profile.resource)
 
 
-def _rejects(df: DataFrame, feed: str, reason: str) -> DataFrame:
-    return df.select(F.lit(feed).alias("feed"), "source_file", F.col("line_no").cast("int").alias("line_no"),
-                     F.lit(reason).alias("reason"))
+def _with_fields(df: DataFrame, fields: Column) -> DataFrame:
+    """Add ``fields``; the generator keeps later filters from splitting the line again."""
+    return df.select("*", F.explode(F.array(fields)).alias("fields"))
 
 
 def _normalize_delimited(rows: DataFrame, p: FeedProfile, account_map: DataFrame | None) -> FeedResult:
     tok = split_quoted("line") if p.quoted else split_plain("line")
-    df = rows.withColumn("fields", tok)
-    short = F.size("fields") < p.min_fields
-    rejects = _rejects(df.where(short), p.feed, "too few fields")
-    df = df.where(~short)
+    df = _with_fields(rows, tok).withColumn("reason", F.when(F.size("fields") < p.min_fields, "too few fields"))
+    rejected = F.col("reason").isNotNull()
     account = get_field(F.col("fields"), p.account_index)
     if p.account_prefix:
-        df = df.where(account.startswith(p.account_prefix))
+        df = df.where(rejected | account.startswith(p.account_prefix))
     if p.map_sheet:
-        df = df.join(sheet_map(account_map, p.map_sheet), account == F.col("_key"))
+        df = df.join(sheet_map(account_map, p.map_sheet), account == F.col("_key"), "left")
+        df = df.where(rejected | F.col("_key").isNotNull())
     arr = F.col("fields")
     if p.overflow_width:
         arr = _repair_overflow(arr, p.overflow_width)
@@ -199,12 +208,10 @@ def _normalize_delimited(rows: DataFrame, p: FeedProfile, account_map: DataFrame
     if p.route == "anvil":
         acct = F.concat(F.lit("NAIRR"), F.substring(get_field(F.col("fields"), 5), 3, 6))
         df = df.withColumn("fields", F.transform("fields", lambda x, i: F.when(i == 5, acct).otherwise(x)))
-    df = df.withColumn("resource", _route(p, F.col("fields"))).where(F.col("resource").isNotNull())
-    if p.kind == "lines":
-        out = df.select("resource", "source_file", "line_no", "line", "file_date")
-    else:
-        out = df.select("resource", "source_file", "line_no", F.slice("fields", 1, 26).alias("fields"), "file_date")
-    return FeedResult(out, rejects)
+    df = df.withColumn("resource", _route(p, F.col("fields"))).where(rejected | F.col("resource").isNotNull())
+    record = F.col("line") if p.kind == "lines" else F.slice("fields", 1, 26).alias("fields")
+    return FeedResult(df.select(F.lit(p.feed).alias("feed"), "resource", "source_file", "line_no", record, "file_date",
+                                "reason"))
 
 
 # ------------------------------------------------------------------ headered feed (lonestar6)
@@ -214,21 +221,21 @@ def _normalize_headered(rows: DataFrame, p: FeedProfile) -> FeedResult:
     headers = rows.where(F.col("line_no") == 1).select(
         "source_file", split_quoted("line").alias("_header"))
     data = rows.where((F.col("line_no") > 1) & (F.col("line") != "")).join(headers, "source_file")
-    data = data.withColumn("fields", split_quoted("line"))
+    data = _with_fields(data, split_quoted("line"))
 
     def named(name: str) -> Column:
         return F.get(F.col("fields"), F.array_position(F.col("_header"), F.lit(name)).cast("int") - 1)
 
     account = named("Account")
-    short = F.size("fields") < F.size("_header")
-    rejects = _rejects(data.where(short), p.feed, "too few fields")
-    data = data.where(~short & account.startswith(p.account_prefix))
+    data = data.withColumn("reason", F.when(F.size("fields") < F.size("_header"), "too few fields"))
+    rejected = F.col("reason").isNotNull()
+    data = data.where(rejected | account.startswith(p.account_prefix))
     queue = named("Partition")
     specs = F.create_map(*[x for q, (res, cores, gpus) in LONESTAR6_QUEUES.items()
                            for x in (F.lit(q), F.struct(F.lit(res).alias("resource"), F.lit(cores).alias("cores"),
                                                         F.lit(gpus).alias("gpus")))])
     spec = F.try_element_at(specs, queue)
-    data = fail_when(data.withColumn("_spec", spec), F.col("_spec").isNull(),
+    data = fail_when(data.withColumn("_spec", spec), ~rejected & F.col("_spec").isNull(),
                      F.concat(F.lit("unknown lonestar6 queue: "), F.coalesce(queue, F.lit("<missing>"))))
     nodes = named("NNodes").try_cast("bigint")
     start_txt, end_txt = named("Start"), named("End")
@@ -251,9 +258,8 @@ def _normalize_headered(rows: DataFrame, p: FeedProfile) -> FeedResult:
         "jobname": named("JobName"),
     }
     fields = F.array(*[F.coalesce(values[f].cast("string"), F.lit("")) for f in CANONICAL_FIELDS])
-    out = data.select(F.col("_spec.resource").alias("resource"), "source_file", "line_no", fields.alias("fields"),
-                      "file_date")
-    return FeedResult(out, rejects)
+    return FeedResult(data.select(F.lit(p.feed).alias("feed"), F.col("_spec.resource").alias("resource"), "source_file",
+                                  "line_no", fields.alias("fields"), "file_date", "reason"))
 
 
 # ------------------------------------------------------------------ JSON feeds
@@ -266,12 +272,13 @@ def parse_documents(rows: DataFrame) -> DataFrame:
 def _normalize_json(rows: DataFrame, p: FeedProfile, account_map: DataFrame | None) -> FeedResult:
     docs = parse_documents(rows)
     bad = F.col("_jobs").isNull()
-    rejects = docs.where(bad).select(F.lit(p.feed).alias("feed"), "source_file", F.lit(None).cast("int").alias("line_no"),
-                                     F.lit("undecodable document").alias("reason"))
     if p.on_corrupt == "fail":
         docs = fail_when(docs, bad, F.concat(F.lit("undecodable JSON job file: "), F.col("source_file")))
-    docs = docs.where(~bad)
-    jobs = docs.select("file_id", "source_file", "file_date", F.posexplode("_jobs").alias("position", "_text"))
+    docs = docs.withColumn("reason", F.when(bad, "undecodable document"))
+    rejected = F.col("reason").isNotNull()
+    jobs = docs.select("file_id", "source_file", "file_date", "reason",
+                       F.posexplode_outer("_jobs").alias("position", "_text"))
+    jobs = jobs.where(rejected | F.col("position").isNotNull())
     jobs = jobs.withColumn("_m", F.expr("try_variant_get(parse_json(_text), '$', 'map<string,variant>')"))
     account = F.expr("cast(_m['account'] as string)")
     edits: dict[str, Column] = {}
@@ -279,7 +286,8 @@ def _normalize_json(rows: DataFrame, p: FeedProfile, account_map: DataFrame | No
         edits["account"] = F.split_part(F.col("source_file"), F.lit("."), F.lit(3))
     if p.map_sheet:
         key = F.substring(account, 1, p.charge_chars) if p.charge_chars else account
-        jobs = jobs.join(sheet_map(account_map, p.map_sheet), key == F.col("_key"))
+        jobs = jobs.join(sheet_map(account_map, p.map_sheet), key == F.col("_key"), "left")
+        jobs = jobs.where(rejected | F.col("_key").isNotNull())
         edits["account"] = F.col("_project")
     resource = F.substring(account, 6, 1 << 30) if p.route == "delta" else F.lit(p.resource)
     jobs = jobs.withColumn("resource", resource)
@@ -294,9 +302,8 @@ def _normalize_json(rows: DataFrame, p: FeedProfile, account_map: DataFrame | No
         new = F.create_map(*[x for n in names for x in (F.lit(n), edits[n] if n == "user"
                                                         else edits[n].cast("variant"))])
         m = F.map_concat(kept, new)
-    out = jobs.select("resource", "file_id", "source_file", F.col("position").cast("int"), F.to_json(m).alias("job"),
-                      "file_date")
-    return FeedResult(out, rejects)
+    return FeedResult(jobs.select(F.lit(p.feed).alias("feed"), "resource", "file_id", "source_file",
+                                  F.col("position").cast("int"), F.to_json(m).alias("job"), "file_date", "reason"))
 
 
 # ------------------------------------------------------------------ entry point

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from allocstar.functions.text import join_fields
 from allocstar.operators import catalog as cat
 from allocstar.operators import feeds as fd
 from allocstar.operators import jobs as jb
@@ -38,40 +41,58 @@ def run_feed(t: Tables, feed: str, as_of: str = AS_OF, amap: DataFrame | None =
     return fd.normalize_feed(source, p, as_of, amap)
 
 
-def write_normalised_files(t: Tables, feed: str, output: DataFrame, root: str) -> None:
-    """The normalised rows of one feed as site files: routed logs or JSON job documents."""
-    p = fd.PROFILES[feed]
-    if p.kind == "json":
+def _write_site_files(t: Tables, records: list[DataFrame], root: str) -> None:
+    """The normalised rows of several feeds as site files: routed logs and JSON job documents."""
+    logs = [r for r in records if "job" not in r.columns]
+    documents = [r for r in records if "job" in r.columns]
+    if logs:
+        lines = [r if "line" in r.columns else r.withColumn("line", join_fields("fields", quoted=True)) for r in logs]
+        out = _union([r.select("feed", "resource", "source_file", "line_no", "line") for r in lines])
+        headered = F.col("feed").isin([p.feed for p in fd.PROFILES.values() if p.kind == "headered"])
+        published = F.when(headered, F.regexp_replace("source_file", r"\.txt$", ".log")).otherwise(F.col("source_file"))
+        write_routed_log(out.withColumn("source_file", published), f"{root}/normalised", quoted=False, line_col="line",
+                         by=("feed",))
+    if documents:
         # the documents are written as plain text, whatever they arrived as
-        plain = output.withColumn("source_file", F.regexp_replace("source_file", r"\.gz$", ""))
-        write_json_jobs(plain, t.json_logs.where(F.col("feed") == feed), f"{root}/normalised/{feed}",
-                        p.keep_envelope)
-    elif p.kind == "lines":
-        write_routed_log(output, f"{root}/normalised/{feed}", quoted=False, line_col="line")
-    else:
-        out = output
-        if p.kind == "headered":  # published under a .log name
-            out = out.withColumn("source_file", F.regexp_replace("source_file", r"\.txt$", ".log"))
-        write_routed_log(out, f"{root}/normalised/{feed}", quoted=True)
-
-
-def stage_feed(spark: SparkSession, feed: str, result: fd.FeedResult, root: str) -> DataFrame:
-    """Write a feed's rejects and its normalised rows (Parquet); return the stored rows.
-
-    Later steps (site files, job facts, the caller's result) read the stored
-    table, so the feed is parsed once and a lost executor does not redo it.
+        plain = _union(documents).withColumn("source_file", F.regexp_replace("source_file", r"\.gz$", ""))
+        whole = t.json_logs.where(F.col("feed").isin([p.feed for p in fd.PROFILES.values() if p.keep_envelope]))
+        write_json_jobs(plain, whole, f"{root}/normalised", keep_envelope=True, by=("feed",))
+
+
+def _union(tables: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, tables)
+
+
+def stage_feeds(spark: SparkSession, results: dict[str, fd.FeedResult], root: str) -> dict[str, fd.FeedResult]:
+    """Write the records of all feeds as Parquet, then their rejects; return the stored feeds.
+
+    Feeds of one shape are written by one job, so their files are parsed side by side. Later
+    steps (site files, job facts, the caller's result) read the stored tables, so each feed is
+    parsed once and a lost executor does not redo it.
     """
-    result.rejects.write.mode("overwrite").parquet(f"{root}/rejects/{feed}")
-    result.output.write.mode("overwrite").parquet(f"{root}/parsed/{feed}")
-    return spark.read.parquet(f"{root}/parsed/{feed}")
+    stored = {}
+    for shape in ("line", "fields", "job"):
+        group = {feed: r.records for feed, r in results.items() if shape in r.records.columns}
+        if group:
+            path = f"{root}/parsed/{shape}"
+            _union(list(group.values())).write.mode("overwrite").partitionBy("feed").parquet(path)
+            table = spark.read.schema(next(iter(group.values())).schema).parquet(path)
+            stored.update({feed: fd.FeedResult(table.where(F.col("feed") == feed)) for feed in group})
+    _union([r.rejects for r in stored.values()]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("feed").parquet(f"{root}/rejects")
+    return stored
+
+
+def _accepted(result: fd.FeedResult) -> DataFrame:
+    return result.records.where(F.col("reason").isNull())
 
 
 def _feed_query(spark: SparkSession, tables_dir: str, feed: str, as_of: str = AS_OF) -> DataFrame:
     t = Tables(spark, tables_dir)
-    root = work_dir(spark, tables_dir, "feeds")
-    parsed = stage_feed(spark, feed, run_feed(t, feed, as_of), root)
-    write_normalised_files(t, feed, parsed, root)
-    return parsed.drop("file_date")
+    root = work_dir(spark, tables_dir, "feeds", feed)
+    stored = stage_feeds(spark, {feed: run_feed(t, feed, as_of)}, root)[feed]
+    _write_site_files(t, [_accepted(stored)], root)
+    return stored.output.drop("file_date")
 
 
 def feed_vista(spark, tables_dir):
@@ -162,19 +183,17 @@ def frontera_gpu_backfill(spark: SparkSession, tables_dir: str, staged_max_id: i
 def nightly_job_ingest(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
     """All feeds -> rejects and normalised files per site -> job facts -> daily usage per resource.
 
-    Each feed is parsed once: its normalised rows are written as a Parquet table
-    (cutting the lineage, so a lost executor does not redo the parsing), and both
-    the per-file site outputs and the job facts read that table. Every output is
-    written at a fixed path with overwrite, so a rerun replaces it.
+    Each feed is parsed once, and its site files, rejects and job facts come from the
+    stored rows. Every output is written at a fixed path with overwrite, so a rerun
+    replaces it.
     """
     t = Tables(spark, tables_dir)
     root = work_dir(spark, tables_dir, "nightly")
-    staged = {feed: stage_feed(spark, feed, result, root) for feed, result in all_feeds(t, as_of).items()}
-    for feed, output in staged.items():
-        write_normalised_files(t, feed, output, root)
-    jb.job_facts(jb.union_job_feeds(list(staged.values()))).write.mode("overwrite").parquet(f"{root}/job_facts")
-    stored = spark.read.parquet(f"{root}/job_facts")
-    jb.usage_by_day(stored).write.mode("overwrite").parquet(f"{root}/usage_by_day")
+    stored = stage_feeds(spark, all_feeds(t, as_of), root)
+    _write_site_files(t, [_accepted(result) for result in stored.values()], root)
+    jb.job_facts(jb.union_job_feeds([result.output for result in stored.values()])).write.mode("overwrite").parquet(f"{root}/job_facts")
+    facts_table = spark.read.parquet(f"{root}/job_facts")
+    jb.usage_by_day(facts_table).write.mode("overwrite").parquet(f"{root}/usage_by_day")
     return spark.read.parquet(f"{root}/usage_by_day")
 
 

@@ -23,44 +23,49 @@ def spread_by(df: DataFrame, *cols: str) -> DataFrame:
 
 
 def write_routed_log(df: DataFrame, out_dir: str, quoted: bool, fields_col: str = "fields",
-                     line_col: str | None = None) -> None:
+                     line_col: str | None = None, by: tuple[str, ...] = ()) -> None:
     """Pipe-separated output, a folder per resource and source file, lines in input order.
+    ``by`` names columns whose folders come above these.
 
     Groups with no rows write nothing; a rerun replaces the groups it writes
     (dynamic partition overwrite) and leaves the others alone.
     """
     text = F.col(line_col) if line_col else join_fields(fields_col, quoted)
-    (spread_by(df.select("resource", "source_file", "line_no", text.alias("value")), "resource", "source_file")
-       .sortWithinPartitions("resource", "source_file", "line_no")
+    folders = [*by, "resource", "source_file"]
+    (spread_by(df.select(*folders, "line_no", text.alias("value")), *folders)
+       .sortWithinPartitions(*folders, "line_no")
        .drop("line_no")
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("resource", "source_file").text(out_dir))
+       .partitionBy(*folders).text(out_dir))
 
 
-def write_json_jobs(df: DataFrame, bodies: DataFrame | None, out_dir: str, keep_envelope: bool) -> None:
+def write_json_jobs(df: DataFrame, bodies: DataFrame | None, out_dir: str, keep_envelope: bool,
+                    by: tuple[str, ...] = ()) -> None:
     """Re-nest surviving jobs into one JSON document per resource and source file.
 
     ``df`` holds ``resource, file_id, source_file, position, job`` (job as JSON
     text). With ``keep_envelope`` the other top-level keys of the original
-    document (from ``bodies``: ``file_id, body``) are kept.
+    document (from ``bodies``: ``file_id, body``) are kept. ``by`` names columns of both
+    whose folders come above these.
     """
-    docs = (df.groupBy("resource", "file_id", "source_file")
+    folders = [*by, "resource", "source_file"]
+    docs = (df.groupBy(*folders, "file_id")
               .agg(F.sort_array(F.collect_list(F.struct("position", "job"))).alias("jobs")))
     jobs_text = F.concat(F.lit("["), F.array_join(F.transform("jobs", lambda j: j["job"]), ","), F.lit("]"))
     jobs_entry = F.create_map(F.lit("jobs"), F.parse_json(jobs_text))
     if keep_envelope and bodies is not None:
         env = bodies.select(
-            "file_id",
+            *by, "file_id",
             F.map_filter(F.expr("try_variant_get(try_parse_json(body), '$', 'map<string,variant>')"),
                          lambda k, v: k != "jobs").alias("envelope"))
-        docs = docs.join(env, "file_id", "left")
+        docs = docs.join(env, [*by, "file_id"], "left")
         doc = F.when(F.col("envelope").isNull(), jobs_entry).otherwise(F.map_concat("envelope", jobs_entry))
     else:
         doc = jobs_entry
     value = F.to_json(doc)
-    (spread_by(docs.select("resource", "source_file", value.alias("value")), "resource", "source_file")
+    (spread_by(docs.select(*folders, value.alias("value")), *folders)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("resource", "source_file").text(out_dir))
+         .partitionBy(*folders).text(out_dir))
 
 
 def write_feed(df: DataFrame, path: str, fmt: str = "csv", quote_all: bool = False,

@@ -46,7 +46,7 @@ def test_published_vista_lines_equal_the_feed(spark, sf001):
     """
     jobs.nightly_job_ingest(spark, sf001)
     feed = jobs.feed_vista(spark, sf001).select("source_file", F.col("line").alias("value"))
-    written = (spark.read.text(work_dir(spark, sf001, "nightly", "normalised", "vista"))
+    written = (spark.read.text(work_dir(spark, sf001, "nightly", "normalised", "feed=vista"))
                .select("source_file", "value")
                .join(feed.select("source_file").distinct(), "source_file", "left_semi"))
     assert _rows(written) == _rows(feed)
