@@ -1,12 +1,12 @@
 """Keep the month aggregates current while staging facts arrive, however late.
 
-Each micro-batch of action amounts is staged against the static source tables
-and written under its batch id; the months it touches (including months a
-re-staged fact left) are recomputed whole from the latest version of every
-fact, and a new month snapshot named by the batch id is written. Writes are
-idempotent per batch id, so a batch replayed after a restart overwrites its own
-output: nothing is lost or counted twice. No watermark: an old month is simply
-recomputed.
+Each micro-batch of action amounts is staged against the static source tables. The
+months it touches (including months a re-staged fact left) are rebuilt whole: their
+facts and aggregates are written under the batch id, and a list of the touched months,
+written last, makes them the current version. A batch reads and writes only these
+months, besides the ids of earlier facts. A batch replayed after a restart overwrites
+its own output: nothing is lost or counted twice. No watermark: an old month is simply
+rebuilt.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from allocstar.functions.dates import date_of_day_id, month_id
 from allocstar.operators import aggregates as agg
@@ -31,52 +32,49 @@ class MonthAggregateMaintainer:
         self.wh = wh
         self.root = root.rstrip("/")
 
-    @property
-    def staging_dir(self) -> str:
-        return f"{self.root}/staging"
+    def _versions(self, before: int | None = None) -> DataFrame:
+        """The newest batch that rebuilt each month."""
+        touched = self.spark.read.parquet(f"{self.root}/touched")
+        if before is not None:
+            touched = touched.where(F.col("batch_id") < before)
+        return touched.groupBy("period_id").agg(F.max("batch_id").alias("batch_id"))
 
-    @property
-    def months_dir(self) -> str:
-        return f"{self.root}/months"
-
-    def _month(self, df: DataFrame) -> F.Column:
-        return month_id(date_of_day_id(df["day_id"]))
+    def _write(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:
+        path = f"{self.root}/{name}/batch_id={batch_id}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     def process(self, amounts: DataFrame, batch_id: int) -> None:
         t = self.wh.t
         staged = stg.stage_resource_actions(amounts, t.alloc_actions, t.alloc_requests, t.alloc_people,
                                             t.lookup_codes, self.wh.process, self.wh.tz)
-        staged.withColumn("batch", F.lit(batch_id).cast("bigint")) \
-              .write.mode("overwrite").parquet(f"{self.staging_dir}/batch_id={batch_id}")
-        history = (self.spark.read.parquet(self.staging_dir).where(F.col("batch_id") <= batch_id)
-                   .drop("batch_id"))
-        new = history.where(F.col("batch") == batch_id)
-        earlier = history.join(new.select("action_resource_id"), "action_resource_id", "left_semi")
-        dirty = F.broadcast(earlier.select(self._month(earlier).alias("period_id")).distinct())
-        in_dirty = history.join(dirty, self._month(history) == dirty["period_id"], "left_semi")
-        newest = history.join(in_dirty.select("action_resource_id").distinct(), "action_resource_id", "left_semi")
-        latest_batch = newest.groupBy("action_resource_id").agg(F.max("batch").alias("batch"))
-        current = newest.join(latest_batch, ["action_resource_id", "batch"], "left_semi")
-        current = current.join(dirty, self._month(current) == dirty["period_id"], "left_semi")
-        facts = self.wh.facts_from(current.drop("batch"))
-        recomputed = agg.aggregate_by_period(facts, units=("month",)).select(*MONTH_COLUMNS)
+        new = self._write(staged.withColumn("period_id", month_id(date_of_day_id(F.col("day_id")))), "arrived", batch_id)
+        ids, months, rebuilt = new.select("action_resource_id"), new.select("period_id"), new
+        if batch_id > 0:
+            schema = StructType([*new.schema.fields, StructField("batch_id", IntegerType())])
+            facts = self.spark.read.schema(schema).parquet(f"{self.root}/facts")
+            current = facts.join(self._versions(before=batch_id), ["period_id", "batch_id"], "left_semi")
+            months = months.union(current.join(ids, "action_resource_id", "left_semi").select("period_id"))
+        dirty = self._write(months.distinct(), "dirty", batch_id)
         if batch_id > 0:
-            previous = self.spark.read.parquet(f"{self.months_dir}/batch_id={batch_id - 1}")
-            kept = previous.join(dirty, "period_id", "left_anti").select(*MONTH_COLUMNS)
-            snapshot = kept.unionByName(recomputed)
-        else:
-            snapshot = recomputed
-        snapshot.write.mode("overwrite").parquet(f"{self.months_dir}/batch_id={batch_id}")
+            kept = current.join(dirty, "period_id", "left_semi").join(ids, "action_resource_id", "left_anti")
+            rebuilt = new.unionByName(kept.select(new.columns))
+        path = f"{self.root}/facts/batch_id={batch_id}"
+        rebuilt.hint("rebalance", "period_id").write.mode("overwrite").partitionBy("period_id").parquet(path)
+        rebuilt = self.spark.read.schema(new.schema).parquet(path).drop("period_id")
+        self._write(agg.aggregate_by_period(self.wh.facts_from(rebuilt), units=("month",)).select(*MONTH_COLUMNS),
+                    "months", batch_id)
+        self._write(dirty, "touched", batch_id)
 
     def latest(self) -> DataFrame:
-        """The newest month snapshot; empty before the first batch."""
+        """The current month aggregates; empty before the first batch."""
         try:
-            snaps = self.spark.read.parquet(self.months_dir)
+            versions = self._versions()
         except AnalysisException:
             empty = agg.aggregate_by_period(self.wh.facts.limit(0), units=("month",))
             return empty.select(*MONTH_COLUMNS)
-        last = snaps.select(F.max("batch_id")).scalar()
-        return snaps.where(F.col("batch_id") == last).select(*MONTH_COLUMNS)
+        months = self.spark.read.parquet(f"{self.root}/months")
+        return months.join(versions, ["period_id", "batch_id"], "left_semi").select(*MONTH_COLUMNS)
 
 
 def stream_action_aggregates(spark: SparkSession, wh: AllocationWarehouse, amounts_dir: str, checkpoint: str,

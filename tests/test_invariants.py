@@ -1,6 +1,7 @@
 """Laws the warehouse and the incremental jobs must keep, on the small table sets."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from allocstar.operators.warehouse import AllocationWarehouse
 from allocstar.plans import allocations, cloud as cloud_plans, jobs as job_plans
 from allocstar.sources.sinks import upsert_table
 from allocstar.sources.tables import Tables
-from allocstar.streaming.action_aggregates import MONTH_COLUMNS, stream_action_aggregates
+from allocstar.streaming.action_aggregates import MONTH_COLUMNS, MonthAggregateMaintainer, stream_action_aggregates
 from allocstar.streaming.job_feed import stream_job_feed
 
 
@@ -98,6 +99,25 @@ def test_streamed_month_aggregates_equal_batch_and_survive_restart(spark, sf001,
     assert rows(streamed) == rows(batch)
 
 
+def test_resent_facts_leave_their_old_month_and_a_replayed_batch_changes_nothing(spark, sf001, scratch):
+    t = Tables(spark, sf001)
+    os.mkdir(f"{scratch}/later")
+    for name in os.listdir(sf001):
+        if name != "alloc_actions.parquet":
+            os.symlink(f"{sf001}/{name}", f"{scratch}/later/{name}")
+    t.alloc_actions.withColumn("date_resolved", F.col("date_resolved") + F.expr("interval 70 days")) \
+        .write.parquet(f"{scratch}/later/alloc_actions.parquet")
+    wh, later = AllocationWarehouse(t), AllocationWarehouse(Tables(spark, f"{scratch}/later"))
+    resent = F.col("action_resource_id") % 3 == 0
+    maintainer = MonthAggregateMaintainer(spark, wh, f"{scratch}/state")
+    maintainer.process(t.alloc_amounts, 0)
+    maintainer.wh = later
+    for _ in range(2):
+        maintainer.process(t.alloc_amounts.where(resent), 1)
+        expected = wh.facts_from(wh.staging.where(~resent).unionByName(later.staging.where(resent)))
+        assert rows(maintainer.latest()) == rows(agg.aggregate_by_period(expected, units=("month",)).select(*MONTH_COLUMNS))
+
+
 def test_streamed_feed_equals_batch_without_repeats(spark, sf01, scratch):
     t = Tables(spark, sf01)
     lines = t.log_lines.where(F.col("feed") == "bridges2")
