@@ -17,3 +17,13 @@ def test_no_repeats_and_no_rows(spark):
     df = spark.createDataFrame([(1, "a\nb\nc"), (2, "d\ne\nf")], "doc_id long, text string")
     assert {r["text"] for r in remove_repeated_lines(df).collect()} == {"a\nb\nc", "d\ne\nf"}
     assert remove_repeated_lines(df.limit(0)).count() == 0
+
+
+def test_long_lines_and_short_texts_repeat_without_their_neighbours(spark):
+    one = " ".join(f"w{i}" for i in range(51))
+    two = " ".join(f"u{i}" for i in range(30)) + "\n" + " ".join(f"v{i}" for i in range(30))
+    rows = [(1, "short"), (2, "short"), (3, "two\nlines"), (4, "two\nlines"), (5, f"a\n{one}\nb\n{two}\nc"), (6, f"d\n{one}\ne"),
+            (7, f"f\n{two}\ng"), (8, one), (9, "h\nshort\ni\ntwo\nlines\nj"), (10, "two\nk"), (11, "two\nl")]
+    got = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    kept = {r["doc_id"]: r["text"] for r in got.collect()}
+    assert kept == {**dict(rows), 2: "", 4: "", 6: "d\ne", 7: "f\ng", 8: ""}
