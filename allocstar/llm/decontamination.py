@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from allocstar.llm.common import free_names, read_table, row_key, stored
 
 TOKEN = re.compile(r"\w+")
-#: 1: the token counts; 0: any token will do.
-MASKS = ("1111011011", "1101110111", "1011101101")
+#: 1: the token counts; 0: any token will do. Whichever two of 13 tokens differ, one of these masks fits beside them.
+MASKS = ("1111011011", "1101110111", "1011101101", "1100101111", "1011110011", "1111010111")
 SPAN = len(MASKS[0])
 #: An overlap has so many tokens (or all of a shorter item), and so large a share of them is equal.
 OVERLAP, EQUAL = 13, 0.8

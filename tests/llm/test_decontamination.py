@@ -1,4 +1,7 @@
 import random
+from itertools import combinations
+
+import pytest
 
 from allocstar.llm.decontamination import benchmark_overlaps, drop_contaminated
 
@@ -24,3 +27,20 @@ def test_finds_exact_partial_and_altered_passages_and_leaves_the_rest(spark):
     assert sorted(r["doc_id"] for r in clean.collect()) == [4, 5, 8, 10, 11]
     assert drop_contaminated(docs, benchmark.limit(0)).count() == len(rows)
     assert drop_contaminated(docs.limit(0), benchmark).count() == 0
+
+
+@pytest.mark.parametrize("length", [13])
+def test_any_two_replaced_words_leave_a_hit(spark, length):
+    item = [f"w{i}" for i in range(length)]
+    texts = [" ".join("other" if i in pair else w for i, w in enumerate(item)) for pair in combinations(range(length), 2)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")
+    assert drop_contaminated(docs, benchmark).count() == 0
+
+
+def test_every_fifth_word_replaced_leaves_a_hit(spark):
+    item = [f"w{i}" for i in range(60)]
+    texts = [" ".join("other" if i % 5 == k else w for i, w in enumerate(item)) for k in range(5)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")
+    assert drop_contaminated(docs, benchmark).count() == 0
