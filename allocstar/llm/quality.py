@@ -64,18 +64,18 @@ def train(examples: list[tuple[np.ndarray, np.ndarray, int]]) -> np.ndarray:
 
 
 def fit(labelled: DataFrame, id_col: str, text_col: str, label_col: str) -> np.ndarray:
-    """Train on at most ``TRAIN_ROWS`` labelled texts; without any, all weights are zero."""
+    """Train on one labelled text of each of at most ``TRAIN_ROWS`` ids; without any, all weights are zero."""
 
     @F.pandas_udf("numbers binary, shares binary")
     def hashed(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([[x.tobytes() for x in features(t)] for t in texts], columns=["numbers", "shares"])
 
-    order = F.xxhash64(id_col)
-    chosen = (labelled.filter(F.col(label_col).isNotNull()).select(order.alias("place"), F.col(id_col).alias("id"))
-              .orderBy("place", "id").limit(TRAIN_ROWS).distinct())
-    rows = (labelled.filter(F.col(label_col).isNotNull())
-            .join(F.broadcast(chosen.select(F.col("id").alias("chosen_id"))), F.col(id_col) == F.col("chosen_id"), "left_semi")
-            .select(order.alias("place"), F.col(label_col).cast("int").alias("label"), hashed(text_col).alias("x")).collect())
+    known = labelled.filter(F.col(label_col).isNotNull()).select(
+        F.xxhash64(id_col).alias("place"), F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
+    chosen = known.select("place", "id").distinct().orderBy("place", "id").limit(TRAIN_ROWS).select(F.col("id").alias("chosen_id"))
+    rows = (known.join(F.broadcast(chosen), F.col("id") == F.col("chosen_id"), "left_semi")
+            .groupBy("place", "id").agg(F.min(F.struct(F.xxhash64("text"), "label", "text")).alias("row"))
+            .select("place", "row.label", hashed("row.text").alias("x")).collect())
     examples = sorted((r["place"], bytes(r["x"]["numbers"]), bytes(r["x"]["shares"]), r["label"]) for r in rows)
     return train([(np.frombuffer(i, np.int32), np.frombuffer(v, np.float32), label) for _, i, v, label in examples])
 

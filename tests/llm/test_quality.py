@@ -35,3 +35,15 @@ def test_rejected_documents_go_and_columns_stay(spark):
     assert abs(kept.count() - sum(truth.values())) < 12
     assert quality.keep_good(docs, labels.limit(0)).count() == docs.count()
     assert quality.keep_good(docs.limit(0), labels).count() == 0
+
+
+def test_an_id_on_many_rows_teaches_once(spark, monkeypatch):
+    taught = []
+    monkeypatch.setattr(quality, "TRAIN_ROWS", 10)
+    monkeypatch.setattr(quality, "train", taught.extend)
+    ids = spark.range(30)
+    first = ids.orderBy(F.xxhash64("id")).first()["id"]
+    rows = ids.union(spark.range(40).select(F.lit(first))).select("id", F.concat(F.lit("text "), "id").alias("text"), F.lit(1).alias("label"))
+    quality.fit(rows, "id", "text", "label")
+    assert len(taught) == 10
+    assert len({numbers.tobytes() for numbers, _, _ in taught}) == 10
