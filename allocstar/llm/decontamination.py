@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -34,17 +35,31 @@ def tokens(text: str | None) -> np.ndarray:
     return np.fromiter((zlib.crc32(w.encode("utf-8", "surrogatepass")) for w in found), dtype=np.int64, count=len(found))
 
 
-def seeds(words: np.ndarray) -> np.ndarray:
-    """Seed hashes shaped (masks, positions); a text shorter than a mask has none."""
-    positions = max(0, len(words) - SPAN + 1)
-    found = np.zeros((len(MASKS), positions), dtype=np.int64)
-    for m, mask in enumerate(MASKS):
-        for k in range(SPAN):
-            if mask[k] == "1":
-                found[m] = (found[m] ^ words[k:k + positions]) * 0x2545F4914F6CDD1D
-                found[m] ^= found[m] >> 29
-        found[m] += m
-    return found
+def short_masks(length: int) -> list[str]:
+    """Masks over a whole item that is shorter than an overlap.
+
+    From ten tokens on, two may differ: of four parts of the item two stay untouched then,
+    so there is a mask for each two parts. Shorter items only count word for word.
+    """
+    if length < SPAN:
+        return ["1" * length]
+    part = [i * 4 // length for i in range(length)]
+    return ["".join("01"[p in kept] for p in part) for kept in combinations(range(4), 2)]
+
+
+def seeds(words: np.ndarray, masks: Sequence[str] = MASKS) -> tuple[np.ndarray, np.ndarray]:
+    """Seed hashes of a text under all masks, and the token where each begins; a text shorter than a mask has none of it."""
+    hashes, places = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
+    for mask in masks:
+        positions = max(0, len(words) - len(mask) + 1)
+        found = np.full(positions, zlib.crc32(mask.encode()), dtype=np.int64)
+        for k, counts in enumerate(mask):
+            if counts == "1":
+                found = (found ^ words[k:k + positions]) * 0x2545F4914F6CDD1D
+                found ^= found >> 29
+        hashes.append(found)
+        places.append(np.arange(positions))
+    return np.concatenate(hashes), np.concatenate(places)
 
 
 def _places(seed: Column) -> list[Column]:
@@ -72,14 +87,14 @@ def _in_filter(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def _benchmark_tokens(benchmark: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Tokens of each different benchmark text that is long enough for a seed, under its smallest id."""
+    """Tokens of each different benchmark text that has any, under its smallest id."""
 
     @F.pandas_udf("array<long>")
     def tokenised(texts: pd.Series) -> pd.Series:
         return texts.map(tokens)
 
     return (benchmark.select(F.col(id_col).alias("item_id"), tokenised(text_col).alias("item"))
-            .filter(F.size("item") >= SPAN).groupBy("item").agg(F.min("item_id").alias("item_id")))
+            .filter(F.size("item") > 0).groupBy("item").agg(F.min("item_id").alias("item_id")))
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
@@ -87,22 +102,25 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     """Every document that holds a passage of a benchmark item.
 
     A passage is an overlap of at least 13 tokens, or a whole item of 10 to 12, with at
-    least 80% equal tokens in their places; case and punctuation don't matter. Returns one
+    least 80% equal tokens in their places, or a shorter item word for word; case and punctuation don't matter. Returns one
     row for each document, item and place: ``id``, ``row_key`` (a hash of id and text),
     ``item_id``, ``start`` (the token of the document where the item begins, below 0 if the
     item's start is cut off) and ``equal_tokens``. Equal benchmark texts count as one, under
-    their smallest id. Null, empty and shorter texts hold nothing.
+    their smallest id. Null and empty texts hold nothing.
     """
     spark = docs.sparkSession
     items = stored(_benchmark_tokens(benchmark, "item_id", "text"), "benchmark_tokens")
 
     @F.pandas_udf("array<struct<seed: long, at: int>>")
     def seeded(words: pd.Series) -> pd.Series:
-        return words.map(lambda w: [(int(h), at) for row in seeds(np.asarray(w)) for at, h in enumerate(row)])
+        return words.map(lambda w: [(int(h), int(at)) for h, at in zip(*seeds(
+            np.asarray(w), MASKS if len(w) >= OVERLAP else short_masks(len(w))))])
 
     wanted = stored(items.select("item_id", F.explode(seeded("item")).alias("s"))
                     .select("s.seed", "item_id", F.col("s.at").alias("item_at")), "benchmark_seeds")
     shared = spark.sparkContext.broadcast(_build_filter(wanted))
+    short = items.select(F.size("item").alias("length")).filter(F.col("length") < OVERLAP).distinct().collect()
+    masks = [*MASKS, *(mask for r in short for mask in short_masks(r["length"]))]
 
     def hits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = shared.value
@@ -110,10 +128,10 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
             rows = []
             for id_, key, text in zip(batch["id"], batch["row_key"], batch["text"]):
                 words = tokens(text)
-                found = seeds(words)
+                found, places = seeds(words, masks)
                 maybe = _in_filter(known, found)
                 if maybe.any():
-                    rows.append((id_, key, words, found[maybe], np.nonzero(maybe)[1]))
+                    rows.append((id_, key, words, found[maybe], places[maybe]))
             yield pd.DataFrame(rows, columns=["id", "row_key", "words", "seeds", "places"])
 
     keyed = docs.select(F.col(id_col).cast("string").alias("id"), row_key(id_col, text_col).alias("row_key"),
@@ -147,7 +165,7 @@ def _best_overlap(item: np.ndarray, beside: np.ndarray, start: int) -> int:
     same[lead:lead + len(part)] = np.asarray(item)[lead:lead + len(part)] == part
     width = min(OVERLAP, len(item))
     sums = np.concatenate([[0], np.cumsum(same)])
-    return int(sums[-1]) if (sums[width:] - sums[:-width]).max() >= EQUAL * width else 0
+    return int(sums[-1]) if (sums[width:] - sums[:-width]).max() >= (EQUAL if width >= SPAN else 1) * width else 0
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

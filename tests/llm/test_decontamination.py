@@ -29,7 +29,7 @@ def test_finds_exact_partial_and_altered_passages_and_leaves_the_rest(spark):
     assert drop_contaminated(docs.limit(0), benchmark).count() == 0
 
 
-@pytest.mark.parametrize("length", [13])
+@pytest.mark.parametrize("length", [10, 11, 12, 13])
 def test_any_two_replaced_words_leave_a_hit(spark, length):
     item = [f"w{i}" for i in range(length)]
     texts = [" ".join("other" if i in pair else w for i, w in enumerate(item)) for pair in combinations(range(length), 2)]
@@ -44,3 +44,10 @@ def test_every_fifth_word_replaced_leaves_a_hit(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     benchmark = spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")
     assert drop_contaminated(docs, benchmark).count() == 0
+
+
+def test_short_items_count_word_for_word(spark):
+    texts = ["so: Which river is the longest? x", "which river is the", "which river was the longest", "Which river is the longest"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(0, "Which river is the longest?"), (1, "")], "item_id long, text string")
+    assert sorted(r["doc_id"] for r in drop_contaminated(docs, benchmark).collect()) == [1, 2]
