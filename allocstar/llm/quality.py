@@ -63,21 +63,30 @@ def train(examples: list[tuple[np.ndarray, np.ndarray, int]]) -> np.ndarray:
     return weights(z, n).astype(np.float32)
 
 
-def fit(labelled: DataFrame, id_col: str, text_col: str, label_col: str) -> np.ndarray:
-    """Train on one labelled text of each of at most ``TRAIN_ROWS`` ids; without any, all weights are zero."""
+def first_ids(ids: DataFrame) -> DataFrame:
+    """At most ``TRAIN_ROWS`` different values of a table's only column, by their hash."""
+    (name,) = ids.columns
+    return ids.distinct().orderBy(F.xxhash64(name), name).limit(TRAIN_ROWS)
+
+
+def fit_rows(examples: DataFrame) -> np.ndarray:
+    """Train on one row of each ``id``, with its ``text`` and ``label``; without rows, all weights are zero."""
 
     @F.pandas_udf("numbers binary, shares binary")
     def hashed(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([[x.tobytes() for x in features(t)] for t in texts], columns=["numbers", "shares"])
 
-    known = labelled.filter(F.col(label_col).isNotNull()).select(
-        F.xxhash64(id_col).alias("place"), F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
-    chosen = known.select("place", "id").distinct().orderBy("place", "id").limit(TRAIN_ROWS).select(F.col("id").alias("chosen_id"))
-    rows = (known.join(F.broadcast(chosen), F.col("id") == F.col("chosen_id"), "left_semi")
-            .groupBy("place", "id").agg(F.min(F.struct(F.xxhash64("text"), "label", "text")).alias("row"))
+    rows = (examples.groupBy(F.xxhash64("id").alias("place"), "id").agg(F.min(F.struct(F.xxhash64("text"), F.col("label").cast("int").alias("label"), "text")).alias("row"))
             .select("place", "row.label", hashed("row.text").alias("x")).collect())
-    examples = sorted((r["place"], bytes(r["x"]["numbers"]), bytes(r["x"]["shares"]), r["label"]) for r in rows)
-    return train([(np.frombuffer(i, np.int32), np.frombuffer(v, np.float32), label) for _, i, v, label in examples])
+    ordered = sorted((r["place"], bytes(r["x"]["numbers"]), bytes(r["x"]["shares"]), r["label"]) for r in rows)
+    return train([(np.frombuffer(i, np.int32), np.frombuffer(v, np.float32), label) for _, i, v, label in ordered])
+
+
+def fit(labelled: DataFrame, id_col: str, text_col: str, label_col: str) -> np.ndarray:
+    """Train on one labelled text of each of at most ``TRAIN_ROWS`` ids."""
+    known = labelled.filter(F.col(label_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).alias("label"))
+    chosen = first_ids(known.select("id")).withColumnRenamed("id", "chosen_id")
+    return fit_rows(known.join(F.broadcast(chosen), F.col("id") == F.col("chosen_id"), "left_semi"))
 
 
 def score(text: Column, weights: np.ndarray) -> Column:
@@ -97,14 +106,23 @@ def held_out(doc_id: Column) -> Column:
 
 
 def fit_to_labels(docs: DataFrame, labels: DataFrame) -> np.ndarray:
-    """Fit on the labelled documents that aren't held out. Rows without an id or label teach nothing."""
-    known = labels.select(F.col("doc_id").alias("label_id"), "quality").filter("quality is not null")
-    seen = docs.select("doc_id", "text").filter(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-    return fit(seen.join(known, F.col("doc_id") == F.col("label_id")), "doc_id", "text", "quality")
+    """Fit on the labelled documents that aren't held out. Rows without an id or label teach nothing.
+
+    The ids are chosen before any text is read, so only the chosen texts move. Of
+    several labels of an id, the lowest counts.
+    """
+    known = labels.filter("doc_id is not null and quality is not null").groupBy(F.col("doc_id").alias("label_id")).agg(F.min("quality").alias("label"))
+    seen = docs.select(F.col("doc_id").alias("id"), "text").filter(F.col("id").isNotNull() & ~held_out(F.col("id")))
+    chosen = first_ids(seen.select("id").join(known, F.col("id") == F.col("label_id"), "left_semi")).withColumnRenamed("id", "label_id")
+    return fit_rows(seen.join(F.broadcast(chosen.join(known, "label_id")), F.col("id") == F.col("label_id")))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """Drop the documents that the classifier rejects; all columns stay."""
+    """Drop the documents that the classifier rejects; all columns stay.
+
+    Null texts are scored like empty ones, rows with a null id like any other. Without
+    labels every document has the score 0.5 and stays.
+    """
     (name,) = free_names(docs, "score")
     return docs.withColumn(name, score(F.col("text"), fit_to_labels(docs, labels))).filter(F.col(name) >= threshold).drop(name)
 
