@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from allocstar.llm.common import read_table, stored
 
 #: UTF-8 bytes of text in a chunk, on average.
-CHUNK_BYTES = 20 << 20
+CHUNK_BYTES = 8 << 20
 #: Keys of n-grams, and how many of them stand for single words.
 ALL_KEYS, WORD_KEYS = np.uint64(1 << 56), np.uint64(1 << 53)
 #: Tokens whose probabilities are worked out at once.
@@ -106,7 +106,7 @@ def count_grams(chunked: DataFrame, chunks: int) -> DataFrame:
     def ask(chunk: pd.DataFrame) -> pd.DataFrame:
         grams, part = Grams(chunk["text"]), chunk["part"].iat[0]
         counts = grams.counts() if part != TEST else np.zeros(len(grams.keys), np.int32)
-        ranges = 2 * chunks
+        ranges = chunks
         cuts = np.searchsorted(grams.keys, np.arange(1, ranges, dtype=np.uint64) * (ALL_KEYS // np.uint64(ranges)))
         rows = [(r, _pack(k), c) for r, (k, c) in enumerate(zip(np.split(grams.keys, cuts), np.split(counts, cuts))) if len(k)]
         return pd.DataFrame(rows, columns=["key_range", "keys", "counts"]).assign(chunk=chunk["chunk"].iat[0], part=part)
