@@ -16,6 +16,8 @@ from allocstar.functions.text import get_field, split_plain
 
 JOB_COLUMNS = ["resource", "job_id", "submit", "start", "end", "account", "user", "queue", "state", "nodes",
                "cores", "gpus", "wall_seconds", "wait_seconds"]
+# What stored job facts hold besides.
+MORE_COLUMNS = ("qos", "node_list")
 
 
 def gpus_from_tres(alloc: Column, req: Column) -> Column:
@@ -35,7 +37,7 @@ def typed_from_fields(df: DataFrame, fields: Column, seq: Column) -> DataFrame:
         parse_wall_clock(f(12)).alias("start"), parse_wall_clock(f(13)).alias("end"),
         F.lower(f(5)).alias("account"), f(8).alias("user"), f(3).alias("queue"), f(16).alias("state"),
         f(17).try_cast("bigint").alias("nodes"), f(18).try_cast("bigint").alias("cores"),
-        gpus_from_tres(f(22), f(21)).alias("gpus"), f(4).alias("qos"),
+        gpus_from_tres(f(22), f(21)).alias("gpus"), f(4).alias("qos"), f(24).alias("node_list"),
         "file_date", "source_file", seq.alias("seq"))
 
 
@@ -84,7 +86,7 @@ def typed_from_json(feed: DataFrame) -> DataFrame:
         node_count(get("$.nodes", "string")).alias("nodes"),
         F.get(cpu, 0)["count"].alias("cores"),
         F.coalesce(F.get(gpu, 0)["count"], F.lit(0).cast("bigint")).alias("gpus"),
-        get("$.qos", "string").alias("qos"),
+        get("$.qos", "string").alias("qos"), get("$.nodes", "string").alias("node_list"),
         "file_date", "source_file", F.col("position").cast("bigint").alias("seq"))
 
 
@@ -106,17 +108,20 @@ def union_job_feeds(feeds: list[DataFrame]) -> DataFrame:
     return out
 
 
-def job_facts(typed: DataFrame, keep_qos: bool = False) -> DataFrame:
+def job_facts(typed: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
     """One row per (resource, job_id, submit): the copy from the latest-dated file wins,
-    then the later line or position. Adds wall and wait seconds."""
-    payload = ["start", "end", "account", "user", "queue", "state", "nodes", "cores", "gpus", "qos"]
+    then the later line or position. Adds wall and wait seconds; ``more`` names further
+    columns to keep."""
+    payload = ["start", "end", "account", "user", "queue", "state", "nodes", "cores", "gpus", *more]
     best = typed.groupBy("resource", "job_id", "submit").agg(
         F.max(F.struct("file_date", "seq", "source_file", *payload)).alias("_b"))
-    out = best.select("resource", "job_id", "submit", *[F.col(f"_b.{c}").alias(c) for c in payload])
-    out = out.withColumn("wall_seconds", F.timestamp_diff("SECOND", "start", "end")) \
-             .withColumn("wait_seconds", F.timestamp_diff("SECOND", "submit", "start"))
-    cols = JOB_COLUMNS + (["qos"] if keep_qos else [])
-    return out.select(*cols)
+    return with_durations(best.select("resource", "job_id", "submit", *[F.col(f"_b.{c}").alias(c) for c in payload])).select(*JOB_COLUMNS, *more)
+
+
+def with_durations(jobs: DataFrame) -> DataFrame:
+    """Add wall and wait seconds."""
+    return (jobs.withColumn("wall_seconds", F.timestamp_diff("SECOND", "start", "end"))
+            .withColumn("wait_seconds", F.timestamp_diff("SECOND", "submit", "start")))
 
 
 def backfill_gpu_count(facts: DataFrame, queues=("rtx", "rtx-dev"), per_node: int = 4,
@@ -231,8 +236,7 @@ def science_levels(project_fields: DataFrame, lookup_codes: DataFrame) -> DataFr
 
 
 def attach_science_levels(facts: DataFrame, levels: DataFrame) -> DataFrame:
-    """Field, parent and top science of each job's project; missing levels read ``Unknown``.
-    The per-project levels (one row per project) are broadcast after a size check."""
+    """Field, parent and top science of each job's project; missing levels read ``Unknown``."""
     unknown = F.lit("Unknown")
     joined = facts.join(levels, F.lower(facts["account"]) == levels["_project"], "left")
     return joined.select("resource", "job_id", "submit", *[F.coalesce(c, unknown).alias(c) for c in

@@ -17,6 +17,7 @@ from allocstar.operators.warehouse import AllocationWarehouse
 from allocstar.session import work_dir
 from allocstar.sources import maps
 from allocstar.sources.sinks import write_json_jobs, write_routed_log
+from allocstar.sources.snapshots import current, publish
 from allocstar.sources.tables import Tables
 
 # The run time of the nightly ingest the registered jobs represent (UTC wall clock).
@@ -33,7 +34,7 @@ def account_map(t: Tables) -> DataFrame:
 
 
 def run_feed(t: Tables, feed: str, as_of: str = AS_OF, amap: DataFrame | None = None) -> fd.FeedResult:
-    """One site's feed; ``amap`` is an account map already size-checked for broadcast."""
+    """One site's feed; ``amap`` is an account map that several feeds share."""
     p = fd.PROFILES[feed]
     source = t.json_logs if p.kind == "json" else t.log_lines
     if p.map_sheet and amap is None:
@@ -162,15 +163,22 @@ def typed_jobs(t: Tables, as_of: str = AS_OF) -> DataFrame:
     return jb.union_job_feeds([r.output for r in all_feeds(t, as_of).values()])
 
 
-def facts(t: Tables, keep_qos: bool = False) -> DataFrame:
-    return jb.job_facts(typed_jobs(t), keep_qos=keep_qos)
+def _publish_facts(spark: SparkSession, tables_dir: str, typed: DataFrame) -> DataFrame:
+    return publish(jb.job_facts(typed, jb.MORE_COLUMNS), work_dir(spark, tables_dir, "jobs", "facts"))
 
 
 def job_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed, de-duplicated job facts of every feed, written as the job fact table."""
-    path = work_dir(spark, tables_dir, "jobs", "job_facts")
-    facts(Tables(spark, tables_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Typed, de-duplicated job facts of every feed, published as the newest job fact table."""
+    return _publish_facts(spark, tables_dir, typed_jobs(Tables(spark, tables_dir))).select(*jb.JOB_COLUMNS)
+
+
+def stored_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest job fact table, with queue service and node list; built first if there is none.
+
+    Reports read it, so they parse no logs. ``job_facts`` and the nightly ingest renew it.
+    """
+    newest = current(spark, work_dir(spark, tables_dir, "jobs", "facts"))
+    return _publish_facts(spark, tables_dir, typed_jobs(Tables(spark, tables_dir))) if newest is None else newest
 
 
 def frontera_gpu_backfill(spark: SparkSession, tables_dir: str, staged_max_id: int = 0) -> DataFrame:
@@ -184,25 +192,24 @@ def nightly_job_ingest(spark: SparkSession, tables_dir: str, as_of: str = AS_OF)
     """All feeds -> rejects and normalised files per site -> job facts -> daily usage per resource.
 
     Each feed is parsed once, and its site files, rejects and job facts come from the
-    stored rows. Every output is written at a fixed path with overwrite, so a rerun
-    replaces it.
+    stored rows. The facts become the newest job fact table; every other output is written
+    at a fixed path with overwrite, so a rerun replaces it.
     """
     t = Tables(spark, tables_dir)
     root = work_dir(spark, tables_dir, "nightly")
     stored = stage_feeds(spark, all_feeds(t, as_of), root)
     _write_site_files(t, [_accepted(result) for result in stored.values()], root)
-    jb.job_facts(jb.union_job_feeds([result.output for result in stored.values()])).write.mode("overwrite").parquet(f"{root}/job_facts")
-    facts_table = spark.read.parquet(f"{root}/job_facts")
-    jb.usage_by_day(facts_table).write.mode("overwrite").parquet(f"{root}/usage_by_day")
+    facts = _publish_facts(spark, tables_dir, jb.union_job_feeds([result.output for result in stored.values()]))
+    jb.usage_by_day(facts).write.mode("overwrite").parquet(f"{root}/usage_by_day")
     return spark.read.parquet(f"{root}/usage_by_day")
 
 
 def job_usage_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jb.usage_by_month(facts(Tables(spark, tables_dir)))
+    return jb.usage_by_month(stored_facts(spark, tables_dir))
 
 
 def bucket_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jb.bucket_jobs(facts(Tables(spark, tables_dir)), jb.WAIT_BUCKETS)
+    return jb.bucket_jobs(stored_facts(spark, tables_dir), jb.WAIT_BUCKETS)
 
 
 def _levels(t: Tables) -> DataFrame:
@@ -212,49 +219,46 @@ def _levels(t: Tables) -> DataFrame:
 
 def attach_science_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return jb.attach_science_levels(facts(t), _levels(t))
+    return jb.attach_science_levels(stored_facts(spark, tables_dir), _levels(t))
 
 
 def gpu_hours_by_gpu_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jb.gpu_hours_by_gpu_count(facts(Tables(spark, tables_dir)))
-
-
-def _cpu_by_pi(t: Tables) -> DataFrame:
-    return jb.cpu_hours_by_pi(facts(t), cat.latest_project_pi(t.alloc_requests, t.alloc_people, t.lookup_codes))
+    return jb.gpu_hours_by_gpu_count(stored_facts(spark, tables_dir))
 
 
 def cpu_hours_by_pi(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _cpu_by_pi(Tables(spark, tables_dir))
+    """CPU hours per project and its principal investigator."""
+    t = Tables(spark, tables_dir)
+    return jb.cpu_hours_by_pi(stored_facts(spark, tables_dir), cat.latest_project_pi(t.alloc_requests, t.alloc_people, t.lookup_codes))
 
 
 def avg_processors_by_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jb.avg_processors(facts(Tables(spark, tables_dir)), ["resource", "queue"])
+    return jb.avg_processors(stored_facts(spark, tables_dir), ["resource", "queue"])
 
 
 def top_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten projects with the most CPU hours (a top-k report)."""
-    out = rl.top_groups(_cpu_by_pi(Tables(spark, tables_dir)), "total_cpu_hours", 10, tie_key="project")
+    out = rl.top_groups(cpu_hours_by_pi(spark, tables_dir), "total_cpu_hours", 10, tie_key="project")
     return out.select("rank", "project", "pi_name", "total_cpu_hours")
 
 
 def top_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly core hours of the five largest resources; the rest summed as ``Other``."""
-    usage = jb.usage_by_month(facts(Tables(spark, tables_dir)))
+    usage = jb.usage_by_month(stored_facts(spark, tables_dir))
     return rl.top_series(usage, "month_id", "resource", "core_hours", 5, "Other")
 
 
 def resolve_job_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return jb.resolve_identities(facts(t), maps.person_map_from_deliveries(t.id_maps),
+    return jb.resolve_identities(stored_facts(spark, tables_dir), maps.person_map_from_deliveries(t.id_maps),
                                  maps.project_map_from_deliveries(t.id_maps))
 
 
 def _job_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored job facts with their members of every job dimension."""
     t = Tables(spark, tables_dir)
-    path = work_dir(spark, tables_dir, "jobs", "job_facts_with_qos")
-    facts(t, keep_qos=True).write.mode("overwrite").parquet(path)
-    identified = jb.resolve_identities(spark.read.parquet(path), maps.person_map_from_deliveries(t.id_maps),
+    facts = stored_facts(spark, tables_dir).drop("node_list")
+    identified = jb.resolve_identities(facts, maps.person_map_from_deliveries(t.id_maps),
                                        maps.project_map_from_deliveries(t.id_maps), keep_all=True)
     return jb.with_job_dimensions(identified, _levels(t), cat.latest_pi_ids(t.alloc_requests, t.alloc_people, t.lookup_codes),
                                   t.alloc_resources, t.lookup_codes)
@@ -277,22 +281,22 @@ def awards_vs_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = AllocationWarehouse(t)
     unit_names = t.lookup_codes.where(F.col("kind") == "unit_type").select(F.col("code_id").alias("unit_type_id"), F.col("name").alias("unit"))
     units = wh.resource_map.join(t.alloc_resources, "resource_id").join(unit_names, "unit_type_id").select("code", "unit")
-    return reports.awards_vs_usage(wh.facts, wh.dimensions["request_masters"], wh.resource_codes, units, job_facts(spark, tables_dir))
+    return reports.awards_vs_usage(wh.facts, wh.dimensions["request_masters"], wh.resource_codes, units, stored_facts(spark, tables_dir))
 
 
 def usage_by_project_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Core and GPU hours per project and month, for comparing usage with awarded units."""
-    return reports.usage_by_project_month(job_facts(spark, tables_dir))
+    return reports.usage_by_project_month(stored_facts(spark, tables_dir))
 
 
 def resource_peak_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most jobs, cores and GPUs in use at one moment per resource and month."""
-    return reports.resource_peak_load(job_facts(spark, tables_dir))
+    return reports.resource_peak_load(stored_facts(spark, tables_dir))
 
 
 def unidentified_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usernames and accounts whose jobs lack a person or project entry, with the hours at stake."""
-    return reports.unidentified_usage(job_facts(spark, tables_dir), person_map_load(spark, tables_dir), project_map_load(spark, tables_dir))
+    return reports.unidentified_usage(stored_facts(spark, tables_dir), person_map_load(spark, tables_dir), project_map_load(spark, tables_dir))
 
 
 def feed_delivery_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:

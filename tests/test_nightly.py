@@ -14,7 +14,7 @@ def _rows(df):
 
 def test_daily_core_hours_add_up_to_job_hours(spark, sf001):
     usage = jobs.nightly_job_ingest(spark, sf001)
-    facts = spark.read.parquet(work_dir(spark, sf001, "nightly", "job_facts"))
+    facts = jobs.stored_facts(spark, sf001)
     ran = facts.where(F.col("wall_seconds") > 0)
     expected = {r["resource"]: r["h"] for r in ran.groupBy("resource").agg(
         F.sum(F.col("cores") * F.col("wall_seconds") / 3600.0).alias("h")).collect()}
@@ -26,8 +26,8 @@ def test_daily_core_hours_add_up_to_job_hours(spark, sf001):
 
 def test_ingest_facts_equal_the_job_fact_query(spark, sf001):
     jobs.nightly_job_ingest(spark, sf001)
-    stored = spark.read.parquet(work_dir(spark, sf001, "nightly", "job_facts"))
-    assert _rows(stored) == _rows(jobs.job_facts(spark, sf001))
+    stored = jobs.stored_facts(spark, sf001)
+    assert _rows(stored.drop("qos", "node_list")) == _rows(jobs.job_facts(spark, sf001))
 
 
 def test_rerun_replaces_outputs(spark, sf001):
