@@ -76,6 +76,25 @@ def science_lineage(lookup_codes: DataFrame) -> DataFrame:
     return state.select("code_id", F.col("depth").cast("int"), "root_id", "path")
 
 
+def science_ancestors(lookup_codes: DataFrame) -> DataFrame:
+    """Every field of science paired with itself and each field above it, at any depth.
+
+    Each pass joins the pairs with themselves and so doubles the distance they reach.
+    Parents that are no field of science count as absent.
+    """
+    fos = _codes(lookup_codes, "fos_type")
+    known = fos.select(F.col("code_id").alias("ancestor_id"))
+    pairs = (fos.select("code_id", F.col("parent_id").alias("ancestor_id")).join(F.broadcast(known), "ancestor_id", "left_semi")
+             .select("code_id", "ancestor_id").union(fos.select("code_id", F.col("code_id").alias("ancestor_id"))).distinct().checkpoint())
+    size = pairs.count()
+    while True:
+        further = pairs.withColumnRenamed("ancestor_id", "via").join(
+            pairs.select(F.col("code_id").alias("via"), "ancestor_id"), "via").select("code_id", "ancestor_id").distinct().checkpoint()
+        if (now := further.count()) == size:
+            return pairs
+        pairs, size = further, now
+
+
 def project_science_fields(requests: DataFrame, lookup_codes: DataFrame, process: str = PROCESS,
                            keep_code: bool = False) -> DataFrame:
     """(project, field name) per numbered request of the process and listed field; repeats kept."""

@@ -108,14 +108,25 @@ def union_job_feeds(feeds: list[DataFrame]) -> DataFrame:
     return out
 
 
+# What decides between copies of a job: the later file date, then the later line or position.
+COPY_ORDER = ["file_date", "seq", "source_file"]
+
+
+def latest_copies(typed: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
+    """The copy of each (resource, job_id, submit) that comes last in ``COPY_ORDER``, in the shape of its input.
+
+    Copies may be reduced in any order and any number of times.
+    """
+    payload = ["start", "end", "account", "user", "queue", "state", "nodes", "cores", "gpus", *more]
+    best = typed.groupBy("resource", "job_id", "submit").agg(F.max(F.struct(*COPY_ORDER, *payload)).alias("_b"))
+    return best.select("resource", "job_id", "submit", "_b.*")
+
+
 def job_facts(typed: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
     """One row per (resource, job_id, submit): the copy from the latest-dated file wins,
     then the later line or position. Adds wall and wait seconds; ``more`` names further
     columns to keep."""
-    payload = ["start", "end", "account", "user", "queue", "state", "nodes", "cores", "gpus", *more]
-    best = typed.groupBy("resource", "job_id", "submit").agg(
-        F.max(F.struct("file_date", "seq", "source_file", *payload)).alias("_b"))
-    return with_durations(best.select("resource", "job_id", "submit", *[F.col(f"_b.{c}").alias(c) for c in payload])).select(*JOB_COLUMNS, *more)
+    return with_durations(latest_copies(typed, more)).select(*JOB_COLUMNS, *more)
 
 
 def with_durations(jobs: DataFrame) -> DataFrame:
@@ -165,10 +176,10 @@ def within_days(facts: DataFrame, first_day: str | None, last_day: str | None) -
     return facts
 
 
-def usage_by_day(facts: DataFrame) -> DataFrame:
-    """Per resource and wall-clock day: overlapping jobs, core hours and GPU hours."""
+def usage_by_day(facts: DataFrame, *keys: str) -> DataFrame:
+    """Per resource, wall-clock day and further keys: overlapping jobs, core hours and GPU hours."""
     p = _split_periods(facts, "day")
-    return p.groupBy("resource", F.to_date("_p").alias("day")).agg(
+    return p.groupBy("resource", F.to_date("_p").alias("day"), *keys).agg(
         F.count("*").alias("jobs"),
         F.sum(F.col("cores") * F.col("overlap_seconds") / 3600.0).alias("core_hours"),
         F.sum(F.col("gpus") * F.col("overlap_seconds") / 3600.0).alias("gpu_hours"))

@@ -40,6 +40,17 @@ def scope_to_process(df: DataFrame, process: str = PROCESS, column: str = "proce
     return df.where(F.col(column) == process)
 
 
+def process_abbreviation(lookup_codes: DataFrame, process: str | int) -> str:
+    """The abbreviation of an allocations process that is given by abbreviation, id or full name."""
+    given = F.lit(str(process))
+    found = (lookup_codes.where((F.col("kind") == "allocations_process")
+                                & ((F.col("display_name") == given) | (F.col("code_id").cast("string") == given) | (F.col("name") == given)))
+             .select("display_name").first())
+    if found is None:
+        raise ValueError(f"unknown allocations process: {process}")
+    return found[0]
+
+
 def as_of_pi_column(roles: str = "roles", entry: str = "entry_date"):
     """The PI as of the request's entry: among PI roles ending at or after entry
     (open ends count as 9999-01-01), the one ending first; ties to the lowest person id.

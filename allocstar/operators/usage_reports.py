@@ -24,6 +24,28 @@ def usage_by_project_month(facts: DataFrame) -> DataFrame:
         F.count("*").alias("jobs"), hours("cores").alias("core_hours"), hours("gpus").alias("gpu_hours"))
 
 
+def science_subtree_usage(facts: DataFrame, project_fields: DataFrame, ancestors: DataFrame, fields: DataFrame) -> DataFrame:
+    """Projects, jobs and hours of every field of science, with those of all fields below it.
+
+    ``project_fields`` has ``project`` and ``fos_id``, ``ancestors`` pairs each field with all
+    fields above it and itself, ``fields`` gives names. A job counts once for a field, however
+    many of its project's fields lie below. Jobs whose project has no field count as ``Unknown``,
+    with id -1. Jobs are summed up per account before anything is joined.
+    """
+    hours = lambda amount: F.sum(F.coalesce(amount, F.lit(0)) * F.col("wall_seconds") / 3600.0)
+    accounts = facts.where(F.col("wall_seconds") > 0).groupBy(F.lower("account").alias("account")).agg(
+        F.count("*").alias("jobs"), hours("cores").alias("core_hours"), hours("gpus").alias("gpu_hours"))
+    above = (project_fields.select(F.lower("project").alias("account"), F.col("fos_id").alias("code_id")).distinct()
+             .join(ancestors, "code_id").select("account", F.col("ancestor_id").alias("code_id")).distinct())
+    used = accounts.join(above, "account", "left").groupBy(F.coalesce("code_id", F.lit(-1)).alias("code_id")).agg(
+        F.count("account").alias("projects"), *[F.sum(c).alias(c) for c in ("jobs", "core_hours", "gpu_hours")])
+    listed = fields.select("code_id", "name").union(
+        fields.sparkSession.range(1).select(F.lit(-1).cast("bigint"), F.lit("Unknown")))
+    return listed.join(used, "code_id", "left").select(
+        "code_id", "name", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("projects", "jobs")],
+        *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("core_hours", "gpu_hours")])
+
+
 def resource_peak_load(facts: DataFrame) -> DataFrame:
     """The most jobs, cores and GPUs running at one moment, per resource and wall-clock month.
 

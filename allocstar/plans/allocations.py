@@ -9,9 +9,11 @@ from allocstar.functions.dates import day_id
 from allocstar.operators import aggregates as agg
 from allocstar.operators import realm as rl
 from allocstar.operators import staging as stg
+from allocstar.operators import summaries as sm
 from allocstar.operators.warehouse import (ACTION_STAT_NAMES, AllocationWarehouse, drill_through as _drill,
                                            export_raw_records as _export, lookup_raw_records)
 from allocstar.session import work_dir
+from allocstar.sources.snapshots import publish
 from allocstar.sources.tables import Tables
 
 # Time stamp of the nightly run that the registered jobs represent.
@@ -123,6 +125,12 @@ def resource_month_awards(spark: SparkSession, tables_dir: str) -> DataFrame:
                       "total_requested", "total_recommended", "total_awarded")
 
 
+def active_counts_any_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active PIs, projects and resources in every range of months, from stored daily summaries."""
+    activity = publish(sm.daily_activity(warehouse(spark, tables_dir).facts), work_dir(spark, tables_dir, "warehouse", "daily_activity"))
+    return sm.active_counts_by_month_range(activity)
+
+
 def actions_by_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = warehouse(spark, tables_dir)
     return rl.by_every_dimension(wh.realm(), ACTION_STAT_NAMES)

@@ -3,22 +3,29 @@
 from __future__ import annotations
 
 from functools import reduce
+from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from allocstar.functions.dates import month_id
 from allocstar.functions.text import join_fields
 from allocstar.operators import catalog as cat
 from allocstar.operators import feeds as fd
 from allocstar.operators import jobs as jb
+from allocstar.operators import nodes
+from allocstar.operators import summaries as sm
 from allocstar.operators import usage_reports as reports
 from allocstar.operators import realm as rl
+from allocstar.operators.dimensions import PROCESS
+from allocstar.operators.staging import process_abbreviation
 from allocstar.operators.warehouse import AllocationWarehouse
 from allocstar.session import work_dir
 from allocstar.sources import maps
 from allocstar.sources.sinks import write_json_jobs, write_routed_log
 from allocstar.sources.snapshots import current, publish
 from allocstar.sources.tables import Tables
+from allocstar.streaming.job_facts import JobFactMaintainer
 
 # The run time of the nightly ingest the registered jobs represent (UTC wall clock).
 AS_OF = "2025-07-01 00:00:00"
@@ -204,6 +211,17 @@ def nightly_job_ingest(spark: SparkSession, tables_dir: str, as_of: str = AS_OF)
     return spark.read.parquet(f"{root}/usage_by_day")
 
 
+def job_fact_maintainer(spark: SparkSession, root: str, account_sheets: DataFrame, as_of: str = AS_OF) -> JobFactMaintainer:
+    """What keeps job facts, daily usage and rejects under ``root`` current while log files of all sites arrive."""
+
+    def normalise(arrived: DataFrame, folder: str) -> dict[str, fd.FeedResult]:
+        arrived_tables = SimpleNamespace(log_lines=arrived.where("line_no is not null"), json_logs=arrived.where("file_id is not null"),
+                                         account_sheets=account_sheets)
+        return stage_feeds(spark, all_feeds(arrived_tables, as_of), folder)
+
+    return JobFactMaintainer(spark, root, normalise)
+
+
 def job_usage_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jb.usage_by_month(stored_facts(spark, tables_dir))
 
@@ -294,6 +312,28 @@ def resource_peak_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.resource_peak_load(stored_facts(spark, tables_dir))
 
 
+def queue_wait_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typical and worst waiting and running times per resource, queue and month, from stored daily summaries."""
+    times = publish(sm.daily_job_times(stored_facts(spark, tables_dir)), work_dir(spark, tables_dir, "jobs", "daily_times"))
+    return sm.job_time_percentiles(times, "resource", "queue", month_id("day").alias("month_id"))
+
+
+def double_booked_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of jobs that held the same node at the same time: wrongly logged jobs, or hours that count twice."""
+    return nodes.double_booked_nodes(stored_facts(spark, tables_dir))
+
+
+def science_subtree_usage(spark: SparkSession, tables_dir: str, process: str | int = PROCESS) -> DataFrame:
+    """Usage of every field of science with all fields below it.
+
+    The allocations process may be given by abbreviation, id or full name.
+    """
+    t = Tables(spark, tables_dir)
+    fields = t.lookup_codes.where(F.col("kind") == "fos_type").select("code_id", "name")
+    of_projects = cat.project_science_fields(t.alloc_requests, t.lookup_codes, process_abbreviation(t.lookup_codes, process), keep_code=True)
+    return reports.science_subtree_usage(stored_facts(spark, tables_dir), of_projects, cat.science_ancestors(t.lookup_codes), fields)
+
+
 def unidentified_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usernames and accounts whose jobs lack a person or project entry, with the hours at stake."""
     return reports.unidentified_usage(stored_facts(spark, tables_dir), person_map_load(spark, tables_dir), project_map_load(spark, tables_dir))

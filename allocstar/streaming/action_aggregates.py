@@ -20,6 +20,7 @@ from allocstar.functions.dates import date_of_day_id, month_id
 from allocstar.operators import aggregates as agg
 from allocstar.operators import staging as stg
 from allocstar.operators.warehouse import AllocationWarehouse
+from allocstar.streaming.replaced import ReplacedPartitions
 
 MONTH_COLUMNS = ["period_id", *stg.GROUP_KEYS, *agg.MEASURES]
 
@@ -31,6 +32,7 @@ class MonthAggregateMaintainer:
         self.spark = spark
         self.wh = wh
         self.root = root.rstrip("/")
+        self.months = ReplacedPartitions(spark, f"{self.root}/facts", "period_id")
 
     def _versions(self, before: int | None = None) -> DataFrame:
         """The newest batch that rebuilt each month."""
@@ -45,6 +47,7 @@ class MonthAggregateMaintainer:
         return self.spark.read.parquet(path)
 
     def process(self, amounts: DataFrame, batch_id: int) -> None:
+        self.months.begin_batch()
         t = self.wh.t
         staged = stg.stage_resource_actions(amounts, t.alloc_actions, t.alloc_requests, t.alloc_people,
                                             t.lookup_codes, self.wh.process, self.wh.tz)
@@ -65,6 +68,7 @@ class MonthAggregateMaintainer:
         self._write(agg.aggregate_by_period(self.wh.facts_from(rebuilt), units=("month",)).select(*MONTH_COLUMNS),
                     "months", batch_id)
         self._write(dirty, "touched", batch_id)
+        self.months.wrote(batch_id, [r[0] for r in dirty.collect()])  # as many as calendar months
 
     def latest(self) -> DataFrame:
         """The current month aggregates; empty before the first batch."""
