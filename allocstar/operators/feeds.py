@@ -3,9 +3,9 @@
 One ``normalize_feed(rows, profile, ...)`` serves all eleven sites; a
 ``FeedProfile`` holds what differs between them (file naming and rescan window,
 tokenising, account rules, routing). Everything is a row-wise expression or a
-join with a small, size-checked lookup (account maps, per-file headers), so
-feed rows are never shuffled: they can be normalised in a stream as well as in
-a batch.
+join with a lookup (account maps, per-file headers) that Spark broadcasts up to
+its size threshold. Feed rows then stay where they are and can be normalised in a
+stream as well as in a batch.
 
 Raw inputs are DataFrames of lines ``(feed, source_file, line_no, line)`` or of
 JSON documents ``(file_id, feed, source_file, body)``; ``read_log_files`` and

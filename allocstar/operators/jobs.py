@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from allocstar.functions.dates import epoch_seconds_wall_clock, month_id, parse_wall_clock, period_id
 from allocstar.functions.text import get_field, split_plain
+from allocstar.operators.ordering import with_group_position
+from allocstar.operators.realm import with_members
 
 JOB_COLUMNS = ["resource", "job_id", "submit", "start", "end", "account", "user", "queue", "state", "nodes",
                "cores", "gpus", "wall_seconds", "wait_seconds"]
@@ -167,7 +169,8 @@ def _split_periods(facts: DataFrame, unit: str) -> DataFrame:
 
 
 def within_days(facts: DataFrame, first_day: str | None, last_day: str | None) -> DataFrame:
-    """Jobs cut to the part that ran within an inclusive range of days."""
+    """Jobs cut to the part that ran within an inclusive range of days; jobs without a start or end go."""
+    facts = facts.where(F.col("start").isNotNull() & F.col("end").isNotNull())  # greatest and least would skip a null
     if first_day is not None:
         facts = facts.withColumn("start", F.greatest("start", F.lit(first_day).cast("timestamp_ntz")))
     if last_day is not None:
@@ -406,6 +409,20 @@ def jobs_by_dimension(table: DataFrame) -> DataFrame:
     return _job_statistics(rows, [], F.greatest("wall_seconds", F.lit(0)))
 
 
+def jobs_report(table: DataFrame, first_day: str | None = None, last_day: str | None = None,
+                filters: dict[str, list[str]] | None = None) -> DataFrame:
+    """Job statistics per member of every job dimension over an inclusive range of days, with names and order.
+
+    A job counts once, with the hours that it ran within the range. ``filters`` are those of
+    ``with_members``. Members go by their number if they have one, then by name.
+    """
+    ran = within_days(with_members(table, filters), first_day, last_day).where(F.col("end") > F.col("start"))
+    seconds = (F.timestamp_diff("MICROSECOND", "start", "end") / 1e6).alias("seconds")
+    report = _job_statistics(ran.select("gpus", "cores", seconds, F.explode("members").alias("m")), [], F.col("seconds"))
+    order = [F.col("id").try_cast("bigint").asc_nulls_last(), F.col("name").asc_nulls_last(), F.col("id")]
+    return with_group_position(report.withColumn("short_name", F.col("name")), "dimension", order, "order_id")
+
+
 def jobs_timeseries(table: DataFrame, unit: str = "month", first_day: str | None = None,
                     last_day: str | None = None) -> DataFrame:
     """Job statistics per period and member of every job dimension.

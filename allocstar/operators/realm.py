@@ -84,6 +84,17 @@ def filter_by_dimension(facts: DataFrame, key: str, ids, dimension: DataFrame) -
     return facts.where(F.col(key).isin(list(ids))).join(members.distinct(), key, "left_semi")
 
 
+def with_members(table: DataFrame, filters: dict[str, list[str]] | None) -> DataFrame:
+    """Rows whose ``members`` pass all filters.
+
+    ``filters`` lists member ids by dimension: several ids of one dimension let more rows
+    through, several dimensions fewer. ``Unknown`` stands for a missing member.
+    """
+    for dimension, ids in (filters or {}).items():
+        table = table.where(F.exists("members", lambda m: (m["dimension"] == dimension) & F.coalesce(m["id"], F.lit("Unknown")).isin(list(ids))))
+    return table
+
+
 def realm_aggregate(realm: Realm, stats: list[str], group_by: str | None = None,
                     start_day: int | None = None, end_day: int | None = None) -> DataFrame:
     """Statistics over an inclusive day range, in total or per dimension member with its label."""

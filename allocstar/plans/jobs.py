@@ -287,6 +287,12 @@ def jobs_by_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jb.jobs_by_dimension(_job_dimensions(spark, tables_dir))
 
 
+def jobs_report(spark: SparkSession, tables_dir: str, first_day: str | None = None, last_day: str | None = None,
+                filters: dict[str, list[str]] | None = None) -> DataFrame:
+    """Job statistics per member of every job dimension for any range of days and any filters."""
+    return jb.jobs_report(_job_dimensions(spark, tables_dir), first_day, last_day, filters)
+
+
 def jobs_timeseries(spark: SparkSession, tables_dir: str, unit: str = "month", first_day: str | None = None,
                     last_day: str | None = None) -> DataFrame:
     """Job statistics per period (day, month, quarter or year) and member of every job dimension."""
