@@ -119,6 +119,14 @@ def _report_name(c: Column) -> Column:
     return F.upper(F.coalesce(code_label(c), F.lit("Unknown")))
 
 
+def _award_keys() -> list[Column]:
+    """Project and resource of a job, named as awards name them."""
+    renamed = F.col("resource")
+    for name, code in WAREHOUSE_CODES.items():
+        renamed = F.when(F.col("resource") == name, F.lit(code)).otherwise(renamed)
+    return [F.upper(F.coalesce("account", F.lit("Unknown"))).alias("project"), _report_name(renamed).alias("resource")]
+
+
 def awards_vs_usage(actions: DataFrame, projects: DataFrame, codes: DataFrame, units: DataFrame, facts: DataFrame) -> DataFrame:
     """Awarded units and used hours per project and resource, with the share of the award that is used.
 
@@ -132,12 +140,7 @@ def awards_vs_usage(actions: DataFrame, projects: DataFrame, codes: DataFrame, u
               .select(F.upper(F.coalesce("request_number", F.lit("Unknown"))).alias("project"),
                       _report_name(F.col("code")).alias("resource"), "awarded"))
     hours = lambda amount: F.coalesce(F.col(amount) * F.col("wall_seconds") / 3600.0, F.lit(0.0))
-    renamed = F.col("resource")
-    for name, code in WAREHOUSE_CODES.items():
-        renamed = F.when(F.col("resource") == name, F.lit(code)).otherwise(renamed)
-    used = facts.where(F.col("wall_seconds") > 0).select(
-        F.upper(F.coalesce("account", F.lit("Unknown"))).alias("project"), _report_name(renamed).alias("resource"),
-        hours("cores").alias("core_hours"), hours("gpus").alias("gpu_hours"))
+    used = facts.where(F.col("wall_seconds") > 0).select(*_award_keys(), hours("cores").alias("core_hours"), hours("gpus").alias("gpu_hours"))
     unit_of = units.groupBy(_report_name(F.col("code")).alias("resource")).agg(F.min("unit").alias("unit"))
     totals = awards.unionByName(used, allowMissingColumns=True).groupBy("project", "resource").agg(
         F.sum("awarded").alias("awarded"), *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ("core_hours", "gpu_hours")])
@@ -147,3 +150,40 @@ def awards_vs_usage(actions: DataFrame, projects: DataFrame, codes: DataFrame, u
     return totals.join(unit_of, "resource", "left").select(
         "project", "resource", "unit", "awarded", "core_hours", "gpu_hours",
         F.when(F.col("awarded") != 0, paid / F.col("awarded")).alias("burn_rate"))
+
+
+#: The last year for which a date of running out is worth giving.
+LAST_YEAR = 2099
+
+
+def award_runout(awards: DataFrame, facts: DataFrame, as_of: str, pace_days: int = 90) -> DataFrame:
+    """When each award is used up: the day it was, or the day it will be at the recent pace.
+
+    ``awards`` is the output of ``awards_vs_usage``; awards without a burn rate have no
+    date. ``as_of`` is a day, at whose start the report stands. Usage is summed up per day
+    first, so the running total of a busy project has a row for each day and not for each job.
+    """
+    today = F.lit(as_of).cast("date")
+    known = awards.where(F.col("burn_rate").isNotNull() & (F.col("awarded") > 0)).select("project", "resource", "unit", "awarded")
+    before = facts.where(F.col("start") < today.cast("timestamp_ntz")).withColumn("end", F.least("end", today.cast("timestamp_ntz")))
+    hours = lambda amount: F.sum(F.coalesce(F.col(amount), F.lit(0)) * F.col("overlap_seconds") / 3600.0)
+    daily = (_split_periods(before.where(F.col("wall_seconds") > 0), "day").groupBy(*_award_keys(), F.to_date("_p").alias("day"))
+             .agg(hours("cores").alias("core_hours"), hours("gpus").alias("gpu_hours")))
+    paid = F.lit(0.0)
+    for unit, column in HOURS_OF_UNIT.items():
+        paid = F.when(F.col("unit") == unit, F.col(column)).otherwise(paid)
+    so_far = Window.partitionBy("project", "resource").orderBy("day")
+    running = (daily.join(known, ["project", "resource"]).select("project", "resource", "awarded", "day", paid.alias("hours"))
+               .withColumn("total", F.sum("hours").over(so_far)))
+    recent = F.when(F.col("day") >= F.date_sub(today, pace_days), F.col("hours")).otherwise(0.0)
+    usage = running.groupBy("project", "resource").agg(
+        F.max("total").alias("used"), (F.sum(recent) / pace_days).alias("pace"),
+        F.min(F.when(F.col("total") >= F.col("awarded"), F.col("day"))).alias("reached"))
+    report = known.join(usage, ["project", "resource"], "left").fillna(0.0, ["used", "pace"])
+    days_left = F.floor((F.col("awarded") - F.col("used")) / F.nullif("pace", F.lit(0.0)))
+    forecast = F.when(days_left <= F.date_diff(F.make_date(F.lit(LAST_YEAR), F.lit(12), F.lit(31)), today), F.date_add(today, days_left.cast("int")))
+    exhausted = F.col("used") >= F.col("awarded")
+    return report.select(
+        "project", "resource", "unit", F.col("awarded").cast("bigint").alias("awarded"), "used", "pace",
+        F.when(exhausted, "exhausted").when(F.col("pace") > 0, "running").otherwise("idle").alias("status"),
+        F.when(exhausted, F.col("reached")).otherwise(forecast).alias("runs_out_on"))

@@ -308,6 +308,11 @@ def awards_vs_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.awards_vs_usage(wh.facts, wh.dimensions["request_masters"], wh.resource_codes, units, stored_facts(spark, tables_dir))
 
 
+def award_runout(spark: SparkSession, tables_dir: str, as_of: str = AS_OF[:10]) -> DataFrame:
+    """The day on which each project's award on a resource is used up, past or forecast."""
+    return reports.award_runout(awards_vs_usage(spark, tables_dir), stored_facts(spark, tables_dir), as_of)
+
+
 def usage_by_project_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Core and GPU hours per project and month, for comparing usage with awarded units."""
     return reports.usage_by_project_month(stored_facts(spark, tables_dir))
