@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from allocstar.operators import catalog as cat
+from allocstar.operators import people as ppl
 from allocstar.session import work_dir
+from allocstar.sources import maps
 from allocstar.sources.sinks import write_feed
 from allocstar.sources.tables import Tables
 
@@ -121,3 +123,17 @@ def catalog_export(spark: SparkSession, tables_dir: str, existing_organizations:
         write_feed(cat.merge_resource_catalog(existing_resources, t.alloc_resources, t.lookup_codes),
                    f"{root}/resources", "json", order_by=["code"])
     return counts
+
+
+def unify_people(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The one person behind several usernames of the allocations source and the sites' identity maps.
+
+    Of a username's map entries, the newest name and the newest ORCID count, as usernames may pass to others.
+    """
+    t = Tables(spark, tables_dir)
+    organizations = t.lookup_codes.where(F.col("kind") == "organization").select(F.col("code_id").alias("organization_id"), F.col("name").alias("organization"))
+    people = t.alloc_people.join(organizations, "organization_id", "left").select("username", "first_name", "last_name", "organization", "email")
+    newest = lambda what, given: F.max(F.when(F.col(given).isNotNull(), F.struct("username_create_time", what.alias("value"))))["value"]
+    entries = maps.person_map_from_deliveries(t.id_maps).groupBy("username").agg(
+        newest(F.struct("first_name", "last_name", "organization"), "first_name").alias("named"), newest(F.col("orcid"), "orcid").alias("orcid"))
+    return ppl.unify_people(people.unionByName(entries.select("username", "named.*", "orcid"), allowMissingColumns=True))
