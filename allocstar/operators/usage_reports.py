@@ -187,3 +187,76 @@ def award_runout(awards: DataFrame, facts: DataFrame, as_of: str, pace_days: int
         "project", "resource", "unit", F.col("awarded").cast("bigint").alias("awarded"), "used", "pace",
         F.when(exhausted, "exhausted").when(F.col("pace") > 0, "running").otherwise("idle").alias("status"),
         F.when(exhausted, F.col("reached")).otherwise(forecast).alias("runs_out_on"))
+
+
+#: A published figure rests on so many people at least.
+LEAST_PEOPLE = 5
+#: Stands for all members of a column that isn't told apart.
+ALL = "*"
+
+
+def public_usage(facts: DataFrame, levels: DataFrame, least_people: int = LEAST_PEOPLE) -> tuple[DataFrame, DataFrame]:
+    """Usage figures that may be published, and the jobs and hours left out of them.
+
+    Jobs are grouped by resource, month, queue and top science. Groups of too few users aren't
+    published; their jobs are grouped again without the queue, then without the science, then
+    without the resource. ``levels`` gives the top science of each job. The jobs are first summed
+    up per user, which is all that the later steps read.
+    """
+    hours = lambda amount: F.sum(F.coalesce(F.col(amount), F.lit(0)) * F.col("wall_seconds") / 3600.0)
+    keys, measures = ["resource", "month_id", "queue", "top_science"], ["jobs", "core_hours", "gpu_hours"]
+    science = levels.select("resource", "job_id", "submit", "top_science")
+    same_job = facts["resource"].eqNullSafe(science["resource"]) & facts["job_id"].eqNullSafe(science["job_id"]) & facts["submit"].eqNullSafe(science["submit"])
+    left = (facts.where(F.col("wall_seconds") > 0).join(science, same_job).select(facts["*"], "top_science")
+            .groupBy("resource", month_id("end").alias("month_id"), F.coalesce("queue", F.lit("Unknown")).alias("queue"), "top_science", F.nullif("user", F.lit("")).alias("user"))
+            .agg(F.count("*").alias("jobs"), hours("cores").alias("core_hours"), hours("gpus").alias("gpu_hours"))).checkpoint()
+    published = None
+    for merged in (None, "queue", "top_science", "resource"):
+        if merged:
+            left = left.withColumn(merged, F.lit(ALL))
+        groups = left.groupBy(*keys).agg(F.count_distinct("user").alias("people"), *[F.sum(c).alias(c) for c in measures]).checkpoint()
+        safe = groups.where(F.col("people") >= least_people).select(*keys, *measures)
+        published = safe if published is None else published.unionByName(safe)
+        left = left.join(groups.where(F.col("people") < least_people).select(*keys), keys).checkpoint()
+    return published, left.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in measures])
+
+
+def usage_restatements(typed: DataFrame) -> DataFrame:
+    """How each month's usage changed with the date up to which log files are known.
+
+    ``typed`` are all copies of all jobs. Of the copies known on a date, the one from the latest
+    file counts. So a copy adds its usage on its file's date, and takes it back on the date of
+    the next file that has the job. Changes are whole seconds, summed up per date and month, so
+    a change to and fro leaves nothing. Undated files count from the first date on.
+    """
+    job = ["resource", "job_id", "submit"]
+    copies = typed.groupBy(*job, "file_date").agg(F.max(F.struct("seq", "source_file", "start", "end", "cores", "gpus")).alias("copy")).checkpoint()
+    first_date = copies.select(F.min("file_date")).scalar()
+    later = F.lead("file_date").over(Window.partitionBy(*job).orderBy("file_date"))
+    dated = copies.withColumn("replaced_on", later).select(
+        "resource", F.coalesce("file_date", first_date).alias("added_on"), "replaced_on", "copy.start", "copy.end", "copy.cores", "copy.gpus")
+    months = _split_periods(dated.where("added_on is distinct from replaced_on"), "month")
+    seconds = F.col("overlap_seconds").cast("bigint")
+    amounts = {"jobs": F.lit(1).cast("bigint"), "core": F.coalesce(F.col("cores"), F.lit(0)) * seconds, "gpu": F.coalesce(F.col("gpus"), F.lit(0)) * seconds, "wall": seconds}
+    change = lambda on, sign: F.struct(F.col(on).alias("known_on"), *[(a * sign).alias(name) for name, a in amounts.items()])
+    changes = (months.select("resource", month_id("_p").alias("month_id"), F.explode(F.array(change("added_on", 1), change("replaced_on", -1))).alias("c"))
+               .where("c.known_on is not null").groupBy("resource", "month_id", "c.known_on").agg(*[F.sum(f"c.{name}").alias(name) for name in amounts])
+               .where(" or ".join(f"{name} <> 0" for name in amounts)))
+    so_far = Window.partitionBy("resource", "month_id").orderBy("known_on")
+    total = lambda name: F.sum(name).over(so_far)
+    return changes.select("resource", "month_id", "known_on", total("jobs").alias("jobs"),
+                          *[(total(name) / 3600.0).alias(f"{name}_hours") for name in ("core", "gpu", "wall")])
+
+
+def work_sessions(facts: DataFrame, idle_minutes: int = 120) -> DataFrame:
+    """Stretches in which a user kept jobs running, closed by an idle gap.
+
+    A job belongs to the session if it starts at most ``idle_minutes`` after the jobs before it have ended.
+    """
+    ran = facts.where((F.col("wall_seconds") >= 0) & F.col("user").isNotNull())
+    open_for = F.concat((F.col("wall_seconds") + idle_minutes * 60).cast("string"), F.lit(" seconds"))
+    hours = lambda amount: F.sum(F.coalesce(F.col(amount), F.lit(0)) * F.col("wall_seconds") / 3600.0)
+    sessions = ran.groupBy("user", F.session_window("start", open_for)).agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.count("*").alias("jobs"), F.count_distinct("resource").alias("resources"),
+        hours("cores").alias("core_hours"), hours("gpus").alias("gpu_hours"))
+    return sessions.drop("session_window")

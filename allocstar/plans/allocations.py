@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from allocstar.functions.dates import day_id
 from allocstar.operators import aggregates as agg
 from allocstar.operators import realm as rl
+from allocstar.operators import request_paths as rp
 from allocstar.operators import staging as stg
 from allocstar.operators import summaries as sm
 from allocstar.operators.warehouse import (ACTION_STAT_NAMES, AllocationWarehouse, drill_through as _drill,
@@ -131,6 +132,12 @@ def active_counts_any_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sm.active_counts_by_month_range(activity)
 
 
+def request_paths(spark: SparkSession, tables_dir: str, least_share: float = 0.05) -> DataFrame:
+    """Usual paths of requests: action types that follow each other in at least a share of them."""
+    t = Tables(spark, tables_dir)
+    return rp.request_paths(t.alloc_actions, stg.scope_to_process(t.alloc_requests), t.lookup_codes, least_share)
+
+
 def actions_by_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = warehouse(spark, tables_dir)
     return rl.by_every_dimension(wh.realm(), ACTION_STAT_NAMES)

@@ -354,3 +354,27 @@ def feed_delivery_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of days for which a site delivered no job log."""
     t = Tables(spark, tables_dir)
     return reports.feed_delivery_gaps(t.log_lines.select("feed", "source_file").unionByName(t.json_logs.select("feed", "source_file")))
+
+
+def _published_usage(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    return reports.public_usage(stored_facts(spark, tables_dir), attach_science_levels(spark, tables_dir))
+
+
+def public_usage_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usage figures safe to publish: no row rests on fewer than five people."""
+    return _published_usage(spark, tables_dir)[0]
+
+
+def unpublished_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The jobs and hours that the public table leaves out, in one row."""
+    return _published_usage(spark, tables_dir)[1]
+
+
+def usage_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each month's usage grew or changed as later log files came in."""
+    return reports.usage_restatements(typed_jobs(Tables(spark, tables_dir)))
+
+
+def work_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches in which each user kept jobs running."""
+    return reports.work_sessions(stored_facts(spark, tables_dir))
