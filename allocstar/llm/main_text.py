@@ -23,8 +23,8 @@ from allocstar.llm.page_blocks import ARTICLE_MARK, NAME_PARTS, Block, made_up_p
 NAME_SLOTS, WORD_SLOTS, SHAPE = 512, 64, 4
 HIDDEN = 16
 TRAIN_PAGES, TRAIN_STEPS, BATCH = 2400, 260, 64
-#: Pages labelled at once.
-PAGES_AT_ONCE = 256
+#: Blocks labelled at once, padding included (a longer page is on its own).
+BLOCKS_AT_ONCE = 1 << 15
 
 
 @cache
@@ -65,8 +65,8 @@ class Labeller:
     def _inputs(self, way: str, names: np.ndarray, dense: np.ndarray) -> np.ndarray:
         return names @ self.weights[f"{way}_names"] + dense @ self.weights[f"{way}_dense"]
 
-    def _run(self, way: str, x: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, list]:
-        """Hidden states; outside the mask the state stays zero, so padding has no effect."""
+    def _run(self, way: str, x: np.ndarray, mask: np.ndarray, taped: bool = True) -> tuple[np.ndarray, list]:
+        """Hidden states, and the tape of all steps for training; outside the mask the state stays zero, so padding has no effect."""
         loop = self.weights[f"{way}_loop"]
         h = c = np.zeros((x.shape[1], HIDDEN), np.float32)
         states, tape = np.empty((*x.shape[:2], HIDDEN), np.float32), []
@@ -80,12 +80,13 @@ class Labeller:
             squashed = np.tanh(c)
             h = o * squashed * keep
             states[t] = h
-            tape.append((t, i, f, o, g, squashed, keep, *before))
+            if taped:
+                tape.append((t, i, f, o, g, squashed, keep, *before))
         return states, tape
 
     def probabilities(self, on: np.ndarray, back: np.ndarray, mask: np.ndarray) -> np.ndarray:
         """Chance that each block is article text, from the two ways' inputs."""
-        states = np.concatenate([self._run("on", on, mask)[0], self._run("back", back, mask)[0]], axis=2)
+        states = np.concatenate([self._run("on", on, mask, False)[0], self._run("back", back, mask, False)[0]], axis=2)
         return _sigmoid(states @ self.weights["out"] + self.weights["bias"])[..., 0]
 
     def gradients(self, names: np.ndarray, dense: np.ndarray, mask: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
@@ -153,8 +154,10 @@ def article_texts(model: Labeller, pages: list[str | None]) -> list[str]:
     projected: dict[tuple[str, ...], np.ndarray] = {}
     both = np.concatenate([model.weights["on_names"], model.weights["back_names"]], axis=1)
     to_dense = np.concatenate([model.weights["on_dense"], model.weights["back_dense"]], axis=1)
-    for at in range(0, len(read), PAGES_AT_ONCE):
-        some = read[at:at + PAGES_AT_ONCE]
+    while read:
+        longest = len(read[-1][1])
+        some = read[-max(1, BLOCKS_AT_ONCE // longest):]
+        del read[-len(some):]
         shown = [[b.text for b in blocks] for _, blocks in some]
         for _, blocks in some:
             for b in blocks:

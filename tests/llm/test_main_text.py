@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import numpy as np
 
@@ -25,6 +26,18 @@ def test_article_of_a_page_and_odd_rows(spark):
     assert main_text.extract_main_text(df.limit(0)).count() == 0
 
 
+def test_memory_grows_with_the_blocks_and_not_with_the_longest_page():
+    model = main_text.trained_labeller()
+    pages = [PAGE] * 300 + ["<article>" + "<p>word word</p>" * 20_000 + "</article>"]
+    tracemalloc.start()
+    texts = main_text.article_texts(model, pages)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150e6
+    assert set(texts[:300]) == {"Fish & chips\n\nFirst boldly said.\n\nSecond one here."}
+    assert texts[300].count("word word") == 20_000
+
+
 def test_unseen_layouts_are_labelled_right():
     rng, right = random.Random(77), 0
     for _ in range(200):
