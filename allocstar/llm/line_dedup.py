@@ -27,7 +27,7 @@ def remove_repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str =
     id and text count as one document and keep equal results. Adds ``removed_lines``, the
     0-based numbers of the lines cut, replacing a column of that name.
     """
-    doc, window = free_names(df, "document", "window")
+    doc, window, found, cut = free_names(df, "document", "window", "found", "cut")
     keyed = df.withColumn(doc, F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash")))
     lines = F.transform(F.split(F.col(text_col), "\n"), lambda line: F.trim(F.regexp_replace(line, r"\s+$", "")))
     starts = F.sequence(F.lit(0), F.size("lines") - 1)
@@ -50,13 +50,13 @@ def remove_repeated_lines(df: DataFrame, id_col: str = "doc_id", text_col: str =
     repeated = (windows.groupBy("hash").agg(F.min("at").alias("first"), F.max("at").alias("last"))
                 .filter("first < last").select("hash", "first"))
     covered = (windows.join(repeated, "hash").filter(F.col("at") > F.col("first"))
-               .groupBy(F.col("at.doc").alias("found")).agg(F.collect_set(F.struct("at.line", "size")).alias("runs"))
-               .select("found", F.array_sort(F.array_distinct(F.flatten(F.transform(
-                   "runs", lambda r: F.sequence(r["line"], r["line"] + r["size"] - 1))))).alias("cut")))
-    joined = keyed.join(covered, F.col(doc).eqNullSafe(F.col("found")), "left")
-    kept = F.filter(F.split(F.col(text_col), "\n"), lambda _, i: ~F.array_contains("cut", i))
-    return (joined.withColumn(text_col, F.when(F.col("cut").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n")))
-            .withColumn("removed_lines", F.coalesce("cut", F.array().cast("array<int>")))
+               .groupBy(F.col("at.doc").alias(found)).agg(F.collect_set(F.struct("at.line", "size")).alias("runs"))
+               .select(found, F.array_sort(F.array_distinct(F.flatten(F.transform(
+                   "runs", lambda r: F.sequence(r["line"], r["line"] + r["size"] - 1))))).alias(cut)))
+    joined = keyed.join(covered, F.col(doc).eqNullSafe(F.col(found)), "left")
+    kept = F.filter(F.split(F.col(text_col), "\n"), lambda _, i: ~F.array_contains(cut, i))
+    return (joined.withColumn(text_col, F.when(F.col(cut).isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n")))
+            .withColumn("removed_lines", F.coalesce(cut, F.array().cast("array<int>")))
             .select(*df.drop("removed_lines").columns, "removed_lines"))
 
 
