@@ -99,14 +99,15 @@ def choose_bins(amount: float, bins: dict[int, dict[int, int]]) -> dict[int, int
     return chosen
 
 
-def mix_documents(df: DataFrame, sources: Column, size: Column, targets, keys: list[str], seed: int = 0) -> DataFrame:
-    """Add ``copies``: how many times the mix takes each document (0 to 3).
+def mix_documents(df: DataFrame, sources: Column, size: Column, targets, keys: list[str], seed: int = 0,
+                  copies_col: str = "copies") -> DataFrame:
+    """Add ``copies_col``: how many times the mix takes each document (0 to 3).
 
     ``sources`` is an array column with the sources of a document; a null in it is a source
     too. ``size`` is its length in words. ``targets`` maps each source's total size to its
     quota: a function from ``{source: size}`` to ``{source: words wanted}``. ``keys`` tell
     documents apart for the seeded choice; rows equal in them are taken alike. Documents
-    without words or sources are taken 0 times; an existing column ``copies`` is replaced.
+    without words or sources are taken 0 times; an existing column of that name is replaced.
     """
     spark = df.sparkSession
     pattern, words, size_class, bin_ = free_names(df, "pattern", "words", "size_class", "bin")
@@ -137,7 +138,7 @@ def mix_documents(df: DataFrame, sources: Column, size: Column, targets, keys: l
     planned = spark.createDataFrame(plan, f"`{pattern}` string, `{size_class}` int, `{whole}` int, `{last}` int")
     copies = F.coalesce(F.col(whole) + (F.col(bin_) < F.col(last)).cast("int"), F.lit(0))
     return (placed.join(F.broadcast(planned), [pattern, size_class], "left")  # a row per pattern and size class
-            .withColumn("copies", copies).drop(pattern, words, size_class, bin_, whole, last))
+            .withColumn(copies_col, copies).drop(pattern, words, size_class, bin_, whole, last))
 
 
 def weighted_targets(sizes: dict, cap: float = MAX_REPEATS) -> dict:

@@ -37,7 +37,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of the weighted source mix; one that the mix takes several times comes as often."""
     (copies,) = free_names(docs, "copies")
-    mixed = mix_documents(docs, F.array("source"), word_count(F.col("text")), weighted_targets, ["doc_id", "text"])
+    mixed = mix_documents(docs, F.array("source"), word_count(F.col("text")), weighted_targets, ["doc_id", "text"], copies_col=copies)
     repeated = mixed.filter(F.col(copies) > 0).withColumn(copies, F.explode(F.array_repeat(F.lit(1), F.col(copies))))
     return repeated.select(docs.columns)
 
