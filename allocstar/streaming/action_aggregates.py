@@ -47,7 +47,7 @@ class MonthAggregateMaintainer:
         return self.spark.read.parquet(path)
 
     def process(self, amounts: DataFrame, batch_id: int) -> None:
-        self.months.begin_batch()
+        self.months.begin_batch(batch_id)
         t = self.wh.t
         staged = stg.stage_resource_actions(amounts, t.alloc_actions, t.alloc_requests, t.alloc_people,
                                             t.lookup_codes, self.wh.process, self.wh.tz)

@@ -61,7 +61,7 @@ class JobFactMaintainer:
 
     def process(self, arrived: DataFrame, batch_id: int) -> None:
         """Add a batch of new files."""
-        self.days.begin_batch()
+        self.days.begin_batch(batch_id)
         feeds = self.normalise(arrived, f"{self.root}/arrived/batch_id={batch_id}")
         day = F.coalesce(F.date_format("submit", "yyyy-MM-dd"), F.lit(NO_DAY))
         jobs = jb.latest_copies(jb.union_job_feeds([r.output for r in feeds.values()]), jb.MORE_COLUMNS).withColumn("submit_day", day)

@@ -17,24 +17,25 @@ class ReplacedPartitions:
     """Partitions of a table whose newest version each batch writes under its own number.
 
     A batch may be repeated after a stop, and then reads the versions before it. So what a
-    batch replaced goes when the next one begins. Only versions of this run are deleted.
+    batch replaced goes when a later one begins. Only versions of this run are deleted.
     """
 
     def __init__(self, spark: SparkSession, table: str, key: str):
         self.spark, self.table, self.key = spark, table.rstrip("/"), key
         self.newest: dict[str, int] = {}
-        self.replaced: list[str] = []
+        self.replaced: list[tuple[int, str]] = []  # the batch that replaced a folder, and the folder
 
-    def begin_batch(self) -> None:
-        """Delete what the batch before replaced."""
-        for path in self.replaced:
-            remove_folder(self.spark, path)
-        self.replaced = []
+    def begin_batch(self, batch_id: int) -> None:
+        """Delete what earlier batches replaced."""
+        for replaced_by, path in self.replaced:
+            if replaced_by < batch_id:
+                remove_folder(self.spark, path)
+        self.replaced = [r for r in self.replaced if r[0] >= batch_id]
 
     def wrote(self, batch_id: int, partitions: Iterable) -> None:
         """Note the partitions that a batch wrote."""
         for partition in partitions:
             old = self.newest.get(partition, batch_id)
             if old != batch_id:
-                self.replaced.append(f"{self.table}/batch_id={old}/{self.key}={partition}")
+                self.replaced.append((batch_id, f"{self.table}/batch_id={old}/{self.key}={partition}"))
             self.newest[partition] = batch_id

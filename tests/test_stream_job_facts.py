@@ -1,5 +1,7 @@
 """Job facts from streamed files equal those of one batch, whatever the order of the files."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,6 +36,23 @@ def test_streamed_facts_equal_the_batch(spark, sf001, scratch, seed=1):
     assert maintainer.rejects().count() == sum(r.rejects.count() for r in jobs.all_feeds(t).values())
 
 
+def test_a_repeated_batch_changes_nothing_and_replaced_days_go(spark, sf001, scratch):
+    """The batches are halves of the log files, added by hand."""
+    t = Tables(spark, sf001)
+    lines = t.log_lines.select("feed", "source_file", "line_no", "line", F.lit(None).cast("long").alias("file_id"), F.lit(None).cast("string").alias("body"))
+    late = F.pmod(F.xxhash64("feed", "source_file"), F.lit(2)) == 1
+    maintainer = jobs.job_fact_maintainer(spark, f"{scratch}/state", t.account_sheets)
+    maintainer.process(lines.where(~late), 0)
+    maintainer.process(lines.where(late), 1)
+    whole = rows(maintainer.facts())
+    maintainer.process(lines.where(late), 1)
+    assert rows(maintainer.facts()) == whole
+    folders = lambda: len(os.listdir(f"{scratch}/state/jobs/batch_id=0"))
+    before = folders()
+    maintainer.process(lines.limit(0), 2)
+    assert folders() < before and rows(maintainer.facts()) == whole
+
+
 def test_a_file_that_breaks_its_rules_stops_the_run(spark, scratch):
     """The lines are made up: a queue that the site doesn't have."""
     lines = [("lonestar6", "2025-06-01.txt", 1, "JobID|User|Account|Start|End|Submit|Partition|Timelimit|JobName|State|NNodes|ReqCPUS|NodeList"),
