@@ -105,6 +105,10 @@ LONESTAR6_QUEUES = {
     "gpu-h100": ("TACC-Lonestar6-GPU", 96, 2),
 }
 
+# Why a record is no job of its feed. Feeds report the first two; the others show only in a traced feed.
+SHORT, UNDECODABLE = "too few fields", "undecodable document"
+SKIPPED, HEADER, OTHER_ACCOUNT, OTHER_QUEUE = "file skipped", "header", "other account", "other queue"
+
 # Canonical 26-field accounting layout.
 CANONICAL_FIELDS = ["jobid", "jobidraw", "cluster", "partition", "qos", "account", "group", "gid", "user", "uid",
                     "submit", "eligible", "start", "end", "elapsed", "exitcode", "state", "nnodes", "ncpus",
@@ -120,16 +124,27 @@ def file_date(source_file: Column, regex: str) -> Column:
     return F.try_to_date(text, "yyyy-M-d")
 
 
-def select_files(rows: DataFrame, regex: str, max_age_days: int, as_of: str, keep_undated: bool) -> DataFrame:
+def _keep(rows: DataFrame, condition: Column, otherwise: str, trace: bool) -> DataFrame:
+    """Drop records that fail a condition and have no ``reason`` yet; with ``trace`` they stay and get one."""
+    undecided = F.col("reason").isNull()
+    if trace:
+        fails = undecided & ~F.coalesce(condition, F.lit(False))
+        return rows.withColumn("reason", F.when(fails, otherwise).otherwise(F.col("reason")))
+    return rows.where(~undecided | condition)
+
+
+def select_files(rows: DataFrame, regex: str, max_age_days: int, as_of: str, keep_undated: bool,
+                 trace: bool = False) -> DataFrame:
     """Keep rows of files dated no more than ``max_age_days`` before ``as_of`` (future dates
     pass); undated names are kept or skipped. ``as_of`` is a UTC wall-clock time text.
-    Adds ``file_date``."""
+    Adds ``file_date`` and an empty ``reason``; with ``trace`` the other rows stay, with a reason."""
     fd = file_date(F.col("source_file"), regex)
     as_of_ts = F.lit(as_of).cast("timestamp_ntz")
     age = F.timestamp_diff("SECOND", fd.cast("timestamp_ntz"), as_of_ts)
     recent = age <= F.lit(max_age_days * 86400)
     keep = F.when(fd.isNull(), F.lit(keep_undated)).otherwise(recent)
-    return rows.withColumn("file_date", fd).where(keep)
+    rows = rows.withColumn("file_date", fd).withColumn("reason", F.lit(None).cast("string"))
+    return _keep(rows, keep, SKIPPED, trace)
 
 
 # ------------------------------------------------------------------ account maps
@@ -187,16 +202,16 @@ def _with_fields(df: DataFrame, fields: Column) -> DataFrame:
     return df.select("*", F.explode(F.array(fields)).alias("fields"))
 
 
-def _normalize_delimited(rows: DataFrame, p: FeedProfile, account_map: DataFrame | None) -> FeedResult:
+def _normalize_delimited(rows: DataFrame, p: FeedProfile, account_map: DataFrame | None, trace: bool) -> FeedResult:
     tok = split_quoted("line") if p.quoted else split_plain("line")
-    df = _with_fields(rows, tok).withColumn("reason", F.when(F.size("fields") < p.min_fields, "too few fields"))
-    rejected = F.col("reason").isNotNull()
+    df = _with_fields(rows, tok)
+    df = df.withColumn("reason", F.coalesce("reason", F.when(F.size("fields") < p.min_fields, SHORT)))
     account = get_field(F.col("fields"), p.account_index)
     if p.account_prefix:
-        df = df.where(rejected | account.startswith(p.account_prefix))
+        df = _keep(df, account.startswith(p.account_prefix), OTHER_ACCOUNT, trace)
     if p.map_sheet:
         df = df.join(sheet_map(account_map, p.map_sheet), account == F.col("_key"), "left")
-        df = df.where(rejected | F.col("_key").isNotNull())
+        df = _keep(df, F.col("_key").isNotNull(), OTHER_ACCOUNT, trace)
     arr = F.col("fields")
     if p.overflow_width:
         arr = _repair_overflow(arr, p.overflow_width)
@@ -208,7 +223,7 @@ def _normalize_delimited(rows: DataFrame, p: FeedProfile, account_map: DataFrame
     if p.route == "anvil":
         acct = F.concat(F.lit("NAIRR"), F.substring(get_field(F.col("fields"), 5), 3, 6))
         df = df.withColumn("fields", F.transform("fields", lambda x, i: F.when(i == 5, acct).otherwise(x)))
-    df = df.withColumn("resource", _route(p, F.col("fields"))).where(rejected | F.col("resource").isNotNull())
+    df = _keep(df.withColumn("resource", _route(p, F.col("fields"))), F.col("resource").isNotNull(), OTHER_QUEUE, trace)
     record = F.col("line") if p.kind == "lines" else F.slice("fields", 1, 26).alias("fields")
     return FeedResult(df.select(F.lit(p.feed).alias("feed"), "resource", "source_file", "line_no", record, "file_date",
                                 "reason"))
@@ -216,27 +231,33 @@ def _normalize_delimited(rows: DataFrame, p: FeedProfile, account_map: DataFrame
 
 # ------------------------------------------------------------------ headered feed (lonestar6)
 
-def _normalize_headered(rows: DataFrame, p: FeedProfile) -> FeedResult:
-    """Each file's first line names its fields; records become the canonical 26 fields."""
+def _normalize_headered(rows: DataFrame, p: FeedProfile, trace: bool) -> FeedResult:
+    """Each file's first line names its fields; records become the canonical 26 fields.
+
+    Without a first line no field has a name, so no record of such a file counts as the programme's.
+    """
     headers = rows.where(F.col("line_no") == 1).select(
         "source_file", split_quoted("line").alias("_header"))
-    data = rows.where((F.col("line_no") > 1) & (F.col("line") != "")).join(headers, "source_file")
-    data = _with_fields(data, split_quoted("line"))
+    data = _keep(_keep(rows, F.col("line_no") > 1, HEADER, trace), F.col("line") != "", SHORT, trace)
+    data = _with_fields(data.join(headers, "source_file", "left" if trace else "inner"), split_quoted("line"))
 
     def named(name: str) -> Column:
         return F.get(F.col("fields"), F.array_position(F.col("_header"), F.lit(name)).cast("int") - 1)
 
     account = named("Account")
-    data = data.withColumn("reason", F.when(F.size("fields") < F.size("_header"), "too few fields"))
-    rejected = F.col("reason").isNotNull()
-    data = data.where(rejected | account.startswith(p.account_prefix))
+    data = data.withColumn("reason", F.coalesce("reason", F.when(F.size("fields") < F.size("_header"), SHORT)))
+    data = _keep(data, account.startswith(p.account_prefix), OTHER_ACCOUNT, trace)
     queue = named("Partition")
     specs = F.create_map(*[x for q, (res, cores, gpus) in LONESTAR6_QUEUES.items()
                            for x in (F.lit(q), F.struct(F.lit(res).alias("resource"), F.lit(cores).alias("cores"),
                                                         F.lit(gpus).alias("gpus")))])
     spec = F.try_element_at(specs, queue)
-    data = fail_when(data.withColumn("_spec", spec), ~rejected & F.col("_spec").isNull(),
-                     F.concat(F.lit("unknown lonestar6 queue: "), F.coalesce(queue, F.lit("<missing>"))))
+    data = data.withColumn("_spec", spec)
+    if trace:
+        data = _keep(data, F.col("_spec").isNotNull(), OTHER_QUEUE, trace)
+    else:
+        data = fail_when(data, F.col("reason").isNull() & F.col("_spec").isNull(),
+                         F.concat(F.lit("unknown lonestar6 queue: "), F.coalesce(queue, F.lit("<missing>"))))
     nodes = named("NNodes").try_cast("bigint")
     start_txt, end_txt = named("Start"), named("End")
     fmt = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"
@@ -269,15 +290,16 @@ def parse_documents(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_jobs", F.from_json("body", "struct<jobs: array<string>>")["jobs"])
 
 
-def _normalize_json(rows: DataFrame, p: FeedProfile, account_map: DataFrame | None) -> FeedResult:
+def _normalize_json(rows: DataFrame, p: FeedProfile, account_map: DataFrame | None, trace: bool) -> FeedResult:
     docs = parse_documents(rows)
     bad = F.col("_jobs").isNull()
-    if p.on_corrupt == "fail":
+    if p.on_corrupt == "fail" and not trace:
         docs = fail_when(docs, bad, F.concat(F.lit("undecodable JSON job file: "), F.col("source_file")))
-    docs = docs.withColumn("reason", F.when(bad, "undecodable document"))
+    docs = docs.withColumn("reason", F.coalesce("reason", F.when(bad, UNDECODABLE)))
     rejected = F.col("reason").isNotNull()
+    # a document that is left out stays one record
     jobs = docs.select("file_id", "source_file", "file_date", "reason",
-                       F.posexplode_outer("_jobs").alias("position", "_text"))
+                       F.posexplode_outer(F.when(~rejected, F.col("_jobs"))).alias("position", "_text"))
     jobs = jobs.where(rejected | F.col("position").isNotNull())
     jobs = jobs.withColumn("_m", F.expr("try_variant_get(parse_json(_text), '$', 'map<string,variant>')"))
     account = F.expr("cast(_m['account'] as string)")
@@ -287,7 +309,7 @@ def _normalize_json(rows: DataFrame, p: FeedProfile, account_map: DataFrame | No
     if p.map_sheet:
         key = F.substring(account, 1, p.charge_chars) if p.charge_chars else account
         jobs = jobs.join(sheet_map(account_map, p.map_sheet), key == F.col("_key"), "left")
-        jobs = jobs.where(rejected | F.col("_key").isNotNull())
+        jobs = _keep(jobs, F.col("_key").isNotNull(), OTHER_ACCOUNT, trace)
         edits["account"] = F.col("_project")
     resource = F.substring(account, 6, 1 << 30) if p.route == "delta" else F.lit(p.resource)
     jobs = jobs.withColumn("resource", resource)
@@ -309,22 +331,24 @@ def _normalize_json(rows: DataFrame, p: FeedProfile, account_map: DataFrame | No
 # ------------------------------------------------------------------ entry point
 
 def normalize_feed(rows: DataFrame, profile: FeedProfile, as_of: str, account_map: DataFrame | None = None,
-                   feed_filter: bool = True) -> FeedResult:
+                   feed_filter: bool = True, trace: bool = False) -> FeedResult:
     """Normalise one site's raw rows by its profile.
 
     ``rows`` are log lines or JSON documents (``feed`` column optional when
     ``feed_filter`` is False). ``as_of`` is the UTC wall-clock run time, e.g.
     ``"2025-07-01 00:00:00"``. Returns the feed rows (with
-    ``file_date``) and the rejects.
+    ``file_date``) and the rejects. With ``trace`` every delivered record stays among the
+    ``records``, with the reason why it is no job of the feed, and unreadable documents and
+    unknown queues don't fail the run.
     """
     if feed_filter and "feed" in rows.columns:
         rows = rows.where(F.col("feed") == profile.feed)
-    rows = select_files(rows, profile.file_regex, profile.max_age_days, as_of, profile.keep_undated)
+    rows = select_files(rows, profile.file_regex, profile.max_age_days, as_of, profile.keep_undated, trace)
     if profile.kind == "json":
-        return _normalize_json(rows, profile, account_map)
+        return _normalize_json(rows, profile, account_map, trace)
     if profile.kind == "headered":
-        return _normalize_headered(rows, profile)
-    return _normalize_delimited(rows, profile, account_map)
+        return _normalize_headered(rows, profile, trace)
+    return _normalize_delimited(rows, profile, account_map, trace)
 
 
 def _readable(text) -> Column:

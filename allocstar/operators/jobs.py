@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from allocstar.functions.dates import epoch_seconds_wall_clock, month_id, parse_wall_clock, period_id
 from allocstar.functions.text import get_field, split_plain
+from allocstar.operators.feeds import SHORT, UNDECODABLE
 from allocstar.operators.ordering import with_group_position
 from allocstar.operators.realm import with_members
 
@@ -31,7 +32,7 @@ def gpus_from_tres(alloc: Column, req: Column) -> Column:
                       F.lit(0).cast("bigint"))
 
 
-def typed_from_fields(df: DataFrame, fields: Column, seq: Column) -> DataFrame:
+def typed_from_fields(df: DataFrame, fields: Column, seq: Column, carried: tuple[str, ...] = ()) -> DataFrame:
     """Typed job rows from canonical 26-field records."""
     f = lambda i: get_field(fields, i)
     return df.select(
@@ -40,15 +41,15 @@ def typed_from_fields(df: DataFrame, fields: Column, seq: Column) -> DataFrame:
         F.lower(f(5)).alias("account"), f(8).alias("user"), f(3).alias("queue"), f(16).alias("state"),
         f(17).try_cast("bigint").alias("nodes"), f(18).try_cast("bigint").alias("cores"),
         gpus_from_tres(f(22), f(21)).alias("gpus"), f(4).alias("qos"), f(24).alias("node_list"),
-        "file_date", "source_file", seq.alias("seq"))
+        "file_date", "source_file", seq.alias("seq"), *carried)
 
 
-def typed_from_lines(feed: DataFrame) -> DataFrame:
-    return typed_from_fields(feed, split_plain("line"), F.col("line_no").cast("bigint"))
+def typed_from_lines(feed: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
+    return typed_from_fields(feed, split_plain("line"), F.col("line_no").cast("bigint"), carried)
 
 
-def typed_from_records(feed: DataFrame) -> DataFrame:
-    return typed_from_fields(feed, F.col("fields"), F.col("line_no").cast("bigint"))
+def typed_from_records(feed: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
+    return typed_from_fields(feed, F.col("fields"), F.col("line_no").cast("bigint"), carried)
 
 
 def node_count(nodes: Column) -> Column:
@@ -70,7 +71,7 @@ def node_count(nodes: Column) -> Column:
     return F.when(nodes.isNull(), F.lit(None).cast("bigint")).otherwise(total)
 
 
-def typed_from_json(feed: DataFrame) -> DataFrame:
+def typed_from_json(feed: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
     """Typed job rows from JSON job texts: epoch times as UTC wall clock, allocated TRES."""
     v = F.parse_json(F.col("job"))
     get = lambda path, t: F.try_variant_get(v, path, t)
@@ -89,16 +90,16 @@ def typed_from_json(feed: DataFrame) -> DataFrame:
         F.get(cpu, 0)["count"].alias("cores"),
         F.coalesce(F.get(gpu, 0)["count"], F.lit(0).cast("bigint")).alias("gpus"),
         get("$.qos", "string").alias("qos"), get("$.nodes", "string").alias("node_list"),
-        "file_date", "source_file", F.col("position").cast("bigint").alias("seq"))
+        "file_date", "source_file", F.col("position").cast("bigint").alias("seq"), *carried)
 
 
-def typed_feed(feed: DataFrame) -> DataFrame:
-    """Type one normalised feed, whatever its shape (lines, fields or JSON jobs)."""
+def typed_feed(feed: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
+    """Type one normalised feed, whatever its shape (lines, fields or JSON jobs); ``carried`` columns stay as they are."""
     if "job" in feed.columns:
-        return typed_from_json(feed)
+        return typed_from_json(feed, carried)
     if "fields" in feed.columns:
-        return typed_from_records(feed)
-    return typed_from_lines(feed)
+        return typed_from_records(feed, carried)
+    return typed_from_lines(feed, carried)
 
 
 def union_job_feeds(feeds: list[DataFrame]) -> DataFrame:
@@ -131,6 +132,35 @@ def job_facts(typed: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
     return with_durations(latest_copies(typed, more)).select(*JOB_COLUMNS, *more)
 
 
+#: What the ledger calls a feed's reasons; other reasons keep their names.
+LEDGER_NAMES = {SHORT: "too short", UNDECODABLE: "unreadable"}
+
+
+def record_outcomes(traced: DataFrame) -> DataFrame:
+    """Each record of a traced feed with its reason and what decides between copies of its job."""
+    return typed_feed(traced, ("feed", "reason")).select("feed", "reason", "resource", "job_id", "submit", *COPY_ORDER)
+
+
+def ingest_ledger(records: DataFrame) -> DataFrame:
+    """How many records of each file were loaded, repeated another copy or were left out, and why.
+
+    A job counts as loaded in the file whose copy the job facts keep. Counting the kept copies
+    and all copies of a file apart leaves one row a job in the only large shuffle.
+    """
+    jobs = F.col("reason").isNull()
+    files = records.groupBy("feed", "source_file", "reason").agg(F.count("*").alias("delivered"))
+    kept = (records.where(jobs).groupBy("resource", "job_id", "submit").agg(F.max(F.struct(*COPY_ORDER, "feed")).alias("copy"))
+            .groupBy("copy.feed", "copy.source_file").agg(F.count("*").alias("loaded")))
+    names = F.create_map(*[F.lit(x) for pair in LEDGER_NAMES.items() for x in pair])
+    left_out = files.where(~jobs).select("feed", "source_file", F.coalesce(F.try_element_at(names, "reason"), "reason").alias("outcome"),
+                                         F.col("delivered").alias("records"))
+    loaded = F.coalesce("loaded", F.lit(0))
+    split = files.where(jobs).join(kept, ["feed", "source_file"], "left").select(
+        "feed", "source_file", F.explode(F.create_map(F.lit("loaded"), loaded, F.lit("repeat"), F.col("delivered") - loaded))
+        .alias("outcome", "records"))
+    return left_out.unionByName(split.where("records > 0"))
+
+
 def with_durations(jobs: DataFrame) -> DataFrame:
     """Add wall and wait seconds."""
     return (jobs.withColumn("wall_seconds", F.timestamp_diff("SECOND", "start", "end"))

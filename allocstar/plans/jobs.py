@@ -40,13 +40,13 @@ def account_map(t: Tables) -> DataFrame:
     return fd.build_account_map(t.account_sheets)
 
 
-def run_feed(t: Tables, feed: str, as_of: str = AS_OF, amap: DataFrame | None = None) -> fd.FeedResult:
-    """One site's feed; ``amap`` is an account map that several feeds share."""
+def run_feed(t: Tables, feed: str, as_of: str = AS_OF, amap: DataFrame | None = None, trace: bool = False) -> fd.FeedResult:
+    """One site's feed; ``amap`` is an account map that several feeds share, ``trace`` keeps what the feed leaves out."""
     p = fd.PROFILES[feed]
     source = t.json_logs if p.kind == "json" else t.log_lines
     if p.map_sheet and amap is None:
         amap = account_map(t)
-    return fd.normalize_feed(source, p, as_of, amap)
+    return fd.normalize_feed(source, p, as_of, amap, trace=trace)
 
 
 def _write_site_files(t: Tables, records: list[DataFrame], root: str) -> None:
@@ -161,9 +161,9 @@ def project_map_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ job facts
 
-def all_feeds(t: Tables, as_of: str = AS_OF) -> dict[str, fd.FeedResult]:
+def all_feeds(t: Tables, as_of: str = AS_OF, trace: bool = False) -> dict[str, fd.FeedResult]:
     amap = account_map(t)
-    return {feed: run_feed(t, feed, as_of, amap) for feed in FEED_ORDER}
+    return {feed: run_feed(t, feed, as_of, amap, trace) for feed in FEED_ORDER}
 
 
 def typed_jobs(t: Tables, as_of: str = AS_OF) -> DataFrame:
@@ -188,6 +188,16 @@ def stored_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _publish_facts(spark, tables_dir, typed_jobs(Tables(spark, tables_dir))) if newest is None else newest
 
 
+def ingest_ledger(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """What became of every log line and job record that the sites delivered.
+
+    The logs are parsed once, into a small table of reasons and job keys that both counts read.
+    """
+    traced = all_feeds(Tables(spark, tables_dir), as_of, trace=True)
+    outcomes = _union([jb.record_outcomes(result.records) for result in traced.values()])
+    return jb.ingest_ledger(publish(outcomes, work_dir(spark, tables_dir, "jobs", "record_outcomes")))
+
+
 def frontera_gpu_backfill(spark: SparkSession, tables_dir: str, staged_max_id: int = 0) -> DataFrame:
     t = Tables(spark, tables_dir)
     frontera = jb.job_facts(jb.typed_feed(run_feed(t, "frontera").output))
