@@ -3,6 +3,10 @@
 A seed is a mask over ten tokens that ignores some positions, so a passage still hits
 after words in those positions were replaced. Hits of a document and a benchmark item
 on the same diagonal are verified by counting equal tokens around them.
+
+Places of one seed that lie close together count as one stretch, in documents and items.
+A text that repeats a word or a short phrase thousands of times then joins as a few rows,
+which stand for a band of neighbouring diagonals; all of them are verified.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from allocstar.llm.common import free_names, read_table, row_key, stored
@@ -27,6 +31,8 @@ SPAN = len(MASKS[0])
 OVERLAP, EQUAL = 13, 0.8
 #: Bits of the filter that keeps hopeless document seeds out of the join; its size is fixed.
 FILTER_BITS = 1 << 26
+#: Tokens that are compared at once.
+CELLS = 1 << 21
 
 
 def tokens(text: str | None) -> np.ndarray:
@@ -62,6 +68,15 @@ def seeds(words: np.ndarray, masks: Sequence[str] = MASKS) -> tuple[np.ndarray,
     return np.concatenate(hashes), np.concatenate(places)
 
 
+def stretches(hashes: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Seed, first and last place of each stretch in which a seed comes back within a mask's length."""
+    order = np.lexsort((places, hashes))
+    hashes, places = hashes[order], places[order]
+    ends = (hashes[1:] != hashes[:-1]) | (places[1:] - places[:-1] > SPAN)
+    first, last = np.flatnonzero(np.r_[True, ends][:len(places)]), np.flatnonzero(np.r_[ends, True][:len(places)])
+    return hashes[first], places[first], places[last]
+
+
 def _places(seed: Column) -> list[Column]:
     """The two bits of the filter that stand for a seed."""
     return [seed.bitwiseAND(FILTER_BITS - 1), F.shiftright(seed, 32).bitwiseAND(FILTER_BITS - 1)]
@@ -103,21 +118,22 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
 
     A passage is an overlap of at least 13 tokens, or a whole item of 10 to 12, with at
     least 80% equal tokens in their places, or a shorter item word for word; case and punctuation don't matter. Returns one
-    row for each document, item and place: ``id``, ``row_key`` (a hash of id and text),
+    row for each document, item and passage: ``id``, ``row_key`` (a hash of id and text),
     ``item_id``, ``start`` (the token of the document where the item begins, below 0 if the
-    item's start is cut off) and ``equal_tokens``. Equal benchmark texts count as one, under
+    item's start is cut off) and ``equal_tokens``. Where an item fits at several neighbouring
+    places, as in a text of one repeated word, the best one stands for all (ties: the first). Equal benchmark texts count as one, under
     their smallest id. Null and empty texts hold nothing.
     """
     spark = docs.sparkSession
     items = stored(_benchmark_tokens(benchmark, "item_id", "text"), "benchmark_tokens")
 
-    @F.pandas_udf("array<struct<seed: long, at: int>>")
+    @F.pandas_udf("array<struct<seed: long, first: int, last: int>>")
     def seeded(words: pd.Series) -> pd.Series:
-        return words.map(lambda w: [(int(h), int(at)) for h, at in zip(*seeds(
-            np.asarray(w), MASKS if len(w) >= OVERLAP else short_masks(len(w))))])
+        return words.map(lambda w: [tuple(map(int, stretch)) for stretch in zip(*stretches(*seeds(
+            np.asarray(w), MASKS if len(w) >= OVERLAP else short_masks(len(w)))))])
 
     wanted = stored(items.select("item_id", F.explode(seeded("item")).alias("s"))
-                    .select("s.seed", "item_id", F.col("s.at").alias("item_at")), "benchmark_seeds")
+                    .select("s.seed", "item_id", F.col("s.first").alias("item_first"), F.col("s.last").alias("item_last")), "benchmark_seeds")
     shared = spark.sparkContext.broadcast(_build_filter(wanted))
     short = items.select(F.size("item").alias("length")).filter(F.col("length") < OVERLAP).distinct().collect()
     masks = [*MASKS, *(mask for r in short for mask in short_masks(r["length"]))]
@@ -131,41 +147,56 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
                 found, places = seeds(words, masks)
                 maybe = _in_filter(known, found)
                 if maybe.any():
-                    rows.append((id_, key, words, found[maybe], places[maybe]))
-            yield pd.DataFrame(rows, columns=["id", "row_key", "words", "seeds", "places"])
+                    rows.append((id_, key, words, *stretches(found[maybe], places[maybe])))
+            yield pd.DataFrame(rows, columns=["id", "row_key", "words", "seeds", "firsts", "lasts"])
 
     keyed = docs.select(F.col(id_col).cast("string").alias("id"), row_key(id_col, text_col).alias("row_key"),
                         F.col(text_col).alias("text"))
     kind = docs.schema[id_col].dataType
     suspects = stored(keyed.mapInPandas(
-        hits, "id string, row_key long, words array<long>, seeds array<long>, places array<int>"), "seed_hits")
-    diagonals = (suspects.select("row_key", F.explode(F.arrays_zip("seeds", "places")).alias("hit"))
-                 .select("row_key", F.col("hit.seeds").alias("seed"), F.col("hit.places").alias("place"))
-                 .join(wanted, "seed").select("row_key", "item_id", (F.col("place") - F.col("item_at")).alias("start")).distinct())
+        hits, "id string, row_key long, words array<long>, seeds array<long>, firsts array<int>, lasts array<int>"), "seed_hits")
+    hit = suspects.select("row_key", F.explode(F.arrays_zip("seeds", "firsts", "lasts")).alias("hit")).select(
+        "row_key", F.col("hit.seeds").alias("seed"), "hit.firsts", "hit.lasts")
+    ranges = hit.join(wanted, "seed").select("row_key", "item_id", (F.col("firsts") - F.col("item_last")).alias("low"),
+                                             (F.col("lasts") - F.col("item_first")).alias("high"))
+    # Ranges of diagonals that overlap or touch become one band.
+    earlier = Window.partitionBy("row_key", "item_id").orderBy("low", "high")
+    apart = F.col("low") > F.max("high").over(earlier.rowsBetween(Window.unboundedPreceding, -1)) + 1
+    bands = (ranges.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("band", F.sum("apart").over(
+        earlier.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .groupBy("row_key", "item_id", "band").agg(F.min("low").alias("low"), F.max("high").alias("high")))
     # Only the part of the document beside the item goes into the comparison.
-    first = F.greatest("start", F.lit(0))
-    beside = F.slice("words", first + 1, F.greatest(F.size("item") + F.least("start", F.lit(0)), F.lit(0)))
+    first = F.greatest("low", F.lit(0))
+    beside = F.slice("words", first + 1, F.greatest(F.col("high") + F.size("item") - first, F.lit(0)))
     texts = suspects.select("id", "row_key", "words").dropDuplicates(["row_key"])
-    aligned = (diagonals.join(items, "item_id").join(texts, "row_key")
-               .select("id", "row_key", "item_id", "start", "item", beside.alias("beside")))
+    aligned = (bands.join(items, "item_id").join(texts, "row_key")
+               .select("id", "row_key", "item_id", "low", "high", "item", beside.alias("beside")))
 
-    @F.pandas_udf("int")
-    def equal_tokens(item: pd.Series, beside: pd.Series, start: pd.Series) -> pd.Series:
-        return pd.Series([_best_overlap(*x) for x in zip(item, beside, start)], dtype="int32")
+    @F.pandas_udf("start int, equal_tokens int")
+    def best(item: pd.Series, beside: pd.Series, low: pd.Series, high: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([_best_overlap(*x) for x in zip(item, beside, low, high)], columns=["start", "equal_tokens"])
 
-    return (aligned.withColumn("equal_tokens", equal_tokens("item", "beside", "start")).filter("equal_tokens > 0")
-            .select(F.col("id").cast(kind).alias("id"), "row_key", "item_id", "start", "equal_tokens"))
+    return (aligned.withColumn("best", best("item", "beside", "low", "high")).filter("best.equal_tokens > 0")
+            .select(F.col("id").cast(kind).alias("id"), "row_key", "item_id", "best.start", "best.equal_tokens"))
 
 
-def _best_overlap(item: np.ndarray, beside: np.ndarray, start: int) -> int:
-    """Equal tokens along the diagonal if some stretch of it is an overlap, else 0."""
-    lead = max(0, -start)
-    same = np.zeros(len(item), dtype=np.int64)
-    part = np.asarray(beside)
-    same[lead:lead + len(part)] = np.asarray(item)[lead:lead + len(part)] == part
+def _best_overlap(item: np.ndarray, beside: np.ndarray, low: int, high: int) -> tuple[int, int]:
+    """The diagonal from ``low`` to ``high`` with most equal tokens among those that hold an overlap, and their number (else 0)."""
+    item, lead = np.asarray(item), max(0, -low)
+    text = np.full(high - low + len(item), -1, dtype=np.int64)
+    text[lead:lead + len(beside)] = beside
     width = min(OVERLAP, len(item))
-    sums = np.concatenate([[0], np.cumsum(same)])
-    return int(sums[-1]) if (sums[width:] - sums[:-width]).max() >= (EQUAL if width >= SPAN else 1) * width else 0
+    needed = (EQUAL if width >= SPAN else 1) * width
+    diagonals, found = np.lib.stride_tricks.sliding_window_view(text, len(item)), (low, 0)
+    step = max(1, CELLS // len(item))
+    for i in range(0, len(diagonals), step):
+        same = diagonals[i:i + step] == item
+        sums = np.zeros((len(same), len(item) + 1), dtype=np.int32)
+        np.cumsum(same, axis=1, out=sums[:, 1:])
+        equal = np.where((sums[:, width:] - sums[:, :-width]).max(axis=1) >= needed, sums[:, -1], 0)
+        if equal.max() > found[1]:
+            found = low + i + int(equal.argmax()), int(equal.max())
+    return found
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -51,3 +51,42 @@ def test_short_items_count_word_for_word(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     benchmark = spark.createDataFrame([(0, "Which river is the longest?"), (1, "")], "item_id long, text string")
     assert sorted(r["doc_id"] for r in drop_contaminated(docs, benchmark).collect()) == [1, 2]
+
+
+def overlaps_by_hand(texts, items):
+    """Every document and item with an overlap, by comparing all places."""
+    found = set()
+    for d, text in texts.items():
+        for i, item in items.items():
+            width = min(13, len(item))
+            needed = (0.8 if width >= 10 else 1) * width
+            for start in range(-len(item) + 1, len(text)):
+                same = [0 <= start + k < len(text) and text[start + k] == w for k, w in enumerate(item)]
+                if any(sum(same[k:k + width]) >= needed for k in range(len(item) - width + 1)):
+                    found.add((d, i))
+                    break
+    return found
+
+
+def test_equals_a_comparison_of_all_places(spark):
+    rng = random.Random(5)
+    few = lambda n, words: [f"w{rng.randrange(words)}" for _ in range(n)]
+    items = {i: few(rng.choice([3, 9, 11, 13, 20, 45]), 400) for i in range(25)}
+    items |= {100: ["a"] * 30, 101: ["a", "b"] * 10, 102: ["a"] * 9 + ["b"] * 9}
+    texts = {i: few(60, 400) for i in range(20)}
+    for i in range(20, 60):
+        item = items[rng.randrange(25)]
+        cut = item[rng.randrange(4):len(item) - rng.randrange(4)]
+        texts[i] = few(rng.randrange(30), 400) + [w if rng.random() > 0.1 else "other" for w in cut] + few(20, 400)
+    texts |= {60: ["a"] * 50, 61: ["a", "b"] * 20, 62: ["a", "b", "c"] * 20, 63: ["b"] * 5 + ["a"] * 12, 64: ["a"] * 20 + ["b"] * 20, 65: []}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()], "item_id long, text string")
+    found = benchmark_overlaps(docs, benchmark).collect()
+    assert {(r["id"], r["item_id"]) for r in found} == overlaps_by_hand(texts, items)
+
+
+def test_a_repeated_word_is_one_passage(spark):
+    docs = spark.createDataFrame([(1, "same " * 100000), (2, "to and fro " * 30000), (3, "x same y")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "same " * 50), (2, "to and fro " * 15)], "item_id long, text string")
+    found = benchmark_overlaps(docs, benchmark).collect()
+    assert sorted((r["id"], r["item_id"], r["start"], r["equal_tokens"]) for r in found) == [(1, 1, 0, 50), (2, 2, 0, 45)]
