@@ -5,6 +5,9 @@ pattern (the set of sources they belong to), and the words of each pattern are r
 to source quotas. Taking a pattern's words a second or third time costs more each
 time, so the flow repeats text only where a quota can't be met with new text. Seeded
 documents of each pattern then fill the routed amount.
+
+The flow needs one total per pattern. Which documents fill an amount is worked out for all
+patterns side by side, from sums over bins of documents.
 """
 
 from __future__ import annotations
@@ -12,10 +15,11 @@ from __future__ import annotations
 from collections import defaultdict
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from allocstar.llm.common import free_names, read_table, word_count
+from allocstar.llm.common import free_names, read_table, stored, word_count
 
 #: Documents of one pattern and size class are dealt over so many bins by a seeded hash.
 BINS = 128
@@ -35,9 +39,30 @@ class Arc:
 def route(supply: dict[str, int], members: dict[str, list], quotas: dict, repeats: int = MAX_REPEATS) -> dict[str, int]:
     """Words to take from each pattern, repeats counted, so that quotas are met at least cost.
 
-    Successive shortest augmenting paths. The network has one node per pattern and
-    source, so its size follows the mix, not the corpus.
+    Patterns without a common source, even through others, don't compete, so each such
+    group has a flow of its own. The work follows the overlap of the sources, not their number.
     """
+    group = {}  # a source leads to another one of its group; the last one stands for all
+
+    def top(source):
+        while group.setdefault(source, source) != source:
+            group[source] = source = group[group[source]]
+        return source
+
+    for p in supply:
+        for source in members[p]:
+            group[top(source)] = top(members[p][0])
+    together, flow = defaultdict(list), {}
+    for p in supply:
+        together[top(members[p][0])].append(p)
+    for patterns in together.values():
+        sources = dict.fromkeys(s for p in patterns for s in members[p])
+        flow |= _cheapest_flow({p: supply[p] for p in patterns}, members, {s: quotas[s] for s in sources if s in quotas}, repeats)
+    return flow
+
+
+def _cheapest_flow(supply: dict[str, int], members: dict[str, list], quotas: dict, repeats: int) -> dict[str, int]:
+    """Minimum-cost flow by successive shortest augmenting paths over one node per pattern and source."""
     arcs: dict[object, list[Arc]] = defaultdict(list)
 
     def connect(tail, head, room: int, cost: int) -> Arc:
@@ -116,29 +141,31 @@ def mix_documents(df: DataFrame, sources: Column, size: Column, targets, keys: l
               .withColumn(words, size)
               .withColumn(size_class, F.when(F.col(words) > 0, F.length(F.bin(words))))
               .withColumn(bin_, F.pmod(F.xxhash64(F.lit(seed), *[F.col(k) for k in keys]), F.lit(BINS)).cast("int")))
-    sums = (placed.filter((F.col(words) > 0) & (F.size(sources) > 0))
-            .groupBy(pattern, size_class, bin_)
-            .agg(F.sum(words).alias("total"), F.any_value(sorted_sources).alias("members")).collect())
-
-    bins: dict[str, dict[int, dict[int, int]]] = defaultdict(lambda: defaultdict(dict))
-    members, source_sizes = {}, defaultdict(int)
-    for row in sums:
-        bins[row[0]][row[1]][row[2]] = row["total"]
-        members[row[0]] = row["members"]
+    sums = stored(placed.filter((F.col(words) > 0) & (F.size(sources) > 0))
+                  .groupBy(F.col(pattern).alias("pattern"), F.col(size_class).alias("size_class"), F.col(bin_).alias("bin"))
+                  .agg(F.sum(words).alias("total"), F.any_value(sorted_sources).alias("members")), "mix_bins")
+    totals = sums.groupBy("pattern").agg(F.sum("total").alias("total"), F.any_value("members").alias("members")).collect()  # a row per pattern
+
+    source_sizes = defaultdict(int)
+    for row in totals:
         for source in row["members"]:
             source_sizes[source] += row["total"]
-    supply = {p: sum(sum(sizes.values()) for sizes in classes.values()) for p, classes in sorted(bins.items())}
-    flow = route(supply, members, {s: round(q) for s, q in targets(dict(source_sizes)).items()})
-
-    plan = []
-    for p, amount in flow.items():
-        whole, rest = divmod(amount, supply[p])
-        plan += [(p, c, whole, last) for c, last in choose_bins(rest, bins[p]).items()]
-    whole, last = free_names(placed, "whole", "last_bin")
-    planned = spark.createDataFrame(plan, f"`{pattern}` string, `{size_class}` int, `{whole}` int, `{last}` int")
+    supply = {row["pattern"]: row["total"] for row in sorted(totals)}
+    flow = route(supply, {row["pattern"]: row["members"] for row in totals}, {s: round(q) for s, q in targets(dict(source_sizes)).items()})
+    amounts = spark.createDataFrame([(p, *divmod(amount, supply[p])) for p, amount in flow.items()], "pattern string, whole int, rest long")
+
+    def choose(of_pattern: pd.DataFrame) -> pd.DataFrame:
+        bins = {c: dict(zip(same["bin"], same["total"])) for c, same in of_pattern.groupby("size_class")}
+        first = of_pattern.iloc[0]
+        return pd.DataFrame([(first["pattern"], c, first["whole"], last) for c, last in choose_bins(first["rest"], bins).items()],
+                            columns=["p", "c", "w", "l"])
+
+    # At most one row for each size class and bin goes into a group.
+    whole, last, p, c = free_names(placed, "whole", "last_bin", "planned_pattern", "planned_class")
+    plan = stored(sums.drop("members").join(amounts, "pattern").groupBy("pattern").applyInPandas(choose, "p string, c int, w int, l int"), "mix_plan")
     copies = F.coalesce(F.col(whole) + (F.col(bin_) < F.col(last)).cast("int"), F.lit(0))
-    return (placed.join(F.broadcast(planned), [pattern, size_class], "left")  # a row per pattern and size class
-            .withColumn(copies_col, copies).drop(pattern, words, size_class, bin_, whole, last))
+    return (placed.join(plan.toDF(p, c, whole, last), (F.col(pattern) == F.col(p)) & (F.col(size_class) == F.col(c)), "left")
+            .withColumn(copies_col, copies).drop(pattern, words, size_class, bin_, whole, last, p, c))
 
 
 def weighted_targets(sizes: dict, cap: float = MAX_REPEATS) -> dict:
@@ -170,5 +197,5 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     listed = spark.createDataFrame([(s, sizes[s], float(t)) for s, t in targets.items()],
                                    "name string, source_size long, target double")
     mixed = mix_documents(docs, F.array("source"), F.col("size"), lambda _: targets, ["doc_id", "text_hash"])
-    return (mixed.join(F.broadcast(listed), F.col("source").eqNullSafe(F.col("name")))  # a row per source
+    return (mixed.join(listed, F.col("source").eqNullSafe(F.col("name")))
             .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")))

@@ -18,6 +18,15 @@ def test_flow_cost_is_the_least_of_all_ways():
     assert cost(flow) == min(map(cost, ways))
 
 
+def test_flows_of_sources_that_share_nothing_stay_apart():
+    n = 50_000
+    supply = {f"p{i}": 10 for i in range(n)} | {"joint": 10}
+    members = {f"p{i}": [i] for i in range(n)} | {"joint": [0, 1]}
+    flow = route(supply, members, {i: 12 for i in range(n)})
+    assert flow["p0"] + flow["p1"] + flow["joint"] == 24 and flow["joint"] >= 4
+    assert {flow[f"p{i}"] for i in range(2, n)} == {12}
+
+
 def test_targets_share_all_words_by_weight_up_to_the_cap():
     assert weighted_targets({"b": 100, "a": 100, None: 100}) == {"a": 50.0, "b": 100.0, None: 150.0}
     capped = weighted_targets({"a": 300, "b": 10, "c": 20})
@@ -36,3 +45,12 @@ def test_overlapping_sources_meet_their_targets_with_odd_rows(spark):
     assert {r["copies"] for r in got if r["doc_id"] is not None and r["doc_id"] < 0} == {0}
     assert max(r["copies"] for r in got) <= 3
     assert mix_documents(df.limit(0), F.col("sources"), F.col("words"), lambda s: {}, ["doc_id"]).count() == 0
+
+
+def test_each_of_many_sources_comes_near_its_target(spark):
+    docs = spark.range(60_000).select("id", (F.col("id") % 3000).cast("string").alias("source"), F.lit(10).alias("words"))
+    mixed = mix_documents(docs, F.array("source"), F.col("words"), lambda sizes: {s: n * 1.5 for s, n in sizes.items()}, ["id"])
+    taken = mixed.groupBy("source").agg(F.sum(F.col("words") * F.col("copies")).alias("taken")).collect()
+    # a source of 20 documents can miss by half of the few that share a bin
+    assert len(taken) == 3000 and max(abs(r["taken"] - 300) for r in taken) <= 20
+    assert abs(sum(r["taken"] for r in taken) - 900_000) < 9_000
