@@ -31,8 +31,10 @@ SPAN = len(MASKS[0])
 OVERLAP, EQUAL = 13, 0.8
 #: Bits of the filter that keeps hopeless document seeds out of the join; its size is fixed.
 FILTER_BITS = 1 << 26
-#: Tokens that are compared at once.
-CELLS = 1 << 21
+#: Tokens that are compared at once, and tokens of documents that are hashed at once (a longer document is hashed whole).
+CELLS, TOGETHER = 1 << 21, 1 << 16
+#: Factors of the tokens of a seed, by their places in the mask.
+POWERS = np.array([pow(0x2545F4914F6CDD1D, k + 1, 1 << 64) for k in range(OVERLAP)], dtype=np.uint64).view(np.int64)
 
 
 def tokens(text: str | None) -> np.ndarray:
@@ -53,19 +55,23 @@ def short_masks(length: int) -> list[str]:
     return ["".join("01"[p in kept] for p in part) for kept in combinations(range(4), 2)]
 
 
-def seeds(words: np.ndarray, masks: Sequence[str] = MASKS) -> tuple[np.ndarray, np.ndarray]:
-    """Seed hashes of a text under all masks, and the token where each begins; a text shorter than a mask has none of it."""
-    hashes, places = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
+def masked(words: np.ndarray, masks: Sequence[str] = MASKS) -> Iterator[tuple[int, np.ndarray]]:
+    """For each mask its length and the hash of the tokens that count, at every place where the mask fits."""
     for mask in masks:
         positions = max(0, len(words) - len(mask) + 1)
         found = np.full(positions, zlib.crc32(mask.encode()), dtype=np.int64)
         for k, counts in enumerate(mask):
             if counts == "1":
-                found = (found ^ words[k:k + positions]) * 0x2545F4914F6CDD1D
-                found ^= found >> 29
-        hashes.append(found)
-        places.append(np.arange(positions))
-    return np.concatenate(hashes), np.concatenate(places)
+                found += words[k:k + positions] * POWERS[k]
+        found ^= found >> 29
+        found *= POWERS[0]
+        yield len(mask), found ^ (found >> 32)
+
+
+def seeds(words: np.ndarray, masks: Sequence[str] = MASKS) -> tuple[np.ndarray, np.ndarray]:
+    """Seed hashes of a text under all masks, and the token where each begins; a text shorter than a mask has none of it."""
+    hashes = [found for _, found in masked(words, masks)]
+    return np.concatenate(hashes), np.concatenate([np.arange(len(found)) for found in hashes])
 
 
 def stretches(hashes: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -94,11 +100,28 @@ def _build_filter(wanted: DataFrame) -> np.ndarray:
 
 
 def _in_filter(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Which seeds may be benchmark seeds; none of those is missed."""
-    found = np.ones(hashes.shape, dtype=bool)
-    for place in (hashes & (FILTER_BITS - 1), (hashes >> 32) & (FILTER_BITS - 1)):
-        found &= (known[place >> 5] >> (place & 31).astype(np.uint32) & 1).astype(bool)
-    return found
+    """Places of the seeds that may be benchmark seeds; none of those is missed."""
+    at = np.arange(len(hashes))
+    for shift in (0, 32):
+        bit = (hashes[at] >> shift) & (FILTER_BITS - 1)
+        at = at[(known[bit >> 5] >> (bit & 31).astype(np.uint32) & 1).astype(bool)]
+    return at
+
+
+def _seed_hits(texts: list[np.ndarray], known: np.ndarray, masks: Sequence[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Number, seeds and their places of each text that may hold benchmark seeds."""
+    lengths = np.array([len(t) for t in texts])
+    ends, flow = np.cumsum(lengths), np.concatenate(texts)
+    hashes, places = [], []
+    for width, found in masked(flow, masks):
+        at = _in_filter(known, found)
+        at = at[at + width <= ends[np.searchsorted(ends, at, "right")]]  # not across the end of a text
+        hashes.append(found[at])
+        places.append(at)
+    found, at = np.concatenate(hashes), np.concatenate(places)
+    owner = np.searchsorted(ends, at, "right")
+    for i in np.unique(owner):
+        yield int(i), found[owner == i], at[owner == i] - (ends[i] - lengths[i])
 
 
 def _benchmark_tokens(benchmark: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -141,13 +164,20 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     def hits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = shared.value
         for batch in batches:
-            rows = []
-            for id_, key, text in zip(batch["id"], batch["row_key"], batch["text"]):
-                words = tokens(text)
-                found, places = seeds(words, masks)
-                maybe = _in_filter(known, found)
-                if maybe.any():
-                    rows.append((id_, key, words, *stretches(found[maybe], places[maybe])))
+            rows, open_, size = [], [], 0
+
+            def close() -> None:
+                rows.extend((*open_[i], *stretches(found, places))
+                            for i, found, places in _seed_hits([words for _, _, words in open_], known, masks))
+
+            for row in zip(batch["id"], batch["row_key"], map(tokens, batch["text"])):
+                if open_ and size + len(row[2]) > TOGETHER:
+                    close()
+                    open_, size = [], 0
+                open_.append(row)
+                size += len(row[2])
+            if open_:
+                close()
             yield pd.DataFrame(rows, columns=["id", "row_key", "words", "seeds", "firsts", "lasts"])
 
     keyed = docs.select(F.col(id_col).cast("string").alias("id"), row_key(id_col, text_col).alias("row_key"),
