@@ -1,10 +1,13 @@
 """Job statistics over time and awards against usage, compared with plain Python."""
 
 import datetime as dt
+import statistics
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from allocstar.operators import jobs as job_operators
 from allocstar.operators.usage_reports import awards_vs_usage
 from allocstar.plans import jobs
 
@@ -58,3 +61,16 @@ def test_awards_meet_usage_by_project_and_resource(spark):
         ("NAIRR1", "NCSA DELTA GPU", "GPU Hours", 100, 40.0, 20.0, 0.2), ("NAIRR1", "X", "SUs", 0, 0.0, 0.0, None),
         ("UNKNOWN", "NCSA DELTA GPU", "GPU Hours", 5, 0.0, 0.0, 0.0), ("NAIRR1", "UNKNOWN", None, 7, 0.0, 0.0, None),
         ("UNKNOWN", "Y Z", None, None, 1.0, 0.0, None)}
+
+
+def test_statistics_sort_no_jobs_and_join_members_of_several_names(spark):
+    rows = spark.createDataFrame([("pi", "1", "B", 4, 1), ("pi", "1", "A", 8, None), ("pi", "1", "B", 9, 0), ("pi", "1", "C", None, 2), ("pi", "2", None, None, 1)],
+                                 "dimension string, id string, name string, cores long, gpus long")
+    out = job_operators._job_statistics(rows.select("cores", "gpus", F.struct("dimension", "id", "name").alias("m")), [], F.lit(3600))
+    got = {r["id"]: r for r in out.collect()}
+    assert (got["1"]["name"], got["1"]["jobs"], got["1"]["total_cpu_hours"], got["1"]["total_gpu_hours"]) == ("A", 4, 21.0, 3.0)
+    assert got["1"]["avg_processors"] == pytest.approx(7.0)
+    assert got["1"]["std_err"] == pytest.approx(statistics.stdev([4, 8, 9]) / 3 ** 0.5)
+    assert (got["2"]["name"], got["2"]["jobs"], got["2"]["avg_processors"], got["2"]["std_err"]) == ("2", 1, None, None)
+    plan = out._jdf.queryExecution().sparkPlan().toString()
+    assert "HashAggregate" in [line for line in plan.splitlines() if "Aggregate" in line][-1]
