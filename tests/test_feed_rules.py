@@ -5,6 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from allocstar.operators.feeds import select_files
 from allocstar.operators import feeds as fd
 from allocstar.operators import jobs as jb
 
@@ -175,3 +176,10 @@ def test_gpu_backfill_only_above_high_water_mark(spark):
 def test_node_count_of_host_lists(spark):
     df = spark.createDataFrame([("a[001-003,007],b12",), ("c1",), ("",)], "n string")
     assert [r.c for r in df.select(jb.node_count(F.col("n")).alias("c")).collect()] == [5, 1, 0]
+
+
+def test_the_date_of_a_file_is_computed_once_a_row(spark):
+    rows = spark.createDataFrame([("2024-01-02.txt", "x"), ("0000-01-02.txt", "y"), ("other", "z")], "source_file string, line string")
+    kept = select_files(rows, r"^(\d{4})-(\d{1,2})-(\d{1,2})\.txt$", 365, "2024-07-01 00:00:00", True)
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("concat_ws(") == 1
+    assert [(r["line"], str(r["file_date"])) for r in kept.collect()] == [("x", "2024-01-02"), ("y", "None"), ("z", "None")]
