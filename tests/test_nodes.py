@@ -6,8 +6,9 @@ import re
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from allocstar.operators.nodes import double_booked_nodes, node_names
+from allocstar.operators.nodes import double_booked_nodes, held_nodes, node_names
 from allocstar.plans import jobs
 
 
@@ -66,3 +67,12 @@ def test_pairs_of_logged_jobs(spark, which, request):
     tables_dir = request.getfixturevalue(which)
     facts = [r.asDict() for r in jobs.stored_facts(spark, tables_dir).collect()]
     assert sorted(map(tuple, jobs.double_booked_nodes(spark, tables_dir).collect())) == pairs_by_hand(facts)
+
+
+def test_neighbouring_nodes_share_a_row(spark):
+    day = dt.datetime(2024, 3, 1)
+    lists = {"c1-[001-199]": 4, "c1-[049-050]": 2, "a1,a2,7,07": 4, None: 0}
+    rows = [("r", str(i), day, day, day + dt.timedelta(hours=1), text) for i, text in enumerate(lists)]
+    held = held_nodes(spark.createDataFrame(rows, "resource string, job_id string, submit timestamp_ntz, start timestamp_ntz, end timestamp_ntz, node_list string"))
+    got = {r["job_id"]: (r["n"], r["nodes"]) for r in held.groupBy("job.job_id").agg(F.count("*").alias("n"), F.sum(F.bit_count("nodes")).alias("nodes")).collect()}
+    assert got == {"0": (4, 199), "1": (2, 2), "2": (4, 4)}
