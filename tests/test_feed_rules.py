@@ -183,3 +183,10 @@ def test_the_date_of_a_file_is_computed_once_a_row(spark):
     kept = select_files(rows, r"^(\d{4})-(\d{1,2})-(\d{1,2})\.txt$", 365, "2024-07-01 00:00:00", True)
     assert kept._jdf.queryExecution().optimizedPlan().toString().count("concat_ws(") == 1
     assert [(r["line"], str(r["file_date"])) for r in kept.collect()] == [("x", "2024-01-02"), ("y", "None"), ("z", "None")]
+
+
+def test_bridges2_builds_each_array_of_fields_once(spark):
+    sheets = spark.createDataFrame([("psc", 1, "cis1p", "nairr1")], "sheet string, row_no long, site_account string, project string")
+    rows = lines_df(spark, "bridges2", [("2025-06-01.jobs", 1, "|".join(canonical()))])
+    records = fd.normalize_feed(rows, fd.PROFILES["bridges2"], AS_OF, fd.build_account_map(sheets)).records
+    assert records._jdf.queryExecution().optimizedPlan().toString().count("array_insert(") == len(fd.PROFILES["bridges2"].inserts)
