@@ -22,6 +22,21 @@ def spread_by(df: DataFrame, *cols: str) -> DataFrame:
     return df.repartition(n, *cols)
 
 
+def write_partitions(df: DataFrame, path: str, *cols: str) -> None:
+    """Parquet with a folder for each value of ``cols``, for columns with few values.
+
+    Each task keeps a file open for every folder that it writes to. By default Spark would first
+    sort all rows of a task by folder, which takes memory for all of them.
+    """
+    conf, open_files = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(open_files)
+    conf.set(open_files, "32")
+    try:
+        df.write.mode("overwrite").partitionBy(*cols).parquet(path)
+    finally:
+        conf.set(open_files, before)
+
+
 def write_routed_log(df: DataFrame, out_dir: str, quoted: bool, fields_col: str = "fields",
                      line_col: str | None = None, by: tuple[str, ...] = ()) -> None:
     """Pipe-separated output, a folder per resource and source file, lines in input order.

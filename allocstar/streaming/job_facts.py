@@ -35,10 +35,10 @@ class JobFactMaintainer:
     """The ``foreachBatch`` function and the tables it owns under ``root``.
 
     ``normalise`` turns the rows of a batch and a folder for its intermediate tables into
-    the records of each feed.
+    the records of all feeds.
     """
 
-    def __init__(self, spark: SparkSession, root: str, normalise: Callable[[DataFrame, str], dict[str, FeedResult]]):
+    def __init__(self, spark: SparkSession, root: str, normalise: Callable[[DataFrame, str], list[FeedResult]]):
         self.spark = spark
         self.root = root.rstrip("/")
         self.normalise = normalise
@@ -64,7 +64,7 @@ class JobFactMaintainer:
         self.days.begin_batch(batch_id)
         feeds = self.normalise(arrived, f"{self.root}/arrived/batch_id={batch_id}")
         day = F.coalesce(F.date_format("submit", "yyyy-MM-dd"), F.lit(NO_DAY))
-        jobs = jb.latest_copies(jb.union_job_feeds([r.output for r in feeds.values()]), jb.MORE_COLUMNS).withColumn("submit_day", day)
+        jobs = jb.latest_copies(jb.union_job_feeds([r.output for r in feeds]), jb.MORE_COLUMNS).withColumn("submit_day", day)
         new_path = f"{self.root}/new/batch_id={batch_id}"
         jobs.write.mode("overwrite").parquet(new_path)
         new = self.spark.read.schema(COPIES).parquet(new_path)

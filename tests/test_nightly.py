@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from allocstar.operators import feeds as fd
 from allocstar.plans import jobs
 from allocstar.session import work_dir
 
@@ -55,3 +56,19 @@ def test_published_vista_lines_equal_the_feed(spark, sf001):
 def _file_count(folder):
     path = folder.removeprefix("file:")
     return sum(len([f for f in files if not f.startswith((".", "_"))]) for _, _, files in os.walk(path))
+
+
+def test_later_steps_read_only_the_records_they_use(spark, scratch):
+    """The log lines are made up: two feeds of one shape, each with a short line."""
+    lines = spark.createDataFrame([(feed, f"2025-06-01.{end}", n, line) for feed, end in (("vista", "txt"), ("frontera", "log"))
+                                   for n, line in ((1, "1|1|c|rtx|q|nairr1|g"), (2, "short|line"))],
+                                  "feed string, source_file string, line_no int, line string")
+    results = {feed: fd.normalize_feed(lines, fd.PROFILES[feed], jobs.AS_OF) for feed in ("vista", "frontera")}
+    (stored,) = jobs.stage_feeds(spark, results, scratch)
+    folders = lambda df: {os.path.basename(os.path.dirname(f)) for f in df.inputFiles()}
+    assert _rows(stored.output.select("resource", "line_no")) == [("TACC Frontera GPU", 1), ("TACC-Vista", 1)]
+    assert _rows(stored.rejects) == [("frontera", "2025-06-01.log", 2, fd.SHORT), ("vista", "2025-06-01.txt", 2, fd.SHORT)]
+    assert len(folders(stored.records)) == 2
+    for df in (stored.output, stored.rejects):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan parquet") == 1 and "PartitionFilters: [is" in plan
