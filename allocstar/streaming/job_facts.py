@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from allocstar.operators import jobs as jb
 from allocstar.operators.feeds import FeedResult
+from allocstar.sources.sinks import write_partitions
 from allocstar.streaming.replaced import ReplacedPartitions, remove_folder
 
 #: Stored copies of jobs; the folders of a batch and a day of submission add these two.
@@ -62,13 +63,17 @@ class JobFactMaintainer:
     def process(self, arrived: DataFrame, batch_id: int) -> None:
         """Add a batch of new files."""
         self.days.begin_batch(batch_id)
-        feeds = self.normalise(arrived, f"{self.root}/arrived/batch_id={batch_id}")
+        # every use of a streamed batch reads all its files again, and each feed has its own
+        raw_path = f"{self.root}/raw/batch_id={batch_id}"
+        write_partitions(arrived, raw_path, "feed")
+        feeds = self.normalise(self.spark.read.schema(arrived.schema).parquet(raw_path), f"{self.root}/arrived/batch_id={batch_id}")
         day = F.coalesce(F.date_format("submit", "yyyy-MM-dd"), F.lit(NO_DAY))
         jobs = jb.latest_copies(jb.union_job_feeds([r.output for r in feeds]), jb.MORE_COLUMNS).withColumn("submit_day", day)
         new_path = f"{self.root}/new/batch_id={batch_id}"
         jobs.write.mode("overwrite").parquet(new_path)
         new = self.spark.read.schema(COPIES).parquet(new_path)
-        days = new.select("submit_day").distinct()
+        day_names = [r[0] for r in new.select("submit_day").distinct().collect()]  # as many as calendar days
+        days = self.spark.createDataFrame([(d,) for d in day_names], "submit_day string")
         newest = self._newest(before=batch_id)
         if newest is not None:
             known = self._stored("jobs", COPIES, newest.join(days, "submit_day", "left_semi"))
@@ -80,8 +85,9 @@ class JobFactMaintainer:
         current = self.spark.read.schema(COPIES).parquet(path)
         jb.usage_by_day(current, "submit_day").write.mode("overwrite").parquet(f"{self.root}/usage/batch_id={batch_id}")
         days.withColumn("batch_id", F.lit(batch_id)).coalesce(1).write.mode("overwrite").parquet(f"{self.root}/days/batch={batch_id}")
-        self.days.wrote(batch_id, [r[0] for r in days.collect()])  # as many as calendar days
-        remove_folder(self.spark, new_path)
+        self.days.wrote(batch_id, day_names)
+        for path in (raw_path, new_path):
+            remove_folder(self.spark, path)
 
     def facts(self) -> DataFrame:
         """The current job facts."""

@@ -62,3 +62,20 @@ def test_a_file_that_breaks_its_rules_stops_the_run(spark, scratch):
     sheets = spark.createDataFrame([], "sheet string, row_no long, site_account string, project string")
     with pytest.raises(Exception, match="unknown lonestar6 queue"):
         stream_job_facts(jobs.job_fact_maintainer(spark, f"{scratch}/state", sheets), f"{scratch}/lines", f"{scratch}/documents", f"{scratch}/checkpoint")
+
+
+def test_a_batch_is_read_once(spark, scratch):
+    """The log line is made up. A counter in the batch's plan tells how often its rows are computed."""
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        computed.add(1)
+        return row
+
+    line = ("vista", "2025-06-01.txt", 1, "1|1|c|q|q|nairr1|g|g|u|u|2025-06-01T00:00:00", None, None)
+    schema = "feed string, source_file string, line_no int, line string, file_id long, body string"
+    arrived = spark.createDataFrame(spark.sparkContext.parallelize([line], 1).map(counted), schema)
+    sheets = spark.createDataFrame([], "sheet string, row_no long, site_account string, project string")
+    maintainer = jobs.job_fact_maintainer(spark, f"{scratch}/state", sheets)
+    maintainer.process(arrived, 0)
+    assert [r["job_id"] for r in maintainer.facts().collect()] == ["1"] and computed.value == 1
